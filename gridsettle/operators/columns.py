@@ -101,3 +101,13 @@ def blank_missing_markers(cells: Column) -> Column:
 
 def numeric_or_null(c: Column) -> Column:
     return parse_number(c)
+
+
+def standard_energy_column(header: str | Column) -> Column:
+    """The south energy column a header stands for (Actual, Schedule or Deviation in MWH), whatever its unit case."""
+    up = F.upper(mwh_name(strip_ws(col_of(header))))
+    expr = None
+    for name in rules.SOUTH_ENERGY_COLUMNS:
+        cond = up == name.upper()
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr

@@ -150,14 +150,18 @@ def geography_catalog(mapped: DataFrame) -> DataFrame:
 
 
 def select_mapped_stations(rows: DataFrame, allowlist: DataFrame, name_col: str = "name") -> DataFrame:
-    """Rows whose (north canonical station, sheet) pair is in the allowlist, tagged with the sheet."""
+    """Rows whose (north canonical station, sheet) pair is in the allowlist.
+
+    Adds ``station`` (north canonical form) and ``source`` (the sheet).  The
+    allowlist is a small fixed table; its pairs are de-duplicated so that a
+    row is never doubled by two spellings of one station.
+    """
     from gridsettle.operators.stations import canonical_station
 
     allow = allowlist.select(
-        F.col("station").alias("allow_station"),
         canonical_station(F.col("station"), "north").alias("_key"),
-        F.explode_outer("sheets").alias("_sheet"),
-    ).filter(F.col("_sheet").isNotNull())
-    r = rows.withColumn("_key", canonical_station(F.col(name_col), "north"))
-    out = r.join(allow, (r["_key"] == allow["_key"]) & (r["sheet"] == allow["_sheet"]))
-    return out.drop(r["_key"]).drop(allow["_key"], "_sheet")
+        F.explode("sheets").alias("_sheet"),
+    ).filter(F.col("_sheet").isNotNull()).distinct()
+    r = rows.withColumn("station", canonical_station(F.col(name_col), "north"))
+    out = r.join(F.broadcast(allow), (r["station"] == allow["_key"]) & (r["sheet"] == allow["_sheet"]), "left_semi")
+    return out.withColumn("source", F.col("sheet"))

@@ -141,7 +141,7 @@ def revision_number(name: str | Column) -> Column:
     forms = []
     for tag in rules.REVISION_TAGS:
         esc = tag.replace("(", r"\(")
-        v = F.regexp_extract(n, "(?i)" + esc + r"([0-9]+)(?![A-Za-z])", 1)
+        v = F.regexp_extract(n, "(?i)" + esc + r"([0-9]+)(?![0-9A-Za-z])", 1)
         forms.append(F.when(v != "", v.cast("int")))
     return F.coalesce(*forms)
 
@@ -178,11 +178,11 @@ def latest_revision(workbooks: DataFrame, keep_ties: bool = False) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 def data_type_south(member: str | Column) -> Column:
-    return first_match(F.lower(base_name(member)), rules.SOUTH_DATA_TYPES, "UNKNOWN")
+    return first_match(F.lower(col_of(member)), rules.SOUTH_DATA_TYPES, "UNKNOWN")
 
 
 def data_type_northeast(member: str | Column) -> Column:
-    up = F.upper(base_name(member))
+    up = F.upper(col_of(member))
     return first_match(up, [(t, t) for t in rules.NORTHEAST_DATA_TYPES], "GENERAL")
 
 
@@ -209,7 +209,7 @@ def tag_file_type(members: DataFrame, rule_table: DataFrame, name_col: str = "me
     ``contains`` is a broadcast nested loop over members; each member keeps one rule.
     """
     r = rule_table.select(F.lower("pattern").alias("_pat"), "ord", "file_type", F.col("pattern").alias("_pattern"))
-    m = members.withColumn("_lname", F.lower(base_name(name_col)))
+    m = members.withColumn("_lname", F.lower(col_of(name_col)))
     j = m.join(F.broadcast(r), F.col("_lname").contains(F.col("_pat")) & (F.col("_pat") != ""), "left")
     keys = [c for c in members.columns]
     best = j.groupBy(*keys).agg(
@@ -287,3 +287,26 @@ def top_files(manifest: DataFrame, k: int = 10) -> DataFrame:
 def raw_format(name: str | Column) -> Column:
     ext = extension(name)
     return F.when(ext.isin(*rules.RAW_FORMATS), ext)
+
+
+def scan_raw_files(manifest: DataFrame) -> DataFrame:
+    """Region, file name, format and period read from each storage key (``path``), with a verdict.
+
+    Keys look like ``raw/REGION/yyyy/MM/.../filename``.  Keys of under five
+    parts, or with an extension other than zip, csv, xls or xlsx, are not
+    accepted; ``reason`` says why.
+    """
+    parts = F.split("path", "/")
+    fmt = extension(F.col("path"))
+    short = F.size(parts) < 5
+    bad_fmt = ~fmt.isin(*rules.RAW_FORMATS)
+    return manifest.select(
+        "*",
+        F.get(parts, 1).alias("key_region"),
+        F.element_at(parts, -1).alias("key_filename"),
+        fmt.alias("format"),
+        F.concat_ws("/", F.get(parts, 2), F.get(parts, 3)).alias("period"),
+        (~short & ~bad_fmt).alias("accepted"),
+        F.when(short, F.lit("storage key has fewer than 5 parts"))
+        .when(bad_fmt, F.concat(F.lit("unsupported format: '"), fmt, F.lit("'"))).alias("reason"),
+    ).drop("region", "filename").withColumnRenamed("key_region", "region").withColumnRenamed("key_filename", "filename")

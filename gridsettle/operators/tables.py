@@ -238,3 +238,18 @@ def infer_numeric_columns(records: DataFrame, ratio: float = 0.6) -> DataFrame:
         *SHEET, F.col("col_idx").cast("int"), (F.col("parsed") >= need).alias("numeric"),
         F.col("rows").cast("long"), F.col("parsed").cast("long"),
     )
+
+
+def apply_numeric_verdict(records: DataFrame) -> DataFrame:
+    """``values``: cells of numeric columns as doubles (NULL when unparsable); ``texts``: other cells as published.
+
+    ``numeric_cols`` holds the numeric positions of each record's table.
+    """
+    nums = F.coalesce("numeric_cols", F.array())
+    return records.withColumn(
+        "values",
+        F.transform("cells", lambda c, i: F.when(
+            F.array_contains(nums, i) & strip_ws(c).rlike(DECIMAL_RE), strip_ws(c).try_cast("double"))),
+    ).withColumn(
+        "texts", F.transform("cells", lambda c, i: F.when(~F.array_contains(nums, i), c)),
+    ).drop("numeric_cols")
