@@ -154,3 +154,17 @@ def scan_csv_lines(landed: DataFrame, include_zip: bool = True, include_bare: bo
 def landed_manifest(landed: DataFrame) -> DataFrame:
     """The landed table without its bytes."""
     return landed.drop("content").withColumn("ext", extension("filename"))
+
+
+def with_header(lines: DataFrame) -> DataFrame:
+    """Data lines of each CSV unit with its first line attached as ``raw_names``.
+
+    A window over (file_id, member) keeps a unit's lines in one partition, so
+    the decoded lines are shuffled once and every later per-unit window reuses
+    that partitioning; no join of lines back to their own header.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("file_id", "member")
+    first = F.first(F.when(F.col("row_idx") == 0, F.col("cells")), ignorenulls=True).over(w)
+    return lines.withColumn("raw_names", first).filter(F.col("row_idx") > 0)
