@@ -50,15 +50,21 @@ def _finish(names: DataFrame, col: str, state: Column, group: Column, tier: Colu
 
 
 # ---------------------------------------------------------------------------
-def north_lookup_key(name: Column) -> Column:
-    """North key after the first matching suffix is stripped and plant families rewritten."""
-    upper = F.upper(strip_ws(name))
+def north_lookup_key(names: DataFrame, col: str) -> DataFrame:
+    """Adds ``_key``: the north key after the first matching suffix is stripped and plant families rewritten.
+
+    Each stage is its own projection, so later rules refer to a column
+    instead of repeating the earlier expression trees.
+    """
+    df = names.withColumn("_upper", F.upper(strip_ws(F.col(col))))
+    upper = F.col("_upper")
     stripped = None
     for sfx in rules.NORTH_SUFFIXES:
         cut = F.substring(upper, F.lit(1), F.length(upper) - len(sfx))
         stripped = F.when(upper.endswith(sfx), cut) if stripped is None else stripped.when(upper.endswith(sfx), cut)
-    base = stripped.otherwise(upper)
-    scope = {"base": base, "upper": upper, "raw": name}
+    df = df.withColumn("_base", stripped.otherwise(upper))
+    base = F.col("_base")
+    scope = {"base": base, "upper": upper, "raw": F.col(col)}
     chain = None
     for where, family, extra, target, variants in rules.NORTH_FAMILY_REWRITES:
         cond = F.lit(False)
@@ -70,61 +76,62 @@ def north_lookup_key(name: Column) -> Column:
         for v_where, v_tok, v_target in reversed(variants):
             value = F.when(scope[v_where].contains(v_tok), F.lit(v_target)).otherwise(value)
         chain = F.when(cond, value) if chain is None else chain.when(cond, value)
-    return chain.otherwise(base)
+    return df.withColumn("_key", chain.otherwise(base)).drop("_upper", "_base")
+
+
+def _tiers(df: DataFrame, keys: list[str], states: Column, keyword: Column | None) -> DataFrame:
+    """Adds _exact, _partial_key, _partial and _keyword from ``_key`` (each a plain column)."""
+    key = F.col("_key")
+    df = df.withColumn("_exact", F.try_element_at(states, key)).withColumn(
+        "_partial_key", _first_containing(key, keys))
+    df = df.withColumn("_partial", F.try_element_at(states, F.col("_partial_key")))
+    return df.withColumn("_keyword", keyword if keyword is not None else F.lit(None).cast("string"))
+
+
+def _tier_of() -> Column:
+    return F.when(F.col("_exact").isNotNull(), 1).when(F.col("_partial").isNotNull(), 2).when(
+        F.col("_keyword").isNotNull(), 3)
 
 
 def map_geography_north(names: DataFrame, col: str = "name") -> DataFrame:
     """North state and group of each distinct name: exact key (tier 1), then containment (tier 2)."""
-    d = names.select(col).distinct()
-    key = north_lookup_key(F.col(col))
+    d = north_lookup_key(names.select(col).filter(F.col(col).isNotNull()).distinct(), col)
     keys = [k for k, _ in rules.NORTH_STATIONS]
-    lookup = literal_map(rules.NORTH_STATIONS)
-    exact = F.try_element_at(lookup, key)
-    partial = F.try_element_at(lookup, _first_containing(key, keys))
-    state = F.coalesce(exact, partial)
-    tier = F.when(exact.isNotNull(), 1).when(partial.isNotNull(), 2)
+    d = _tiers(d, keys, literal_map(rules.NORTH_STATIONS), None)
+    d = d.withColumn("_state", F.coalesce("_exact", "_partial"))
     blank = F.coalesce(strip_ws(F.col(col)) == "", F.lit(True))
-    return _finish(d, col, state, _group_of_state(state, rules.NORTH_GROUPS), tier, blank)
+    return _finish(d, col, F.col("_state"), _group_of_state(F.col("_state"), rules.NORTH_GROUPS), _tier_of(), blank)
 
 
 def map_geography_east(names: DataFrame, col: str = "name") -> DataFrame:
     """East state and group: each suffix stripped in turn; exact, containment, then state keywords."""
-    d = names.select(col).distinct()
-    key = F.upper(strip_ws(F.col(col)))
+    d = names.select(col).filter(F.col(col).isNotNull()).distinct().withColumn("_key", F.upper(strip_ws(F.col(col))))
     for sfx in rules.EAST_SUFFIXES:
-        key = F.when(key.endswith(sfx), strip_ws(F.substring(key, F.lit(1), F.length(key) - len(sfx)))).otherwise(key)
+        key = F.col("_key")
+        d = d.withColumn("_key", F.when(key.endswith(sfx), strip_ws(F.substring(key, F.lit(1), F.length(key) - len(sfx)))).otherwise(key))
     keys = [k for k, _ in rules.EAST_STATIONS]
-    lookup = literal_map(rules.EAST_STATIONS)
-    exact = F.try_element_at(lookup, key)
-    partial = F.try_element_at(lookup, _first_containing(key, keys))
-    keyword = _keyword_state(key, rules.EAST_STATE_KEYWORDS)
-    state = F.coalesce(exact, partial, keyword)
-    tier = F.when(exact.isNotNull(), 1).when(partial.isNotNull(), 2).when(keyword.isNotNull(), 3)
-    group = F.coalesce(F.try_element_at(literal_map(rules.EAST_GROUPS), state), F.lit(UNKNOWN))
+    d = _tiers(d, keys, literal_map(rules.EAST_STATIONS), _keyword_state(F.col("_key"), rules.EAST_STATE_KEYWORDS))
+    d = d.withColumn("_state", F.coalesce("_exact", "_partial", "_keyword"))
+    group = F.coalesce(F.try_element_at(literal_map(rules.EAST_GROUPS), F.col("_state")), F.lit(UNKNOWN))
     blank = F.coalesce(strip_ws(F.col(col)) == "", F.lit(True))
-    return _finish(d, col, state, group, tier, blank)
+    return _finish(d, col, F.col("_state"), group, _tier_of(), blank)
 
 
 def map_geography_west(names: DataFrame, col: str = "name") -> DataFrame:
     """West state and group: exact, containment (the station's own group), then state keywords."""
-    d = names.select(col).distinct()
-    key = F.upper(strip_ws(F.col(col)))
+    d = names.select(col).filter(F.col(col).isNotNull()).distinct().withColumn("_key", F.upper(strip_ws(F.col(col))))
     keys = [k for k, _, _ in rules.WEST_STATIONS]
     states = literal_map([(k, s) for k, s, _ in rules.WEST_STATIONS])
     groups = literal_map([(k, g) for k, _, g in rules.WEST_STATIONS])
-    partial_key = _first_containing(key, keys)
-    exact = F.try_element_at(states, key)
-    partial = F.try_element_at(states, partial_key)
-    keyword = _keyword_state(key, rules.WEST_STATE_KEYWORDS)
-    state = F.coalesce(exact, partial, keyword)
+    d = _tiers(d, keys, states, _keyword_state(F.col("_key"), rules.WEST_STATE_KEYWORDS))
+    d = d.withColumn("_state", F.coalesce("_exact", "_partial", "_keyword"))
     group = (
-        F.when(exact.isNotNull(), F.try_element_at(groups, key))
-        .when(partial.isNotNull(), F.try_element_at(groups, partial_key))
-        .otherwise(_group_of_state(keyword, rules.WEST_GROUPS))
+        F.when(F.col("_exact").isNotNull(), F.try_element_at(groups, F.col("_key")))
+        .when(F.col("_partial").isNotNull(), F.try_element_at(groups, F.col("_partial_key")))
+        .otherwise(_group_of_state(F.col("_keyword"), rules.WEST_GROUPS))
     )
-    tier = F.when(exact.isNotNull(), 1).when(partial.isNotNull(), 2).when(keyword.isNotNull(), 3)
     blank = F.coalesce(strip_ws(F.col(col)) == "", F.lit(True))
-    return _finish(d, col, state, group, tier, blank)
+    return _finish(d, col, F.col("_state"), group, _tier_of(), blank)
 
 
 MAPPERS = {"north": map_geography_north, "east": map_geography_east, "west": map_geography_west}

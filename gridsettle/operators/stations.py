@@ -29,7 +29,7 @@ def canonical_station(name: str | Column, profile: str) -> Column:
         s = F.regexp_replace(s, r"[^A-Z0-9_]", "")
         s = F.regexp_replace(F.regexp_replace(s, r"_+", "_"), r"^_+|_+$", "")
         s = F.regexp_replace(F.regexp_replace(s, r"^NERPC_", ""), r"_[0-9]+$", "")
-        return F.when(s == "", F.lit("NERPC_UNKNOWN")).when(s.startswith("NERPC_"), s).otherwise(F.concat(F.lit("NERPC_"), s))
+        return F.when(s == "", F.lit("NERPC_UNKNOWN")).otherwise(F.concat(F.lit("NERPC_"), s))
     if profile == "path":
         return F.translate(n, "/ ", "__")
     raise ValueError(f"unknown profile {profile!r}")
@@ -71,7 +71,7 @@ def station_from_file_name(name: str | Column, profile: str) -> Column:
     """Station implied by a file or sheet name under a profile's rule, or NULL."""
     n = col_of(name)
     if profile == "west":
-        return strip_ws(F.substring_index(base_name(n), "_", 1))
+        return F.substring_index(base_name(n), "_", 1)
     if profile == "east":
         t = strip_ws(n)
         return F.when((F.length(t) > 3) & (F.lower(t) != "sheet1"), t)

@@ -108,15 +108,20 @@ def east_sheets(g: DataFrame) -> DataFrame:
     )
 
 
-def east_readings(sheet_grid: DataFrame) -> DataFrame:
-    """Readings of the governing ERLDC workbooks of each week."""
+def east_parts(sheet_grid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(readings, sheets) of the governing ERLDC workbooks of each week.
+
+    ``readings`` carries sheet_idx and the workbook's ``modified`` besides the
+    published columns; ``sheets`` holds one row per kept sheet with its
+    header names and station.
+    """
     g = sheet_grid.filter(F.col("region") == "ERLDC")
     wb = g.groupBy("workbook_path").agg(F.max("modified").alias("modified")).select(
         "workbook_path", "modified",
         east_week_start(F.col("workbook_path")).alias("week_start"),
         r_revision(F.col("workbook_path")).alias("revision"),
     )
-    kept = governing_workbooks(wb).select("workbook_path", "revision")
+    kept = governing_workbooks(wb).select("workbook_path", "revision", "modified")
     rows = g.filter(F.col("decode_error").isNull()).join(kept, "workbook_path", "left_semi")
     rows = rows.select("grid_row_id", *SHEET, "sheet", "row_idx", "cells").repartition(*SHEET)
     info = east_sheets(rows)
@@ -129,9 +134,16 @@ def east_readings(sheet_grid: DataFrame) -> DataFrame:
     dated = body.withColumn("date", parse_date_formats(F.get("cells", 0), EAST_DATE_FORMATS)).filter(
         F.col("date").isNotNull()
     ).withColumn("station", station)
-    out = R.project(dated, EAST_COLUMNS, keep=["workbook_path", "sheet", "row_idx", "station", "date"])
-    out = out.join(F.broadcast(kept), "workbook_path")
-    return R.with_period(out)
+    out = R.project(dated, EAST_COLUMNS, keep=["workbook_path", "sheet_idx", "sheet", "row_idx", "station", "date"])
+    out = R.with_period(out.join(kept, "workbook_path"))
+    sheets = rows.select(*SHEET, "sheet").distinct().join(info, SHEET).select(
+        *SHEET, "sheet", "header_row_idx", "names", station.alias("station")
+    )
+    return out, sheets
+
+
+def east_readings(sheet_grid: DataFrame) -> DataFrame:
+    return east_parts(sheet_grid)[0]
 
 
 def ingest_east(spark: SparkSession, base: str) -> DataFrame:
