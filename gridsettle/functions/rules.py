@@ -517,3 +517,39 @@ REGION_NAME_HINTS = [
     ("blockwise", "ERLDC"),
     ("data_file", "NERPC"),
 ]
+
+# ---------------------------------------------------------------------------
+# Column roles of south and northeast CSVs: (role, keywords, standard name),
+# tried in order on the lower-cased header; the first role with a keyword
+# found in the header wins.  Rates come before deviation so that
+# "Deviation Rate (p/kWh)" is a rate, not an energy.
+COLUMN_ROLES = [
+    ("date", ["date"], "Date"),
+    ("time", ["time"], "Time"),
+    ("block", ["block"], "Block"),
+    ("entity", ["entity", "constituent", "provider", "station", "utility", "name"], "Entity_Name"),
+    ("rate", ["rate", "p/kwh", "rs/mwh"], "Rate"),
+    ("sras_up", ["sras up", "up (mwh)", "up (kwh)"], "SRAS_Up_MWh"),
+    ("sras_down", ["sras down", "down (mwh)", "down (kwh)"], "SRAS_Down_MWh"),
+    ("actual", ["actual", "_act"], "Actual_MWh"),
+    ("schedule", ["schedule", "_sch"], "Schedule_MWh"),
+    ("deviation", ["deviation", "_dev"], "Deviation_MWh"),
+    ("frequency", ["freq"], "Frequency_Hz"),
+    ("payable", ["payable"], "DSM_Payable_Rs"),
+    ("receivable", ["receivable"], "DSM_Receivable_Rs"),
+    ("record_id", ["record_id", "record id"], "Record_ID"),
+    ("remarks", ["remark"], "Remarks"),
+]
+
+# Station of a single-station south member, from its file name: (pattern, group),
+# tried in order; dataset-specific prefixes come before the generic one.
+SOUTH_STATION_RULES = [
+    (r"(?i)^commercial_actual_(.+)\.csv$", 1),
+    (r"(?i)^commercial_dev[0-9]*_(.+)\.csv$", 1),
+    (r"(?i)^commercial_sch[a-z]*_(.+)\.csv$", 1),
+    (r"(?i)^commercial_sras_(.+)\.csv$", 1),
+    (r"(?i)^commercial_(.+)\.csv$", 1),
+    (r"(?i)^dsm_(.+)\.csv$", 1),
+    (r"(?i)^sras_(.+)\.csv$", 1),
+    (r"(?i)^(.+?)_(?:dsm|sras|data)\.csv$", 1),
+]

@@ -24,6 +24,7 @@ from gridsettle.functions.text import (
     strip_ws,
     try_date,
 )
+from gridsettle.functions import rules
 from gridsettle.operators import manifest as M
 from gridsettle.operators import readings as R
 from gridsettle.operators import tables as T
@@ -197,3 +198,213 @@ def west_readings(landed: DataFrame) -> DataFrame:
 
 def ingest_west(spark: SparkSession, base: str) -> DataFrame:
     return west_readings(read_table(spark, base, "landed_files"))
+
+
+# ---------------------------------------------------------------------------
+# South and northeast: CSV members of weekly or daily ZIPs, columns by role.
+CSV_DATE_FORMATS = ["dd-MM-yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy-MM-dd", "dd-MM-yy", "dd/MM/yy", "yyyy-MM-dd HH:mm:ss"]
+
+ENERGY_ROLES = ["actual", "schedule", "deviation", "sras_up", "sras_down"]
+CSV_READING_COLUMNS = [
+    "file_id", "member", "line_no", "modified", "station", "data_type", "date", "time", "block",
+    "actual_mwh", "schedule_mwh", "deviation_mwh", "sras_up_mwh", "sras_down_mwh", "freq_hz",
+    "dsm_payable_rs", "dsm_receivable_rs", "rate", "scaled", "year", "month",
+]
+
+
+def column_role(header: Column) -> Column:
+    """Role of a published column by the first keyword rule its lower-cased header matches."""
+    h = F.lower(strip_ws(F.regexp_replace(header, r"\s+", " ")))
+    expr = None
+    for role, words, _ in rules.COLUMN_ROLES:
+        cond = F.lit(False)
+        for w in words:
+            cond = cond | h.contains(w)
+        expr = F.when(cond, F.lit(role)) if expr is None else expr.when(cond, F.lit(role))
+    return expr
+
+
+def with_roles(body: DataFrame) -> DataFrame:
+    """Adds ``roles`` (one per header name) to lines carrying ``raw_names``."""
+    return body.withColumn("roles", F.transform("raw_names", column_role))
+
+
+def role_cell(role: str) -> Column:
+    pos = F.array_position(F.col("roles"), F.lit(role))
+    return F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int")))
+
+
+def role_header(role: str) -> Column:
+    pos = F.array_position(F.col("roles"), F.lit(role))
+    return F.when(pos > 0, F.get(F.col("raw_names"), (pos - 1).cast("int")))
+
+
+def typed_roles(df: DataFrame) -> DataFrame:
+    """Date, time, block and measures by role; energy values as published, with kWh-header flags."""
+    from gridsettle.functions.text import parse_int, parse_number
+    from gridsettle.operators.columns import is_kwh_header
+
+    cols = [
+        parse_date_formats(role_cell("date"), CSV_DATE_FORMATS).alias("date"),
+        F.when(strip_ws(role_cell("time")) != "", strip_ws(role_cell("time"))).alias("time"),
+        parse_int(role_cell("block")).alias("block"),
+        parse_number(role_cell("frequency")).alias("freq_hz"),
+        parse_number(role_cell("payable")).cast("decimal(18,2)").alias("dsm_payable_rs"),
+        parse_number(role_cell("receivable")).cast("decimal(18,2)").alias("dsm_receivable_rs"),
+        parse_number(role_cell("rate")).alias("rate"),
+    ]
+    for r in ENERGY_ROLES:
+        cols.append(parse_number(role_cell(r)).alias(f"{r}_raw"))
+        cols.append(F.coalesce(is_kwh_header(role_header(r)), F.lit(False)).alias(f"{r}_kwh"))
+    return df.select("*", *cols)
+
+
+def south_station(member: Column) -> Column:
+    """Station of a single-station south member from the ordered file-name rules (extension removed)."""
+    name = base_name(member)
+    expr = None
+    for pattern, grp in rules.SOUTH_STATION_RULES:
+        v = F.regexp_extract(name, pattern, grp)
+        expr = F.when(v != "", v) if expr is None else expr.when(v != "", v)
+    return expr
+
+
+def scale_energy(df: DataFrame, by_median: bool, group: list[str], threshold: float = 100.0) -> DataFrame:
+    """``*_mwh`` from ``*_raw``: divided by 1000 when the header says kWh, or (south) when the group median exceeds 100."""
+    scaled_any = F.lit(False)
+    if by_median:
+        meds = df.groupBy(*group).agg(*[F.percentile(F.col(f"{r}_raw"), F.lit(0.5)).alias(f"{r}_med") for r in ENERGY_ROLES])
+        df = df.join(meds, group, "left")
+    for r in ENERGY_ROLES:
+        cond = F.col(f"{r}_kwh")
+        if by_median:
+            cond = cond | F.coalesce(F.col(f"{r}_med") > threshold, F.lit(False))
+        df = df.withColumn(f"{r}_mwh", F.when(cond, F.col(f"{r}_raw") / 1000.0).otherwise(F.col(f"{r}_raw")))
+        scaled_any = scaled_any | cond
+    df = df.withColumn("scaled", scaled_any)
+    return df.drop(*[f"{r}_raw" for r in ENERGY_ROLES], *[f"{r}_kwh" for r in ENERGY_ROLES],
+                   *([f"{r}_med" for r in ENERGY_ROLES] if by_median else []))
+
+
+def keep_latest_slot(readings: DataFrame) -> DataFrame:
+    """One reading per (station, data type, date, time, block): latest file, then earliest line.
+
+    Rows with no date, or with neither time nor block, are all kept.  A
+    grouped ``max_by`` combines map-side, so repeated slots never gather in
+    one task.
+    """
+    loose = F.col("date").isNull() | (F.col("time").isNull() & F.col("block").isNull())
+    keyed = readings.filter(~loose)
+    order = F.struct(F.col("modified"), F.col("file_id"), (-F.col("line_no")).alias("l"), F.col("member"))
+    best = keyed.groupBy("station", "data_type", "date", "time", "block").agg(
+        F.max_by(F.struct(*[F.col(c) for c in readings.columns]), order).alias("w")
+    ).select("w.*")
+    return best.unionByName(readings.filter(loose))
+
+
+def csv_region_lines(landed: DataFrame, region: str) -> DataFrame:
+    lf = landed.filter(M.region_of_path("path", "filename") == region)
+    lines = L.scan_csv_lines(lf, include_bare=False)
+    body = with_roles(L.with_header(lines))
+    body = body.filter(~F.coalesce(F.col("cells") == F.col("raw_names"), F.lit(False)))
+    return body.join(lf.select("file_id", "modified"), "file_id").withColumnRenamed("row_idx", "line_no")
+
+
+def south_readings(landed: DataFrame, dedup: bool = True) -> DataFrame:
+    """SRPC station readings: multi-entity files split by entity, single-station files named by rule."""
+    from gridsettle.operators.stations import canonical_station, clean_entity, is_entity_row
+
+    body = csv_region_lines(landed, "SRPC")
+    # Junk members (backup, old, test, ...) are matched as whole tokens, not substrings.
+    body = body.filter(M.is_data_member(F.col("member"), F.lit(1 << 62)))
+    multi = F.exists("roles", lambda r: r == "entity")
+    entity = clean_entity(role_cell("entity"))
+    raw_station = F.when(multi, entity).otherwise(south_station(F.col("member")))
+    body = body.withColumn("_raw_station", raw_station).filter(
+        ~multi | F.coalesce(is_entity_row(F.col("_raw_station")), F.lit(False)))
+    body = body.withColumn("station", canonical_station(F.col("_raw_station"), "south")).withColumn(
+        "data_type", M.data_type_south(F.col("member")))
+    typed = typed_roles(body)
+    scaled = scale_energy(typed, by_median=True, group=["file_id", "member", "station"])
+    out = R.with_period(scaled).select(*CSV_READING_COLUMNS)
+    return keep_latest_slot(out) if dedup else out
+
+
+def ingest_south(spark: SparkSession, base: str) -> DataFrame:
+    return south_readings(read_table(spark, base, "landed_files"))
+
+
+def northeast_readings(landed: DataFrame, dedup: bool = True) -> DataFrame:
+    """NERPC station readings in MWh: one station per file (its modal entity, else its file name)."""
+    from gridsettle.operators.stations import canonical_station, station_from_file_name
+
+    body = csv_region_lines(landed, "NERPC")
+    body = body.withColumn("data_type", M.data_type_northeast(F.col("member")))
+    body = body.filter(F.col("data_type") != "FREQUENCY")
+    ent = F.when(strip_ws(role_cell("entity")) != "", strip_ws(role_cell("entity")))
+    counts = body.select("file_id", "member", ent.alias("e")).filter(F.col("e").isNotNull()).groupBy(
+        "file_id", "member", "e").agg(F.count(F.lit(1)).alias("n"))
+    modal = counts.groupBy("file_id", "member").agg(
+        F.max_by("e", F.struct(F.col("n"), F.col("e"))).alias("modal_entity"))
+    body = body.join(modal, ["file_id", "member"], "left")
+    raw = F.coalesce(F.col("modal_entity"), station_from_file_name(F.col("member"), "northeast"))
+    body = body.withColumn("station", canonical_station(raw, "northeast")).drop("modal_entity")
+    typed = typed_roles(body)
+    scaled = scale_energy(typed, by_median=False, group=[])
+    out = R.with_period(scaled).select(*CSV_READING_COLUMNS)
+    return keep_latest_slot(out) if dedup else out
+
+
+def ingest_northeast(spark: SparkSession, base: str) -> DataFrame:
+    return northeast_readings(read_table(spark, base, "landed_files"))
+
+
+# ---------------------------------------------------------------------------
+# North: NRLDC supporting workbooks, one row per station and day, Block1..Block96 across.
+def north_readings(sheet_grid: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Station readings (one per block) of the governing NRLDC workbook of each week, with geography."""
+    from gridsettle.functions.text import parse_day_first, parse_number
+    from gridsettle.operators import geography as G
+    from gridsettle.operators.stations import apply_aliases, is_state_row
+
+    g = sheet_grid.filter(F.col("region") == "NRLDC")
+    wb = g.groupBy("workbook_path", "region").agg(F.max("modified").alias("modified"))
+    kept = M.latest_revision(wb).filter("kept").select("workbook_path", "revision")
+    rows = g.filter(F.col("decode_error").isNull()).join(kept, "workbook_path", "left_semi")
+    rows = rows.select("grid_row_id", *SHEET, "sheet", "row_idx", "cells").repartition(*SHEET)
+    headers = T.header_cells(rows, T.find_anchor_header(rows))
+    keys = T.resolve_key_columns(headers)
+    routes = T.route_sheets(rows.select(*SHEET, "sheet").distinct()).filter(
+        F.col("kept") & F.col("route").isin("station", "rate")).select(*SHEET, "route", "rate_type")
+    info = headers.join(keys, SHEET).join(routes, SHEET).filter(F.col("station_col").isNotNull())
+    body = rows.join(info, SHEET).filter(F.col("row_idx") > F.col("header_row_idx"))
+    body = body.withColumn("name", F.get(F.col("cells"), F.col("station_col"))).filter(~is_state_row(F.col("name")))
+    body = body.withColumn("date", parse_day_first(F.get(F.col("cells"), F.col("date_col"))))
+    blocks = F.filter(
+        F.transform(F.col("header"), lambda h, i: F.struct(
+            F.regexp_extract(strip_ws(h), r"(?i)^block\s*([0-9]+)$", 1).alias("b"), i.alias("i"))),
+        lambda s: s["b"] != "",
+    )
+    ex = body.select(
+        "workbook_path", "sheet", "row_idx", "name", "date", "route", "rate_type", "cells",
+        F.explode(blocks).alias("bk"),
+    )
+    readings = ex.select(
+        "workbook_path", "sheet", "row_idx", "name", "date",
+        F.col("bk.b").cast("int").alias("block"),
+        parse_number(F.get(F.col("cells"), F.col("bk.i"))).alias("value"),
+        F.coalesce(F.col("rate_type"), F.col("sheet")).alias("data_type"),
+    )
+    names = readings.select("name").distinct()
+    aliased = apply_aliases(names, aliases).select("name", "station", "aliased")
+    geo = G.map_geography_north(names, "name")
+    per_name = aliased.join(geo, "name")
+    out = readings.join(per_name, "name").join(kept, "workbook_path")
+    return R.with_period(out).withColumnRenamed("name", "station_name")
+
+
+def ingest_north(spark: SparkSession, base: str) -> DataFrame:
+    return north_readings(grid(spark, base, "NRLDC"), read_table(spark, base, "station_aliases")).select(
+        "workbook_path", "sheet", "row_idx", "block", "station", "station_name", "date", "data_type", "value",
+        "revision", "state", "state_group", "match_tier", "aliased", "year", "month",
+    )
