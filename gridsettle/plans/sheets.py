@@ -124,3 +124,20 @@ def source_coverage(spark: SparkSession, base: str) -> DataFrame:
         F.count_distinct("sheet").alias("sources"),
     )
     return per_sheet.unionByName(overall)
+
+
+# Each sheet's anchor header row, in DuckDB SQL over sheet_grid: used by the
+# tests as an independent statement of find_anchor_header.
+FIND_ANCHOR_HEADER_SQL = r"""
+WITH r AS (
+  SELECT workbook_path, sheet_idx, row_idx,
+         row_number() OVER (PARTITION BY workbook_path, sheet_idx ORDER BY row_idx, grid_row_id) - 1 AS pos,
+         list_transform(coalesce(cells, []), lambda c: lower(regexp_replace(c, '^\s+|\s+$', '', 'g'))) AS v
+  FROM sheet_grid)
+SELECT workbook_path, sheet_idx,
+  CAST(min(CASE WHEN v[1] = 'date'
+             OR (pos < 10 AND (list_contains(v, 'time') OR list_contains(v, 'block') OR list_contains(v, 'date')))
+             OR (pos < 5 AND (list_contains(v, 'stn_name') OR list_contains(v, 'station_name') OR list_contains(v, 'entity_name')))
+           THEN row_idx END) AS INTEGER) AS header_row_idx
+FROM r GROUP BY workbook_path, sheet_idx
+"""
