@@ -553,3 +553,18 @@ SOUTH_STATION_RULES = [
     (r"(?i)^sras_(.+)\.csv$", 1),
     (r"(?i)^(.+?)_(?:dsm|sras|data)\.csv$", 1),
 ]
+
+# North sheet types: (type, name words, column-name words), tried in order;
+# names are matched first for every type, then column names.
+NORTH_SHEET_TYPES = [
+    ("DC", ["dc_stations", "dc"], ["stn_dc_date", "_dc_"]),
+    ("ACTUAL_GENERATION", ["act_inj_gen", "actual", "inj"], ["stn_gen_date", "actual"]),
+    ("GS_SCHEDULE", ["gs_stations", "gs_"], ["gs_", "sch_gen"]),
+    ("NORMAL_RATE", ["normal_rate"], ["normal"]),
+    ("REFERENCE_RATE", ["reference_rate"], ["stn_ref_date", "reference"]),
+    ("CONTRACT_RATE", ["contract_rate"], ["stn_contract_date", "contract"]),
+    ("FREQUENCY", ["frequency", "freq"], ["frequency_date", "freq"]),
+    ("SEB_SCHEDULE", ["seb_schedule", "seb"], ["seb_sch_date", "seb_name"]),
+    ("DRAWL", ["drawl"], ["drawl_date"]),
+]
+NORTH_SHEET_OTHER = "OTHER"

@@ -111,3 +111,22 @@ def standard_energy_column(header: str | Column) -> Column:
         cond = up == name.upper()
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
+
+
+def role_standard_name(role: Column) -> Column:
+    """Standard column name of a keyword role (NULL for columns with no role)."""
+    return F.try_element_at(literal_map([(r, name) for r, _, name in rules.COLUMN_ROLES]), role)
+
+
+def standard_name_by_rules(header: Column, role: Column) -> Column:
+    """Standard name by keyword role and unit: block columns keep their number, kWh energies say so, % stays a share."""
+    h = F.lower(strip_ws(F.coalesce(header, F.lit(""))))
+    block_no = F.regexp_extract(h, r"^block\s*_?([0-9]+)$", 1)
+    std = role_standard_name(role)
+    energy = role.isin("actual", "schedule", "deviation", "sras_up", "sras_down")
+    return (
+        F.when(block_no != "", F.concat(F.lit("Block_"), block_no))
+        .when((role == "deviation") & h.contains("%"), F.lit("Deviation_Pct"))
+        .when(energy & is_kwh_header(h), F.regexp_replace(std, "_MWh$", "_kWh"))
+        .otherwise(std)
+    )

@@ -249,3 +249,57 @@ def consolidation_summary(spark: SparkSession, base: str) -> DataFrame:
         F.max("from_east").alias("from_east"), F.max("from_west").alias("from_west"),
     )
     return per.unionByName(total)
+
+
+# ---------------------------------------------------------------------------
+def top_examples(df: DataFrame, group: str, item: str, k: int = 5, buckets: int = 256) -> DataFrame:
+    """The ``k`` smallest items of each group, as a sorted array, without gathering a group in one task.
+
+    Items are first cut to ``k`` per (group, hash bucket), then to ``k`` per
+    group among those few candidates.
+    """
+    b = F.pmod(F.xxhash64(F.col(item)), F.lit(buckets))
+    w1 = Window.partitionBy(group, b).orderBy(item)
+    cand = df.select(group, item).distinct().withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= k)
+    w2 = Window.partitionBy(group).orderBy(item)
+    top = cand.withColumn("_r", F.row_number().over(w2)).filter(F.col("_r") <= k)
+    return top.groupBy(group).agg(F.sort_array(F.collect_list(item)).alias("examples"))
+
+
+def run_report(spark: SparkSession, base: str) -> DataFrame:
+    """One run's outcome per category: units succeeded, failed, skipped, weekly, updated, and stations.
+
+    Units are landed objects and decoded workbooks.  A unit succeeds when it
+    yields readings, fails when it cannot be read, and is skipped when the
+    ledger already holds it and its name does not announce an update.
+    """
+    from gridsettle.plans import archives, discovery, ingest as I, manifests
+
+    lf = read_table(spark, base, "landed_files")
+    paths = lf.select("file_id", "path")
+    east = I.east_readings(grid(spark, base, "ERLDC"))
+    north = I.north_readings(grid(spark, base, "NRLDC"), read_table(spark, base, "station_aliases"))
+    west, south, ne = I.west_readings(lf), I.south_readings(lf), I.northeast_readings(lf)
+    csv_units = west.select("file_id", "station").unionByName(south.select("file_id", "station")).unionByName(
+        ne.select("file_id", "station"))
+    ok = csv_units.join(paths, "file_id").select(F.col("path").alias("unit")).unionByName(
+        east.select(F.col("workbook_path").alias("unit"))).unionByName(north.select(F.col("workbook_path").alias("unit")))
+    failed = archives.quarantine_inputs(spark, base).select("unit")
+    todo = discovery.skip_processed(spark, base)
+    skipped = paths.join(todo, "file_id", "left_anti").select(F.col("path").alias("unit"))
+    updated = todo.filter("is_update").select(F.col("path").alias("unit"))
+    weekly = manifests.tag_file_week(spark, base).filter(F.col("week_start").isNotNull()).select(F.col("path").alias("unit"))
+    stations = csv_units.select("station").unionByName(east.select("station")).unionByName(
+        north.select("station")).filter(F.col("station").isNotNull()).select(F.col("station").alias("unit"))
+    cats = None
+    for name, df in [("succeeded", ok), ("failed", failed), ("skipped", skipped), ("weekly", weekly),
+                     ("updated", updated), ("stations", stations)]:
+        d = df.distinct().withColumn("category", F.lit(name))
+        cats = d if cats is None else cats.unionByName(d)
+    counts = cats.groupBy("category").agg(F.count(F.lit(1)).alias("count"))
+    ex = top_examples(cats, "category", "unit")
+    names = spark.createDataFrame([(c,) for c in ["succeeded", "failed", "skipped", "weekly", "updated", "stations"]],
+                                  "category string")
+    return names.join(counts, "category", "left").join(ex, "category", "left").select(
+        "category", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+        F.coalesce("examples", F.array().cast("array<string>")).alias("examples"))

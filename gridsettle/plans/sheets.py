@@ -141,3 +141,40 @@ SELECT workbook_path, sheet_idx,
            THEN row_idx END) AS INTEGER) AS header_row_idx
 FROM r GROUP BY workbook_path, sheet_idx
 """
+
+
+def sheet_type(sheet, header) -> F.Column:
+    """North sheet type by sheet name first, then by header column names; OTHER when neither says."""
+    from gridsettle.functions import rules
+
+    name = F.lower(strip_ws(sheet))
+    cols = F.transform(F.coalesce(header, F.array()), lambda c: F.lower(strip_ws(F.coalesce(c, F.lit("")))))
+    by_name = None
+    for t, words, _ in rules.NORTH_SHEET_TYPES:
+        cond = F.lit(False)
+        for w in words:
+            cond = cond | name.contains(w)
+        by_name = F.when(cond, F.lit(t)) if by_name is None else by_name.when(cond, F.lit(t))
+    def holds(word: str):
+        return lambda c: c.contains(word)
+
+    by_cols = None
+    for t, _, words in rules.NORTH_SHEET_TYPES:
+        cond = F.lit(False)
+        for w in words:
+            cond = cond | F.exists(cols, holds(w))
+        by_cols = F.when(cond, F.lit(t)) if by_cols is None else by_cols.when(cond, F.lit(t))
+    return F.struct(
+        F.coalesce(by_name, by_cols, F.lit(rules.NORTH_SHEET_OTHER)).alias("sheet_type"),
+        F.when(by_name.isNotNull(), F.lit("name")).when(by_cols.isNotNull(), F.lit("columns")).otherwise(F.lit("none")).alias("basis"),
+    )
+
+
+def tag_sheet_type(spark: SparkSession, base: str) -> DataFrame:
+    """Each north sheet's type (ten types) and whether its name or its columns decided it."""
+    g = grid(spark, base, "NRLDC")
+    sheets_ = g.select(*SHEET, "sheet").distinct()
+    rows = g.select("grid_row_id", *SHEET, "row_idx", "cells")
+    hdr = T.header_cells(rows, T.find_anchor_header(rows)).select(*SHEET, "header")
+    t = sheets_.join(hdr, SHEET, "left").withColumn("t", sheet_type(F.col("sheet"), F.col("header")))
+    return t.select(*SHEET, "sheet", "t.sheet_type", "t.basis")

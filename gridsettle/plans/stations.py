@@ -10,8 +10,8 @@ from gridsettle.operators import stations as S
 from gridsettle.operators import tables as T
 from gridsettle.plans.reports import west_units
 from gridsettle.plans.sheets import records
-from gridsettle.sources import landed as L
 from gridsettle.operators import manifest as M
+from gridsettle.sources import landed as L
 from gridsettle.sources.tables import grid, read_table
 
 
@@ -42,3 +42,89 @@ def apply_aliases(spark: SparkSession, base: str) -> DataFrame:
     names = grid(spark, base, "ERLDC").select(F.col("sheet").alias("name")).filter(F.col("name").isNotNull()).distinct()
     aliases = read_table(spark, base, "station_aliases")
     return S.apply_aliases(names, aliases).select("name", "station", "aliased")
+
+
+def station_from_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Station behind each single-station SRPC member, by the ordered file-name rules (extension stripped).
+
+    Multi-entity members (dsm.csv, sras.csv) name no station here; their rows
+    are split by entity.  ``rule`` is the 1-based rule that matched.
+    """
+    from gridsettle.functions import rules
+    from gridsettle.functions.text import base_name
+
+    lf = read_table(spark, base, "landed_files").filter(M.region_of_path("path", "filename") == "SRPC")
+    members = L.explode_archives(lf).filter(F.col("ext") == "csv")
+    name = base_name(F.col("member_name"))
+    hits = F.array(*[
+        F.struct(F.lit(i + 1).alias("rule"), F.regexp_extract(name, p, g).alias("v"))
+        for i, (p, g) in enumerate(rules.SOUTH_STATION_RULES)
+    ])
+    first = F.get(F.filter(hits, lambda h: h["v"] != ""), 0)
+    multi = F.lower(name).isin("dsm.csv", "sras.csv")
+    return members.select(
+        "file_id", "member_idx", "member_name",
+        F.when(~multi, S.canonical_station(first["v"], "south")).alias("station"),
+        F.when(~multi, first["rule"]).alias("rule"),
+    )
+
+
+def station_from_content(spark: SparkSession, base: str) -> DataFrame:
+    """A station per NERPC and single-station SRPC member from its content: the modal entity, else the file name."""
+    from gridsettle.plans.columns import csv_lines
+    from gridsettle.plans.ingest import column_role
+
+    out = None
+    for region, profile in [("NERPC", "northeast"), ("SRPC", "south")]:
+        body = L.with_header(csv_lines(spark, base, region)).withColumn("roles", F.transform("raw_names", column_role))
+        pos = F.array_position(F.col("roles"), F.lit("entity"))
+        ent = strip_ws(F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int"))))
+        vals = body.select("file_id", "member", F.when(ent != "", ent).alias("e"))
+        counts = vals.filter(F.col("e").isNotNull()).groupBy("file_id", "member", "e").agg(F.count(F.lit(1)).alias("n"))
+        units = body.select("file_id", "member").distinct()
+        modal = counts.groupBy("file_id", "member").agg(
+            F.max_by("e", F.struct("n", F.col("e"))).alias("modal"), F.count(F.lit(1)).alias("entities"))
+        j = units.join(modal, ["file_id", "member"], "left")
+        fallback = S.station_from_file_name(F.col("member"), "northeast") if profile == "northeast" else None
+        raw = F.coalesce(F.col("modal"), fallback) if fallback is not None else F.col("modal")
+        basis = F.when(F.col("modal").isNotNull(), F.lit("modal_entity")).when(raw.isNotNull(), F.lit("file_name"))
+        r = j.select("file_id", "member", F.lit(profile).alias("profile"),
+                     F.when(raw.isNotNull(), S.canonical_station(raw, profile)).alias("station"),
+                     basis.alias("basis"), F.coalesce("entities", F.lit(0)).cast("long").alias("entities"))
+        out = r if out is None else out.unionByName(r)
+    return out
+
+
+GENERIC_STATION_WORDS = ["DSM", "SRAS", "TRAS", "DATA", "FILE", "FREQUENCY", "SHEET1", "NR", "TOTAL", "UNKNOWN"]
+
+
+def usable(c: F.Column) -> F.Column:
+    t = F.upper(strip_ws(c))
+    return c.isNotNull() & (t != "") & ~t.isin(*GENERIC_STATION_WORDS) & (F.length(t) > 2)
+
+
+def choose_station(spark: SparkSession, base: str) -> DataFrame:
+    """Per unit, the first usable station candidate: content, then banner, then name (east sheets and CSV members)."""
+    east_g = grid(spark, base, "ERLDC").select("grid_row_id", *T.SHEET, "sheet", "row_idx", "cells")
+    banner = T.station_from_banner(east_g.drop("sheet"))
+    sheets_ = east_g.select(*T.SHEET, "sheet").distinct().join(banner, T.SHEET, "left")
+    east = sheets_.select(
+        F.lit("east").alias("profile"),
+        F.concat(F.col("workbook_path"), F.lit("#"), F.col("sheet_idx").cast("string")).alias("unit"),
+        F.array(
+            F.struct(F.lit("banner").alias("source"), F.col("station").alias("c")),
+            F.struct(F.lit("name").alias("source"), S.station_from_file_name(F.col("sheet"), "east").alias("c")),
+        ).alias("cands"),
+    )
+    content = station_from_content(spark, base)
+    lf = read_table(spark, base, "landed_files").select("file_id", "path")
+    csv = content.join(lf, "file_id").select(
+        "profile", F.concat(F.col("path"), F.lit("#"), F.col("member")).alias("unit"),
+        F.array(
+            F.struct(F.lit("content").alias("source"), F.when(F.col("basis") == "modal_entity", F.col("station")).alias("c")),
+            F.struct(F.lit("name").alias("source"), F.when(F.col("basis") == "file_name", F.col("station")).alias("c")),
+        ).alias("cands"),
+    )
+    both = east.unionByName(csv)
+    pick = F.get(F.filter("cands", lambda x: usable(x["c"])), 0)
+    return both.select("profile", "unit", pick["c"].alias("station"), pick["source"].alias("source"))
