@@ -35,12 +35,18 @@ def pick(cells: Column, targets: Column, canonical: str) -> Column:
 
 
 def project(df: DataFrame, columns: list[tuple[str, str]], names: str = "names", cells: str = "cells",
-            keep: list[str | Column] | None = None) -> DataFrame:
-    """Typed canonical columns of each row; ``columns`` lists (canonical, type) pairs."""
-    t = df.withColumn("_targets", header_targets(F.col(names)))
+            keep: list[str | Column] | None = None, targets: str | None = None) -> DataFrame:
+    """Typed canonical columns of each row; ``columns`` lists (canonical, type) pairs.
+
+    ``targets`` names a column that already holds ``header_targets`` of the
+    header; tables pass it when they computed it once per table, so the
+    dictionary lookup never runs per row.
+    """
+    t = df if targets is not None else df.withColumn("_targets", header_targets(F.col(names)))
+    tcol = F.col(targets or "_targets")
     out: list[Column] = []
     for name, typ in columns:
-        raw = pick(F.col(cells), F.col("_targets"), name)
+        raw = pick(F.col(cells), tcol, name)
         if typ == "string":
             out.append(F.when(strip_ws(raw) != "", strip_ws(raw)).alias(name))
         else:

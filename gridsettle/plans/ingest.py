@@ -106,7 +106,7 @@ def east_sheets(g: DataFrame) -> DataFrame:
         F.col("h.row_idx").alias("header_row_idx"),
         F.transform("h.cells", lambda c: F.when(c.isNotNull(), strip_ws(F.regexp_replace(c, r"\s+", " ")))).alias("names"),
         "banner_station",
-    )
+    ).withColumn("targets", R.header_targets(F.col("names")))
 
 
 def east_parts(sheet_grid: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -135,7 +135,8 @@ def east_parts(sheet_grid: DataFrame) -> tuple[DataFrame, DataFrame]:
     dated = body.withColumn("date", parse_date_formats(F.get("cells", 0), EAST_DATE_FORMATS)).filter(
         F.col("date").isNotNull()
     ).withColumn("station", station)
-    out = R.project(dated, EAST_COLUMNS, keep=["workbook_path", "sheet_idx", "sheet", "row_idx", "station", "date"])
+    out = R.project(dated, EAST_COLUMNS, keep=["workbook_path", "sheet_idx", "sheet", "row_idx", "station", "date"],
+                    targets="targets")
     out = R.with_period(out.join(kept, "workbook_path"))
     sheets = rows.select(*SHEET, "sheet").distinct().join(info, SHEET).select(
         *SHEET, "sheet", "header_row_idx", "names", station.alias("station")
@@ -171,11 +172,13 @@ def week_from_object_name(name: Column) -> Column:
 def west_readings(landed: DataFrame) -> DataFrame:
     """Readings of the governing WRPC object of each week."""
     lf = landed.filter(M.region_of_path("path", "filename") == "WRPC")
-    lines = L.scan_csv_lines(lf)
-    objects = lf.select("file_id", "filename", "modified")
-    body = L.with_header(lines).withColumn(
-        "names", F.transform("raw_names", lambda c: strip_ws(F.regexp_replace(c, r"[\r\n]+", " ")))
-    )
+    lines = L.scan_csv_lines(lf, carry=["filename", "modified"])
+    names = F.transform("cells", lambda c: strip_ws(F.regexp_replace(c, r"[\r\n]+", " ")))
+    body = L.with_header(lines, {
+        "names": names,
+        "targets": R.header_targets(names),
+        "station": F.substring_index(base_name("member"), "_", 1),
+    })
     body = body.filter(~F.coalesce(F.col("cells") == F.col("raw_names"), F.lit(False)))
     body = body.withColumn("date", parse_date_formats(F.get("cells", 0), WEST_DATE_FORMATS))
     # Week per unit: the object's name, else the unit's first data row with a date.
@@ -183,7 +186,7 @@ def west_readings(landed: DataFrame) -> DataFrame:
     body = body.withColumn(
         "first_date", F.min_by(F.col("date"), F.when(F.col("date").isNotNull(), F.col("row_idx"))).over(unit_w)
     )
-    units = body.select("file_id", "member", "first_date").distinct().join(objects, "file_id")
+    units = body.select("file_id", "member", "filename", "modified", "first_date").distinct()
     units = units.withColumn(
         "week_start", F.coalesce(week_from_object_name(F.col("filename")), monday_of(F.col("first_date")))
     )
@@ -191,8 +194,8 @@ def west_readings(landed: DataFrame) -> DataFrame:
     latest = F.max_by("file_id", F.struct("modified", "file_id")).over(w)
     kept = units.withColumn("_latest", latest).filter(F.col("file_id") == F.col("_latest")).select("file_id", "member")
     rows = body.filter(F.col("date").isNotNull()).join(kept, ["file_id", "member"], "left_semi")
-    rows = rows.withColumn("station", F.substring_index(base_name("member"), "_", 1)).withColumnRenamed("row_idx", "line_no")
-    out = R.project(rows, WEST_COLUMNS, keep=["file_id", "member", "line_no", "station", "date"])
+    rows = rows.withColumnRenamed("row_idx", "line_no")
+    out = R.project(rows, WEST_COLUMNS, keep=["file_id", "member", "line_no", "station", "date"], targets="targets")
     return R.with_period(out)
 
 
@@ -224,29 +227,38 @@ def column_role(header: Column) -> Column:
     return expr
 
 
-def with_roles(body: DataFrame) -> DataFrame:
-    """Adds ``roles`` (one per header name) to lines carrying ``raw_names``."""
-    return body.withColumn("roles", F.transform("raw_names", column_role))
+ROLE_NAMES = [role for role, _, _ in rules.COLUMN_ROLES]
 
 
-def role_cell(role: str) -> Column:
-    pos = F.array_position(F.col("roles"), F.lit(role))
-    return F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int")))
+def role_facts() -> dict[str, Column]:
+    """Per-unit header facts: each role's 1-based column position (0 if absent) and kWh flags of energies.
+
+    Evaluated on the header line, where ``cells`` is the header.
+    """
+    from gridsettle.operators.columns import is_kwh_header
+
+    roles = F.transform("cells", column_role)
+    facts: dict[str, Column] = {f"p_{r}": F.array_position(roles, F.lit(r)).cast("int") for r in ROLE_NAMES}
+    for r in ENERGY_ROLES:
+        header = F.when(facts[f"p_{r}"] > 0, F.get(F.col("cells"), facts[f"p_{r}"] - 1))
+        facts[f"{r}_kwh"] = F.coalesce(is_kwh_header(header), F.lit(False))
+    return facts
 
 
-def role_header(role: str) -> Column:
-    pos = F.array_position(F.col("roles"), F.lit(role))
-    return F.when(pos > 0, F.get(F.col("raw_names"), (pos - 1).cast("int")))
+def role_cell(role: str) -> Column:
+    """Cell of a line under the first header holding ``role`` (needs the ``p_`` facts)."""
+    pos = F.col(f"p_{role}")
+    return F.when(pos > 0, F.get(F.col("cells"), pos - 1))
 
 
 def typed_roles(df: DataFrame) -> DataFrame:
     """Date, time, block and measures by role; energy values as published, with kWh-header flags."""
     from gridsettle.functions.text import parse_int, parse_number
-    from gridsettle.operators.columns import is_kwh_header
 
+    time_ = strip_ws(role_cell("time"))
     cols = [
         parse_date_formats(role_cell("date"), CSV_DATE_FORMATS).alias("date"),
-        F.when(strip_ws(role_cell("time")) != "", strip_ws(role_cell("time"))).alias("time"),
+        F.when(time_ != "", time_).alias("time"),
         parse_int(role_cell("block")).alias("block"),
         parse_number(role_cell("frequency")).alias("freq_hz"),
         parse_number(role_cell("payable")).cast("decimal(18,2)").alias("dsm_payable_rs"),
@@ -255,7 +267,6 @@ def typed_roles(df: DataFrame) -> DataFrame:
     ]
     for r in ENERGY_ROLES:
         cols.append(parse_number(role_cell(r)).alias(f"{r}_raw"))
-        cols.append(F.coalesce(is_kwh_header(role_header(r)), F.lit(False)).alias(f"{r}_kwh"))
     return df.select("*", *cols)
 
 
@@ -270,14 +281,19 @@ def south_station(member: Column) -> Column:
 
 
 def scale_energy(df: DataFrame, by_median: bool, group: list[str], threshold: float = 100.0) -> DataFrame:
-    """``*_mwh`` from ``*_raw``: divided by 1000 when the header says kWh, or (south) when the group median exceeds 100."""
+    """``*_mwh`` from ``*_raw``: divided by 1000 when the header says kWh, or (south) when the group median exceeds 100.
+
+    The median is a window over ``group``; callers group within a CSV unit,
+    so the window reuses the unit partitioning and the lines are not
+    shuffled or decoded again.
+    """
     scaled_any = F.lit(False)
-    if by_median:
-        meds = df.groupBy(*group).agg(*[F.percentile(F.col(f"{r}_raw"), F.lit(0.5)).alias(f"{r}_med") for r in ENERGY_ROLES])
-        df = df.join(meds, group, "left")
+    w = Window.partitionBy(*group)
     for r in ENERGY_ROLES:
         cond = F.col(f"{r}_kwh")
         if by_median:
+            med = F.percentile(F.col(f"{r}_raw"), F.lit(0.5)).over(w)
+            df = df.withColumn(f"{r}_med", med)
             cond = cond | F.coalesce(F.col(f"{r}_med") > threshold, F.lit(False))
         df = df.withColumn(f"{r}_mwh", F.when(cond, F.col(f"{r}_raw") / 1000.0).otherwise(F.col(f"{r}_raw")))
         scaled_any = scaled_any | cond
@@ -302,28 +318,33 @@ def keep_latest_slot(readings: DataFrame) -> DataFrame:
     return best.unionByName(readings.filter(loose))
 
 
-def csv_region_lines(landed: DataFrame, region: str) -> DataFrame:
+def csv_region_lines(landed: DataFrame, region: str, facts: dict[str, Column] | None = None) -> DataFrame:
+    """Data lines of a region's ZIP CSV members with role facts, extra per-unit ``facts`` and arrival time."""
     lf = landed.filter(M.region_of_path("path", "filename") == region)
-    lines = L.scan_csv_lines(lf, include_bare=False)
-    body = with_roles(L.with_header(lines))
+    lines = L.scan_csv_lines(lf, include_bare=False, carry=["modified"])
+    body = L.with_header(lines, {**role_facts(), **(facts or {})})
     body = body.filter(~F.coalesce(F.col("cells") == F.col("raw_names"), F.lit(False)))
-    return body.join(lf.select("file_id", "modified"), "file_id").withColumnRenamed("row_idx", "line_no")
+    return body.withColumnRenamed("row_idx", "line_no")
 
 
 def south_readings(landed: DataFrame, dedup: bool = True) -> DataFrame:
     """SRPC station readings: multi-entity files split by entity, single-station files named by rule."""
     from gridsettle.operators.stations import canonical_station, clean_entity, is_entity_row
 
-    body = csv_region_lines(landed, "SRPC")
-    # Junk members (backup, old, test, ...) are matched as whole tokens, not substrings.
-    body = body.filter(M.is_data_member(F.col("member"), F.lit(1 << 62)))
-    multi = F.exists("roles", lambda r: r == "entity")
+    member = F.col("member")
+    body = csv_region_lines(landed, "SRPC", {
+        # Junk members (backup, old, test, ...) are matched as whole tokens, not substrings.
+        "is_data": M.is_data_member(member, F.lit(1 << 62)),
+        "rule_station": south_station(member),
+        "data_type": M.data_type_south(member),
+    })
+    body = body.filter("is_data")
+    multi = F.col("p_entity") > 0
     entity = clean_entity(role_cell("entity"))
-    raw_station = F.when(multi, entity).otherwise(south_station(F.col("member")))
+    raw_station = F.when(multi, entity).otherwise(F.col("rule_station"))
     body = body.withColumn("_raw_station", raw_station).filter(
         ~multi | F.coalesce(is_entity_row(F.col("_raw_station")), F.lit(False)))
-    body = body.withColumn("station", canonical_station(F.col("_raw_station"), "south")).withColumn(
-        "data_type", M.data_type_south(F.col("member")))
+    body = body.withColumn("station", canonical_station(F.col("_raw_station"), "south"))
     typed = typed_roles(body)
     scaled = scale_energy(typed, by_median=True, group=["file_id", "member", "station"])
     out = R.with_period(scaled).select(*CSV_READING_COLUMNS)
@@ -335,20 +356,26 @@ def ingest_south(spark: SparkSession, base: str) -> DataFrame:
 
 
 def northeast_readings(landed: DataFrame, dedup: bool = True) -> DataFrame:
-    """NERPC station readings in MWh: one station per file (its modal entity, else its file name)."""
+    """NERPC station readings in MWh: one station per file (its modal entity, else its file name).
+
+    The modal entity is two windows inside the unit (count per entity, then
+    the top count), so the lines keep the partitioning of their unit.
+    """
     from gridsettle.operators.stations import canonical_station, station_from_file_name
 
-    body = csv_region_lines(landed, "NERPC")
-    body = body.withColumn("data_type", M.data_type_northeast(F.col("member")))
+    member = F.col("member")
+    body = csv_region_lines(landed, "NERPC", {
+        "data_type": M.data_type_northeast(member),
+        "name_station": station_from_file_name(member, "northeast"),
+    })
     body = body.filter(F.col("data_type") != "FREQUENCY")
-    ent = F.when(strip_ws(role_cell("entity")) != "", strip_ws(role_cell("entity")))
-    counts = body.select("file_id", "member", ent.alias("e")).filter(F.col("e").isNotNull()).groupBy(
-        "file_id", "member", "e").agg(F.count(F.lit(1)).alias("n"))
-    modal = counts.groupBy("file_id", "member").agg(
-        F.max_by("e", F.struct(F.col("n"), F.col("e"))).alias("modal_entity"))
-    body = body.join(modal, ["file_id", "member"], "left")
-    raw = F.coalesce(F.col("modal_entity"), station_from_file_name(F.col("member"), "northeast"))
-    body = body.withColumn("station", canonical_station(raw, "northeast")).drop("modal_entity")
+    ent = strip_ws(role_cell("entity"))
+    body = body.withColumn("_e", F.when(ent != "", ent))
+    n = F.count(F.lit(1)).over(Window.partitionBy("file_id", "member", "_e"))
+    body = body.withColumn("_rank", F.when(F.col("_e").isNotNull(), F.struct(n.alias("n"), F.col("_e").alias("e"))))
+    modal = F.max_by(F.col("_e"), F.col("_rank")).over(Window.partitionBy("file_id", "member"))
+    raw = F.coalesce(modal, F.col("name_station"))
+    body = body.withColumn("station", canonical_station(raw, "northeast")).drop("_e", "_rank")
     typed = typed_roles(body)
     scaled = scale_energy(typed, by_median=False, group=[])
     out = R.with_period(scaled).select(*CSV_READING_COLUMNS)

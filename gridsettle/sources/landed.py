@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsettle.functions.text import extension
@@ -112,13 +113,14 @@ def csv_records(data: bytes) -> list[list[str]]:
     return rows
 
 
-def _csv_units_fn(include_zip: bool, include_bare: bool):
-    cols = ["file_id", "member", "member_idx", "row_idx", "cells"]
+def _csv_units_fn(include_zip: bool, include_bare: bool, carry: list[str]):
+    cols = ["file_id", "member", "member_idx", "row_idx", "cells", *carry]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[tuple] = []
         for pdf in batches:
-            for fid, fname, content in zip(pdf["file_id"], pdf["filename"], pdf["content"]):
+            extras = zip(*[pdf[c] for c in carry]) if carry else itertools.repeat(())
+            for fid, fname, content, kept in zip(pdf["file_id"], pdf["filename"], pdf["content"], extras):
                 units: list[tuple[str, int, bytes]] = []
                 low = fname.lower()
                 if low.endswith(".zip") and include_zip:
@@ -132,7 +134,7 @@ def _csv_units_fn(include_zip: bool, include_bare: bool):
                     units.append((fname, -1, bytes(content)))
                 for name, idx, data in units:
                     for r, cells in enumerate(csv_records(data)):
-                        out.append((fid, name, idx, r, cells))
+                        out.append((fid, name, idx, r, cells, *kept))
                     if len(out) >= BATCH_ROWS:
                         yield pd.DataFrame(out, columns=cols)
                         out = []
@@ -141,14 +143,20 @@ def _csv_units_fn(include_zip: bool, include_bare: bool):
     return run
 
 
-def scan_csv_lines(landed: DataFrame, include_zip: bool = True, include_bare: bool = True) -> DataFrame:
+def scan_csv_lines(landed: DataFrame, include_zip: bool = True, include_bare: bool = True,
+                   carry: list[str] | None = None) -> DataFrame:
     """Every CSV record of CSV members of readable ZIPs and of bare CSV objects.
 
     ``member`` is the member's stored name, or the object's file name for a
     bare CSV (``member_idx`` -1); ``row_idx`` counts records from 0 in file order.
+    ``carry`` names landed columns copied onto every line, so per-object facts
+    such as the arrival time need no join back to the objects.
     """
+    carry = list(carry or [])
     src = landed.filter(F.lower("filename").endswith(".zip") | F.lower("filename").endswith(".csv"))
-    return src.select("file_id", "filename", "content").mapInPandas(_csv_units_fn(include_zip, include_bare), LINE_SCHEMA)
+    src = src.select("file_id", "filename", "content", *[c for c in carry if c not in ("file_id", "filename", "content")])
+    schema = LINE_SCHEMA + "".join(f", {f.name} {f.dataType.simpleString()}" for f in src.schema.fields if f.name in carry)
+    return src.mapInPandas(_csv_units_fn(include_zip, include_bare, carry), schema)
 
 
 def landed_manifest(landed: DataFrame) -> DataFrame:
@@ -156,15 +164,22 @@ def landed_manifest(landed: DataFrame) -> DataFrame:
     return landed.drop("content").withColumn("ext", extension("filename"))
 
 
-def with_header(lines: DataFrame) -> DataFrame:
+def with_header(lines: DataFrame, facts: dict[str, Column] | None = None) -> DataFrame:
     """Data lines of each CSV unit with its first line attached as ``raw_names``.
 
     A window over (file_id, member) keeps a unit's lines in one partition, so
     the decoded lines are shuffled once and every later per-unit window reuses
     that partitioning; no join of lines back to their own header.
+
+    ``facts`` are per-unit expressions over the header line (``cells`` is the
+    header there; ``member`` and ``file_id`` may be used too).  They are
+    evaluated once, on the header line only, and copied to every data line,
+    so rule lookups over header names and member names never run per line.
     """
     from pyspark.sql import Window
 
     w = Window.partitionBy("file_id", "member")
-    first = F.first(F.when(F.col("row_idx") == 0, F.col("cells")), ignorenulls=True).over(w)
-    return lines.withColumn("raw_names", first).filter(F.col("row_idx") > 0)
+    fields = [F.col("cells").alias("raw_names")] + [c.alias(k) for k, c in (facts or {}).items()]
+    head = F.first(F.when(F.col("row_idx") == 0, F.struct(*fields)), ignorenulls=True).over(w)
+    out = lines.withColumn("_head", head).filter(F.col("row_idx") > 0)
+    return out.select(*lines.columns, *[F.col(f"_head.{k}").alias(k) for k in ["raw_names", *(facts or {})]])
