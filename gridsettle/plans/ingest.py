@@ -305,17 +305,18 @@ def scale_energy(df: DataFrame, by_median: bool, group: list[str], threshold: fl
 def keep_latest_slot(readings: DataFrame) -> DataFrame:
     """One reading per (station, data type, date, time, block): latest file, then earliest line.
 
-    Rows with no date, or with neither time nor block, are all kept.  A
-    grouped ``max_by`` combines map-side, so repeated slots never gather in
-    one task.
+    Rows with no date, or with neither time nor block, are all kept: each
+    gets its own line as an extra grouping key, so one aggregate (and one
+    pass over the decoded lines) serves both kinds.  A grouped ``max_by``
+    combines map-side, so repeated slots never gather in one task.
     """
     loose = F.col("date").isNull() | (F.col("time").isNull() & F.col("block").isNull())
-    keyed = readings.filter(~loose)
+    own = F.when(loose, F.struct("file_id", "member", "line_no")).alias("_own")
     order = F.struct(F.col("modified"), F.col("file_id"), (-F.col("line_no")).alias("l"), F.col("member"))
-    best = keyed.groupBy("station", "data_type", "date", "time", "block").agg(
+    best = readings.groupBy("station", "data_type", "date", "time", "block", own).agg(
         F.max_by(F.struct(*[F.col(c) for c in readings.columns]), order).alias("w")
-    ).select("w.*")
-    return best.unionByName(readings.filter(loose))
+    )
+    return best.select("w.*")
 
 
 def csv_region_lines(landed: DataFrame, region: str, facts: dict[str, Column] | None = None) -> DataFrame:
