@@ -259,3 +259,68 @@ def record_processed(todo: DataFrame, landed: DataFrame, ledger_path: str, proce
         F.lit(dt.datetime.fromisoformat(processed_at)).cast("timestamp_ntz").alias("processed_at"),
     )
     new.write.mode("append").parquet(ledger_path)
+
+
+# Answered addresses, and for north the first per week by revision suffix, in
+# DuckDB SQL over url_probes: used by the tests as an independent statement of first_available.
+FIRST_AVAILABLE_SQL = r"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY probed_at DESC, probe_id DESC) AS rn FROM url_probes)
+  WHERE rn = 1),
+ok AS (
+  SELECT url, size, probed_at, regexp_extract(url, '([0-9]{6}-[0-9]{6})', 1) AS tok
+  FROM latest
+  WHERE status = 200
+    AND (size > 1000 OR (size IS NULL AND NOT starts_with(lower(coalesce(content_type, '')), 'text/html')))),
+north AS (
+  SELECT *, CASE regexp_extract(regexp_extract(url, '([^/\\]*)$', 1), '(?i)^supporting_files(.*)\.xls$', 1)
+              WHEN '' THEN 1 WHEN '_r1' THEN 2 WHEN '_r2' THEN 3 WHEN '_R1' THEN 4 WHEN '_rev1' THEN 5 ELSE 6 END AS o
+  FROM ok WHERE contains(url, '/comm/'))
+SELECT url, nullif(tok, '') AS week_token, size, probed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY tok ORDER BY o, url) AS rk FROM north) WHERE rk = 1
+UNION ALL
+SELECT url, nullif(tok, '') AS week_token, size, probed_at FROM ok WHERE NOT contains(url, '/comm/')
+"""
+
+# Each probed file's status against the ledger (as of 2025-10-01 00:00), in DuckDB
+# SQL over url_probes and file_ledger: an independent statement of detect_changes.
+DETECT_CHANGES_SQL = r"""
+WITH p AS (
+  SELECT *, regexp_extract(url, '([^/]*)$', 1) AS filename FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY probed_at DESC, probe_id DESC) AS rn
+    FROM url_probes WHERE status = 200)
+  WHERE rn = 1),
+e AS (
+  SELECT filename, processed_at, size FROM (
+    SELECT *, row_number() OVER (PARTITION BY filename ORDER BY processed_at DESC NULLS LAST, entry_id DESC) AS rn
+    FROM file_ledger)
+  WHERE rn = 1),
+j AS (
+  SELECT p.url, p.filename, p.size, e.filename AS matched, e.processed_at, e.size AS ledger_size,
+         try_strptime(nullif(regexp_extract(p.last_modified,
+           '([0-9]{1,2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2})', 1), ''), '%d %b %Y %H:%M:%S') AS lm
+  FROM p LEFT JOIN e ON e.filename = p.filename)
+SELECT url, filename,
+  CASE WHEN size IS NULL OR size < 1000 THEN 'ignored'
+       WHEN matched IS NULL THEN 'new'
+       WHEN coalesce(lm > processed_at, false) OR coalesce(size <> ledger_size, false) THEN 'updated'
+       ELSE 'unchanged' END AS status,
+  coalesce(processed_at <= TIMESTAMP '2025-10-01 00:00:00'
+           AND processed_at >= TIMESTAMP '2025-10-01 00:00:00' - INTERVAL 24 HOUR, false) AS recent
+FROM j
+"""
+
+# Landed objects still to process, in DuckDB SQL over landed_files and
+# file_ledger: an independent statement of skip_processed.
+SKIP_PROCESSED_SQL = r"""
+WITH f AS (
+  SELECT file_id, path, region, filename,
+    regexp_matches(filename, '[0-9]{6}-[0-9]{6}') OR regexp_matches(filename, '(?i)_r[0-9]+')
+      OR regexp_matches(filename, '(?i)rev|r1') AS is_update,
+    EXISTS (SELECT 1 FROM file_ledger e WHERE e.file_key = l.path)
+      OR EXISTS (SELECT 1 FROM file_ledger e WHERE l.region IS NOT NULL AND e.region = l.region
+                 AND e.filename = l.filename) AS processed
+  FROM landed_files l)
+SELECT file_id, path, is_update FROM f WHERE NOT processed OR is_update
+"""
