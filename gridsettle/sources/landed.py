@@ -30,6 +30,7 @@ LINE_SCHEMA = "file_id long, member string, member_idx int, row_idx int, cells a
 UNIT_ERROR_SCHEMA = "file_id long, member string, error string"
 
 BATCH_ROWS = 20_000
+BATCH_BYTES = 32 << 20
 
 
 def _ext(name: str) -> str:
@@ -53,20 +54,25 @@ def iter_members(content: bytes, with_content: bool) -> Iterator[tuple[int, str,
 
 
 def _members_fn(with_content: bool):
+    cols = ["file_id", "member_idx", "member_name", "member_size", "ext", "content", "error"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[tuple] = []
+        held = 0
         for pdf in batches:
             for fid, content in zip(pdf["file_id"], pdf["content"]):
                 try:
                     for i, name, size, ext, data, err in iter_members(bytes(content), with_content):
                         out.append((fid, i, name, size, ext, data, err))
+                        held += len(data) if data is not None else 0
+                        # Member bytes are flushed by size too, so large archives never pile up in one batch.
+                        if len(out) >= BATCH_ROWS or held >= BATCH_BYTES:
+                            yield pd.DataFrame(out, columns=cols)
+                            out, held = [], 0
                 except Exception as e:
                     out.append((fid, -1, None, None, None, None, f"unreadable archive: {e}"))
-                if len(out) >= BATCH_ROWS:
-                    yield pd.DataFrame(out, columns=["file_id", "member_idx", "member_name", "member_size", "ext", "content", "error"])
-                    out = []
         if out:
-            yield pd.DataFrame(out, columns=["file_id", "member_idx", "member_name", "member_size", "ext", "content", "error"])
+            yield pd.DataFrame(out, columns=cols)
     return run
 
 
