@@ -92,21 +92,30 @@ def governing_workbooks(workbooks: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_r") == 1).drop("_r")
 
 
-def east_sheets(g: DataFrame) -> DataFrame:
-    """Per kept sheet: header row, header names and station, from its first rows."""
-    pos = T.with_position(g.select(*SHEET, "row_idx", "grid_row_id", "cells"))
-    head = pos.filter(F.col("pos") < 15)
+def east_sheet_rows(rows: DataFrame) -> DataFrame:
+    """Sheet rows with their sheet's header (row, names, dictionary targets) and banner station.
+
+    Both are whole-sheet window aggregates over the rows' own partitioning by
+    sheet, so no per-sheet table is joined back and the grid is shuffled once.
+    The header is the first of the first ten rows whose first cell is 'Date';
+    the banner station comes from the first fifteen rows.  Header names and
+    targets are built on header rows only and then copied across the sheet.
+    """
+    by_pos = Window.partitionBy(*SHEET).orderBy("row_idx", "grid_row_id")
+    whole = Window.partitionBy(*SHEET)
+    r = rows.withColumn("pos", F.row_number().over(by_pos) - 1)
     is_header = (F.col("pos") < 10) & (strip_ws(F.get("cells", 0)) == "Date")
-    banner = T.banner_station_expr(F.col("cells"), cut_at="  ")
-    return head.groupBy(*SHEET).agg(
-        F.min_by(F.struct("row_idx", "cells"), F.when(is_header, F.col("pos"))).alias("h"),
-        F.min_by(banner, F.when(banner.isNotNull(), F.col("pos"))).alias("banner_station"),
-    ).filter(F.col("h").isNotNull() & F.col("h.row_idx").isNotNull()).select(
-        *SHEET,
-        F.col("h.row_idx").alias("header_row_idx"),
-        F.transform("h.cells", lambda c: F.when(c.isNotNull(), strip_ws(F.regexp_replace(c, r"\s+", " ")))).alias("names"),
-        "banner_station",
-    ).withColumn("targets", R.header_targets(F.col("names")))
+    names = F.transform("cells", lambda c: F.when(c.isNotNull(), strip_ws(F.regexp_replace(c, r"\s+", " "))))
+    header = F.when(is_header, F.struct(
+        F.col("row_idx").alias("row_idx"), names.alias("names"), R.header_targets(names).alias("targets")))
+    banner = F.when(F.col("pos") < 15, T.banner_station_expr(F.col("cells"), cut_at="  "))
+    r = r.withColumn("_h", F.min_by(header, F.when(is_header, F.col("pos"))).over(whole))
+    r = r.withColumn("banner_station", F.min_by(banner, F.when(banner.isNotNull(), F.col("pos"))).over(whole))
+    r = r.filter(F.col("_h").isNotNull() & F.col("_h.row_idx").isNotNull())
+    return r.select(
+        *rows.columns, "banner_station", F.col("_h.row_idx").alias("header_row_idx"),
+        F.col("_h.names").alias("names"), F.col("_h.targets").alias("targets"),
+    )
 
 
 def east_parts(sheet_grid: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -123,24 +132,22 @@ def east_parts(sheet_grid: DataFrame) -> tuple[DataFrame, DataFrame]:
         r_revision(F.col("workbook_path")).alias("revision"),
     )
     kept = governing_workbooks(wb).select("workbook_path", "revision", "modified")
-    rows = g.filter(F.col("decode_error").isNull()).join(kept, "workbook_path", "left_semi")
-    rows = rows.select("grid_row_id", *SHEET, "sheet", "row_idx", "cells").repartition(*SHEET)
-    info = east_sheets(rows)
-    body = rows.join(info, SHEET).filter(F.col("row_idx") > F.col("header_row_idx"))
+    rows = g.filter(F.col("decode_error").isNull()).drop("modified").join(kept, "workbook_path")
+    rows = rows.select("grid_row_id", *SHEET, "sheet", "row_idx", "cells", "revision", "modified").repartition(*SHEET)
+    framed = east_sheet_rows(rows)
     sheet_name = strip_ws(F.col("sheet"))
     station = F.coalesce(
         F.when(F.col("banner_station") != "", F.col("banner_station")),
         F.when((F.length(sheet_name) > 3) & (F.lower(sheet_name) != "sheet1"), sheet_name),
     )
+    body = framed.filter(F.col("row_idx") > F.col("header_row_idx"))
     dated = body.withColumn("date", parse_date_formats(F.get("cells", 0), EAST_DATE_FORMATS)).filter(
         F.col("date").isNotNull()
     ).withColumn("station", station)
-    out = R.project(dated, EAST_COLUMNS, keep=["workbook_path", "sheet_idx", "sheet", "row_idx", "station", "date"],
-                    targets="targets")
-    out = R.with_period(out.join(kept, "workbook_path"))
-    sheets = rows.select(*SHEET, "sheet").distinct().join(info, SHEET).select(
-        *SHEET, "sheet", "header_row_idx", "names", station.alias("station")
-    )
+    out = R.project(dated, EAST_COLUMNS, keep=["workbook_path", "sheet_idx", "sheet", "row_idx", "station", "date",
+                                               "revision", "modified"], targets="targets")
+    out = R.with_period(out)
+    sheets = framed.select(*SHEET, "sheet", "header_row_idx", "names", station.alias("station")).distinct()
     return out, sheets
 
 
