@@ -107,19 +107,24 @@ def score_header_rows(grid: DataFrame, first_rows: int = 10) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-def find_anchor_header(grid: DataFrame) -> DataFrame:
-    """First row of each sheet holding an anchor cell (Date first; time/block/date; station names)."""
-    g = with_position(grid)
-    vals = F.transform(F.coalesce("cells", F.array()), lambda c: F.lower(strip_ws(c)))
+def anchor_expr(cells: Column, pos: Column) -> Column:
+    """True for a row that can head its sheet: Date first; time/block/date in the first ten rows; station names in five."""
+    vals = F.transform(F.coalesce(cells, F.array()), lambda c: F.lower(strip_ws(c)))
     any10 = literal_array(rules.ANCHOR_ANY_WITHIN_10)
     any5 = literal_array(rules.ANCHOR_NAMES_WITHIN_5)
     is_anchor = (
         (F.get(vals, 0) == "date")
-        | ((F.col("pos") < 10) & F.arrays_overlap(vals, any10))
-        | ((F.col("pos") < 5) & F.arrays_overlap(vals, any5))
+        | ((pos < 10) & F.arrays_overlap(vals, any10))
+        | ((pos < 5) & F.arrays_overlap(vals, any5))
     )
+    return F.coalesce(is_anchor, F.lit(False))
+
+
+def find_anchor_header(grid: DataFrame) -> DataFrame:
+    """First row of each sheet holding an anchor cell (Date first; time/block/date; station names)."""
+    g = with_position(grid)
     return g.groupBy(*SHEET).agg(
-        F.min(F.when(F.coalesce(is_anchor, F.lit(False)), F.col("row_idx"))).alias("header_row_idx")
+        F.min(F.when(anchor_expr(F.col("cells"), F.col("pos")), F.col("row_idx"))).alias("header_row_idx")
     )
 
 
@@ -181,9 +186,9 @@ def station_from_banner(grid: DataFrame, first_rows: int = 15) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-def resolve_key_columns(headers: DataFrame) -> DataFrame:
-    """Date and station column positions of each header row (``header`` holds the names)."""
-    names = F.transform("header", lambda c: strip_ws(c))
+def key_column_exprs(header: Column) -> tuple[Column, Column]:
+    """(date column, station column) 0-based positions in a header row, by priority names then keywords."""
+    names = F.transform(header, lambda c: strip_ws(c))
 
     def first_present(options: list[str]) -> Column:
         pos = [F.when(F.array_position(names, o) > 0, F.array_position(names, o) - 1) for o in options]
@@ -196,12 +201,17 @@ def resolve_key_columns(headers: DataFrame) -> DataFrame:
 
     date_col = F.coalesce(first_present(rules.NORTH_DATE_COLUMNS), leftmost_holding(["date"]))
     stn_col = F.coalesce(first_present(rules.NORTH_STATION_COLUMNS), leftmost_holding(rules.NORTH_STATION_KEYWORDS))
-    return headers.select(*SHEET, date_col.cast("int").alias("date_col"), stn_col.cast("int").alias("station_col"))
+    return date_col.cast("int"), stn_col.cast("int")
 
 
-def route_sheets(sheets: DataFrame, include_optional: bool = False) -> DataFrame:
-    """Which north sheets feed readings, with their route and rate type."""
-    s = F.col("sheet")
+def resolve_key_columns(headers: DataFrame) -> DataFrame:
+    """Date and station column positions of each header row (``header`` holds the names)."""
+    date_col, stn_col = key_column_exprs(F.col("header"))
+    return headers.select(*SHEET, date_col.alias("date_col"), stn_col.alias("station_col"))
+
+
+def route_exprs(s: Column, include_optional: bool = False) -> tuple[Column, Column, Column]:
+    """(kept, route, rate type) of a north sheet from its name."""
     low = F.lower(s)
     rate = None
     for name, label in rules.NORTH_RATE_SHEETS:
@@ -221,6 +231,12 @@ def route_sheets(sheets: DataFrame, include_optional: bool = False) -> DataFrame
         .when(route.isin("frequency", "state"), F.lit(include_optional))
         .otherwise(False)
     )
+    return kept, route, rate
+
+
+def route_sheets(sheets: DataFrame, include_optional: bool = False) -> DataFrame:
+    """Which north sheets feed readings, with their route and rate type."""
+    kept, route, rate = route_exprs(F.col("sheet"), include_optional)
     return sheets.select(*SHEET, "sheet", kept.alias("kept"), route.alias("route"), rate.alias("rate_type"))
 
 

@@ -396,6 +396,38 @@ def ingest_northeast(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # North: NRLDC supporting workbooks, one row per station and day, Block1..Block96 across.
+def north_sheet_rows(rows: DataFrame) -> DataFrame:
+    """Data rows of kept north sheets with their sheet's header facts, all from sheet windows.
+
+    The header is the first anchor row; from it, once per sheet, come the
+    date and station columns, the Block1..Block96 positions and the sheet's
+    route.  Both window aggregates run over the rows' partitioning by sheet,
+    so the grid is shuffled once and no per-sheet table is joined back.
+    """
+    by_pos = Window.partitionBy(*SHEET).orderBy("row_idx", "grid_row_id")
+    whole = Window.partitionBy(*SHEET)
+    r = rows.withColumn("pos", F.row_number().over(by_pos) - 1)
+    r = r.withColumn("header_row_idx", F.min(F.when(T.anchor_expr(F.col("cells"), F.col("pos")), F.col("row_idx"))).over(whole))
+    on_header = F.col("row_idx") == F.col("header_row_idx")
+    date_col, stn_col = T.key_column_exprs(F.col("cells"))
+    kept, route, rate = T.route_exprs(F.col("sheet"))
+    blocks = F.filter(
+        F.transform(F.col("cells"), lambda h, i: F.struct(
+            F.regexp_extract(strip_ws(h), r"(?i)^block\s*([0-9]+)$", 1).alias("b"), i.alias("i"))),
+        lambda x: x["b"] != "",
+    )
+    facts = F.when(on_header, F.struct(
+        date_col.alias("date_col"), stn_col.alias("station_col"), blocks.alias("blocks"),
+        kept.alias("kept"), route.alias("route"), rate.alias("rate_type"),
+    ))
+    r = r.withColumn("_h", F.min_by(facts, F.when(on_header, F.col("grid_row_id"))).over(whole))
+    r = r.filter(
+        F.col("_h.kept") & F.col("_h.route").isin("station", "rate") & F.col("_h.station_col").isNotNull()
+        & (F.col("row_idx") > F.col("header_row_idx"))
+    )
+    return r.select(*rows.columns, *[F.col(f"_h.{c}").alias(c) for c in ["date_col", "station_col", "blocks", "route", "rate_type"]])
+
+
 def north_readings(sheet_grid: DataFrame, aliases: DataFrame) -> DataFrame:
     """Station readings (one per block) of the governing NRLDC workbook of each week, with geography."""
     from gridsettle.functions.text import parse_day_first, parse_number
@@ -405,36 +437,27 @@ def north_readings(sheet_grid: DataFrame, aliases: DataFrame) -> DataFrame:
     g = sheet_grid.filter(F.col("region") == "NRLDC")
     wb = g.groupBy("workbook_path", "region").agg(F.max("modified").alias("modified"))
     kept = M.latest_revision(wb).filter("kept").select("workbook_path", "revision")
-    rows = g.filter(F.col("decode_error").isNull()).join(kept, "workbook_path", "left_semi")
-    rows = rows.select("grid_row_id", *SHEET, "sheet", "row_idx", "cells").repartition(*SHEET)
-    headers = T.header_cells(rows, T.find_anchor_header(rows))
-    keys = T.resolve_key_columns(headers)
-    routes = T.route_sheets(rows.select(*SHEET, "sheet").distinct()).filter(
-        F.col("kept") & F.col("route").isin("station", "rate")).select(*SHEET, "route", "rate_type")
-    info = headers.join(keys, SHEET).join(routes, SHEET).filter(F.col("station_col").isNotNull())
-    body = rows.join(info, SHEET).filter(F.col("row_idx") > F.col("header_row_idx"))
+    rows = g.filter(F.col("decode_error").isNull()).join(kept, "workbook_path")
+    rows = rows.select("grid_row_id", *SHEET, "sheet", "row_idx", "cells", "revision").repartition(*SHEET)
+    body = north_sheet_rows(rows)
     body = body.withColumn("name", F.get(F.col("cells"), F.col("station_col"))).filter(~is_state_row(F.col("name")))
     body = body.withColumn("date", parse_day_first(F.get(F.col("cells"), F.col("date_col"))))
-    blocks = F.filter(
-        F.transform(F.col("header"), lambda h, i: F.struct(
-            F.regexp_extract(strip_ws(h), r"(?i)^block\s*([0-9]+)$", 1).alias("b"), i.alias("i"))),
-        lambda s: s["b"] != "",
-    )
     ex = body.select(
-        "workbook_path", "sheet", "row_idx", "name", "date", "route", "rate_type", "cells",
-        F.explode(blocks).alias("bk"),
+        "workbook_path", "sheet", "row_idx", "name", "date", "route", "rate_type", "cells", "revision",
+        F.explode("blocks").alias("bk"),
     )
     readings = ex.select(
         "workbook_path", "sheet", "row_idx", "name", "date",
         F.col("bk.b").cast("int").alias("block"),
         parse_number(F.get(F.col("cells"), F.col("bk.i"))).alias("value"),
         F.coalesce(F.col("rate_type"), F.col("sheet")).alias("data_type"),
+        "revision",
     )
     names = readings.select("name").distinct()
     aliased = apply_aliases(names, aliases).select("name", "station", "aliased")
     geo = G.map_geography_north(names, "name")
     per_name = aliased.join(geo, "name")
-    out = readings.join(per_name, "name").join(kept, "workbook_path")
+    out = readings.join(per_name, "name")
     return R.with_period(out).withColumnRenamed("name", "station_name")
 
 
