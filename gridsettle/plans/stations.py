@@ -76,8 +76,10 @@ def station_from_content(spark: SparkSession, base: str) -> DataFrame:
 
     out = None
     for region, profile in [("NERPC", "northeast"), ("SRPC", "south")]:
-        body = L.with_header(csv_lines(spark, base, region)).withColumn("roles", F.transform("raw_names", column_role))
-        pos = F.array_position(F.col("roles"), F.lit("entity"))
+        # The entity column's position is a per-unit fact, read once off the header line.
+        entity_pos = F.array_position(F.transform("cells", column_role), F.lit("entity"))
+        body = L.with_header(csv_lines(spark, base, region), {"entity_pos": entity_pos})
+        pos = F.col("entity_pos")
         ent = strip_ws(F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int"))))
         vals = body.select("file_id", "member", F.when(ent != "", ent).alias("e"))
         counts = vals.filter(F.col("e").isNotNull()).groupBy("file_id", "member", "e").agg(F.count(F.lit(1)).alias("n"))
