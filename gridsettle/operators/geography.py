@@ -160,8 +160,10 @@ def select_mapped_stations(rows: DataFrame, allowlist: DataFrame, name_col: str
     """Rows whose (north canonical station, sheet) pair is in the allowlist.
 
     Adds ``station`` (north canonical form) and ``source`` (the sheet).  The
-    allowlist is a small fixed table; its pairs are de-duplicated so that a
-    row is never doubled by two spellings of one station.
+    allowlist pairs are de-duplicated so that a row is never doubled by two
+    spellings of one station.  The join carries no broadcast hint: the planner
+    broadcasts the allowlist only while its measured size is under the
+    broadcast threshold, and otherwise shuffles both sides on the pair.
     """
     from gridsettle.operators.stations import canonical_station
 
@@ -170,5 +172,5 @@ def select_mapped_stations(rows: DataFrame, allowlist: DataFrame, name_col: str
         F.explode("sheets").alias("_sheet"),
     ).filter(F.col("_sheet").isNotNull()).distinct()
     r = rows.withColumn("station", canonical_station(F.col(name_col), "north"))
-    out = r.join(F.broadcast(allow), (r["station"] == allow["_key"]) & (r["sheet"] == allow["_sheet"]), "left_semi")
+    out = r.join(allow, (r["station"] == allow["_key"]) & (r["sheet"] == allow["_sheet"]), "left_semi")
     return out.withColumn("source", F.col("sheet"))
