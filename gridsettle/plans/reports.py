@@ -181,19 +181,22 @@ def distinct_entities(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Cross-region summaries.
 def state_group_counts(rows: DataFrame, station: str = "station_key") -> DataFrame:
-    """Records and distinct stations per state, per group and in total (rows carry state and state_group)."""
-    by_state = rows.groupBy(F.col("state").alias("value"), "state_group").agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct(station).alias("stations")
-    ).withColumn("level", F.lit("state"))
-    by_group = rows.groupBy(F.col("state_group").alias("value")).agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct(station).alias("stations")
-    ).withColumn("level", F.lit("group")).withColumn("state_group", F.col("value"))
-    total = rows.agg(F.count(F.lit(1)).alias("records"), F.count_distinct(station).alias("stations")).select(
-        F.lit("total").alias("level"), F.lit("ALL").alias("value"), F.lit(None).cast("string").alias("state_group"),
+    """Records and distinct stations per state, per group and in total (rows carry state and state_group).
+
+    One rollup over (state_group, state) yields all three levels from a single
+    pass over ``rows``, so the input plan is computed once.
+    """
+    g = rows.rollup("state_group", "state").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct(station).alias("stations"),
+        F.grouping_id().alias("_gid"),
+    )
+    level = F.when(F.col("_gid") == 0, "state").when(F.col("_gid") == 1, "group").otherwise("total")
+    value = F.when(F.col("_gid") == 0, F.col("state")).when(F.col("_gid") == 1, F.col("state_group")).otherwise(F.lit("ALL"))
+    return g.select(
+        level.alias("level"), value.alias("value"),
+        F.when(F.col("_gid") < 3, F.col("state_group")).alias("state_group"),
         "records", "stations",
     )
-    cols = ["level", "value", "state_group", "records", "stations"]
-    return by_state.select(*cols).unionByName(by_group.select(*cols)).unionByName(total.select(*cols))
 
 
 def state_group_record_counts(spark: SparkSession, base: str) -> DataFrame:
