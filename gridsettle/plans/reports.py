@@ -223,15 +223,18 @@ def weighted_region_summary(spark: SparkSession, base: str) -> DataFrame:
     )
     geo = G.map_geography_west(pairs.select("station"), "station").withColumnRenamed("name", "station")
     m = pairs.join(geo, pairs["station"].eqNullSafe(geo["station"])).drop(geo["station"])
-    total = m.agg(F.sum("n").alias("t")).withColumn("_k", F.lit(1))
-    by_state = m.groupBy(F.col("state").alias("value")).agg(F.sum("n").alias("records"), F.count_distinct("station").alias("stations")).withColumn("level", F.lit("state"))
-    by_group = m.groupBy(F.col("state_group").alias("value")).agg(F.sum("n").alias("records"), F.count_distinct("station").alias("stations")).withColumn("level", F.lit("group"))
-    all_ = m.agg(F.sum("n").alias("records"), F.count_distinct("station").alias("stations")).withColumn("level", F.lit("total")).withColumn("value", F.lit("ALL"))
-    # The total is one row; it is joined on a constant key to every summary row.
-    out = by_state.unionByName(by_group).unionByName(all_).withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    return out.select(
-        "level", "value", F.col("records").cast("long").alias("records"), F.col("stations").cast("long"),
-        (F.col("records") / F.col("t")).alias("share"),
+    # One grouping-sets aggregate gives the state, group and total rows in a
+    # single pass over the decoded lines; the share divides by the total row,
+    # found by a window over that small result (one row per state and group).
+    g = m.groupingSets([["state"], ["state_group"], []], "state", "state_group").agg(
+        F.sum("n").alias("records"), F.count_distinct("station").alias("stations"), F.grouping_id().alias("_gid"),
+    )
+    level = F.when(F.col("_gid") == 1, "state").when(F.col("_gid") == 2, "group").otherwise("total")
+    value = F.when(F.col("_gid") == 1, F.col("state")).when(F.col("_gid") == 2, F.col("state_group")).otherwise(F.lit("ALL"))
+    t = F.max(F.when(F.col("_gid") == 3, F.col("records"))).over(Window.partitionBy())
+    return g.select(
+        level.alias("level"), value.alias("value"), F.col("records").cast("long").alias("records"),
+        F.col("stations").cast("long"), (F.col("records") / t).alias("share"),
     )
 
 
