@@ -18,6 +18,7 @@ import math
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,8 +35,8 @@ BASE, RATE, LARGEST = 1.001, 20.0, 65535
 #: Pairs are dropped unseen only when their estimate is this far below the limit, about five standard deviations.
 MARGIN = 0.12
 REMEMBERED = 300_000
-#: Low bits of the registers, 64 to a word.
-BIT_WORDS = REGISTERS // 64
+#: Buckets up to this size are compared by pairs, larger ones in blocks.
+SMALL_BUCKET, BLOCK = 16, 512
 
 
 class _Words(dict):
@@ -93,20 +94,19 @@ def similarity_estimates(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
 
 
 def sketches(texts: Column) -> Column:
-    @F.arrow_udf("struct<set_key:binary,n:long,registers:binary,bands:array<long>,bits:array<long>>")
+    @F.arrow_udf("struct<set_key:binary,n:long,registers:binary,bands:array<long>>")
     def make(batch: pa.Array) -> pa.Array:
-        keys, sizes, registers, bands, bits = [], [], [], [], []
+        keys, sizes, registers, bands = [], [], [], []
         for text in batch:
             shingles = shingle_set(text.as_py())
             row = sketch(shingles)
             keys.append(xxhash.xxh128_digest(shingles.tobytes()))
             sizes.append(len(shingles))
             registers.append(row.tobytes() if len(shingles) else None)
-            bits.append(np.packbits((row[:64 * BIT_WORDS] & 1).astype(bool)).view(np.int64) if len(shingles) else [])
             bands.append([xxhash.xxh64_intdigest(part.tobytes(), seed=k) - 2**63 for k, part in enumerate(row.reshape(BANDS, BAND_ROWS))] if len(shingles) else [])
         return pa.StructArray.from_arrays(
-            [pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(registers, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-            ["set_key", "n", "registers", "bands", "bits"])
+            [pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(registers, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            ["set_key", "n", "registers", "bands"])
 
     return make(texts)
 
@@ -161,6 +161,43 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int
     return stored(tested.filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"), "near-pairs")
 
 
+def block_links(nodes: np.ndarray, roots: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join the components of some nodes, from an exact comparison of all of them."""
+    sizes = np.array(list(map(len, sets)))
+    starts = np.cumsum(sizes) - sizes
+    values, places = np.unique(np.concatenate(sets), return_inverse=True)
+    group, links, own = np.unique(roots, return_inverse=True)[1], [], np.zeros(len(values), np.int64)
+    for i in range(len(nodes)):
+        if (group == group[i]).all():
+            break
+        mine = places[starts[i]:starts[i] + sizes[i]]
+        own[mine] = 1
+        shared = np.add.reduceat(own[places], starts)
+        own[mine] = 0
+        for j in np.flatnonzero((group != group[i]) & (100 * shared >= percent * (sizes + sizes[i] - shared))):
+            if group[j] != group[i]:
+                links.append((int(nodes[i]), int(nodes[j])))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components inside large buckets.
+
+    Members are dealt to blocks of bounded size and each two blocks meet in one
+    task, which returns at most one link per member and never the pairs.
+    """
+
+    def link(pdf: pd.DataFrame) -> pd.DataFrame:
+        found = block_links(pdf.node.to_numpy(), pdf.root.to_numpy(), [np.frombuffer(x, np.uint64) for x in pdf.shingles], percent)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.select("bucket", "node", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return dealt.join(sets, "node").groupBy("bucket", "i", "j").applyInPandas(link, "a long, b long")
+
+
 def group_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` as ``doc``, each with a ``row`` number, ``n_shingles`` and the ``root`` row of its group.
 
@@ -171,7 +208,7 @@ def group_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     rows = stored(rows.select("doc", "s.*", F.monotonically_increasing_id().alias("row")), "sketches")
     classes = rows.filter("n > 0").groupBy("set_key").agg(F.min("row").alias("node"))
     classes = stored(classes, "equal-sets")
-    nodes = rows.select(F.col("row").alias("node"), "n", "registers", "bands", "bits").join(classes.select("node"), "node", "left_semi")
+    nodes = rows.select(F.col("row").alias("node"), "n", "registers", "bands").join(classes.select("node"), "node", "left_semi")
 
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     full = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
@@ -185,16 +222,16 @@ def group_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = _confirmed(stars, nodes, sets, percent)
     labels = components(links)
 
-    labelled = members.select("bucket", "node").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("members")).filter("low != high and members > 2")
-    rest = labelled.join(mixed.select("bucket"), "bucket", "left_semi").join(nodes.select("node", "n", "bits"), "node")
-    a, b = (rest.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "bits")]) for x in "ab")
-    differing = sum((F.bit_count(F.get("bits_a", k).bitwiseXOR(F.get("bits_b", k))) for k in range(BIT_WORDS)), F.lit(0))
+    labelled = members.select("bucket", "node", "members").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    rest = stored(labelled.filter("members > 2").join(mixed.select("bucket"), "bucket", "left_semi"), "mixed-buckets")
+    small = rest.filter(F.col("members") <= SMALL_BUCKET).join(nodes.select("node", "n"), "node")
+    a, b = (small.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n")]) for x in "ab")
     pairs = a.join(b, (a.bucket == b.bucket) & (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
-                   & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                   & (differing <= 64 * BIT_WORDS * (1 - percent / 100 + MARGIN + 0.03) / 2))
+                   & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    more = _confirmed(pairs, nodes, sets, percent)
+    more = _confirmed(pairs, nodes, sets, percent).union(_linked_in_blocks(rest.filter(F.col("members") > SMALL_BUCKET), sets, percent))
+    more = stored(more, "later-links")
     if not more.isEmpty():
         labels = components(links.union(more))
 

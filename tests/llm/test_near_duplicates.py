@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from gridsettle.llm import near_duplicates as nd
 
@@ -49,7 +50,10 @@ def groups(df, percent):
     return {r.doc.doc_id: least[r.root] for r in rows}
 
 
-def test_all_links_are_found(spark, data_dir):
+@pytest.mark.parametrize("small", [2, 16])
+def test_all_links_are_found(spark, data_dir, monkeypatch, small):
+    monkeypatch.setattr(nd, "SMALL_BUCKET", small)
+    monkeypatch.setattr(nd, "BLOCK", 10)
     docs = near_copies()
     docs += [(1000 + r.doc_id, r.text) for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()]
     df = spark.createDataFrame(docs, "doc_id long, text string")
