@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridsettle.llm.common import documents, sized_for_broadcast
+from gridsettle.llm.common import documents, sized_for_broadcast, stored
 from gridsettle.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -22,6 +22,7 @@ MIN_SIMILARITY = 0.8
 #: Hashes of windows at the least similarity differ in 10 of 64 bits on average; beyond 19 they practically never do.
 RADIUS = 19
 MAX_BROADCAST_ANCHORS = 1_000_000
+MAX_BROADCAST_TEXTS = 1_000_000
 SHINGLES = f"(?<![^ ])(?=([^ ]+(?: [^ ]+){{{SHINGLE_WORDS - 1}}}))"
 
 
@@ -78,14 +79,18 @@ def find_passages(docs: DataFrame, items: DataFrame, min_similarity: float = MIN
     anchors = placed.withColumn("place", place).filter(F.col("place") <= F.col("n") - F.ceil(F.col("n") * min_similarity) + 1)
     anchors = sized_for_broadcast(anchors.select("anchor", "n_words", "offset").distinct(), MAX_BROADCAST_ANCHORS)
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), as_words(F.col("text")).alias("words"))
-    spots = texts.select("doc_id", "text_key", "words", F.posexplode(shingles(F.col("words"))).alias("at", "shingle"))
-    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-    windows = (
-        spots.withColumn("anchor", F.xxhash64("shingle")).join(anchors, "anchor")
-        .select("doc_id", "text_key", "n_words", start.alias("first_word"), F.array_join(F.slice(F.split("words", " "), start + 1, F.col("n_words")), " ").alias("window"))
-        .distinct()
-    )
+    text = F.xxhash64("text").alias("text_key")
+    spots = docs.select("doc_id", text, F.posexplode(shingles(as_words(F.col("text")))).alias("at", "shingle"))
+    spots = spots.select("doc_id", "text_key", "at", F.xxhash64("shingle").alias("anchor")).join(anchors, "anchor")
+    spots = spots.select("doc_id", "text_key", F.struct("n_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("first_word")).alias("place"))
+    places = stored(spots.groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places")), "anchored-windows")
+    # Only texts with an anchor are read again; each is split into words once.
+    texts = docs.select("doc_id", text, "text").join(sized_for_broadcast(places.select("text_key").distinct(), MAX_BROADCAST_TEXTS), "text_key", "left_semi")
+    texts = texts.join(places.withColumnRenamed("doc_id", "place_id"), "text_key").filter(F.col("doc_id").eqNullSafe(F.col("place_id")))
+    windows = texts.select("doc_id", "text_key", F.split(as_words(F.col("text")), " ").alias("words"), "places")
+    windows = windows.select("doc_id", "text_key", F.explode(F.transform("places", lambda p: F.struct(
+        p.n_words.alias("n_words"), p.first_word.alias("first_word"), F.array_join(F.slice("words", p.first_word + 1, p.n_words), " ").alias("window")))).alias("w"))
+    windows = stored(windows.select("doc_id", "text_key", "w.*").distinct(), "windows")
 
     def hashed(df: DataFrame) -> DataFrame:
         return df.withColumn("fingerprint", sim_hash(F.transform("shingles", lambda s: F.xxhash64(s)))).withColumn("b", F.explode(blocks(F.col("fingerprint"))))
