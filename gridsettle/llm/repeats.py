@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,7 +134,7 @@ def _resolve(group: pa.Table) -> pa.Table:
     """Runs of positions of each document: removed, or open for the next round."""
     found = []
     for done in (False, True):
-        rows = group.filter(pa.compute.equal(group["settled"], done))
+        rows = group.filter(pc.equal(group["settled"], done))
         e = {f: np.frombuffer(b"".join(rows[f].to_pylist()), kind) for f, kind in FIELDS.items()}
         if len(e["start"]):
             order, settled, is_open = (np.arange(len(e["start"])), np.ones(len(e["start"]), bool), np.zeros(len(e["start"]), bool)) if done else _ranked(e)
