@@ -66,6 +66,7 @@ def write_file(where: str, frames: Iterable[tuple[int, bytes]]) -> int:
     """Writes (doc_id, ids) pairs to a new file; returns how many bytes of ids it holds."""
     system, path = fs.FileSystem.from_uri(where)
     packer, table, doc_ids, total = zstandard.ZstdCompressor(level=1), [], [], 0
+    system.create_dir(os.path.dirname(path), recursive=True)
     with system.open_output_stream(path, compression=None) as out:
 
         def add(plain: bytes) -> None:
