@@ -30,7 +30,9 @@ from gridsettle.sinks.lake import run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-REMEMBERED = 200_000
+REMEMBERED = 1_000_000
+#: Marks that never share a token with a letter or digit before them.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC, WITH_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 NO_DOC_ID = -(2**63)
 MANIFEST = "path string, first_id long, first_key long, n_docs long, n_ids long"
@@ -41,7 +43,11 @@ def tokenizer_path() -> str:
 
 
 class _Words(dict):
-    """Ids of each word as bytes.  White space ends every token, so words encode alike wherever they stand."""
+    """Ids of each word as bytes, up to a bound of remembered words.
+
+    White space ends every token, so words encode alike wherever they stand.
+    Marks at a word's end are tokens of their own.
+    """
 
     def __init__(self, path: str):
         super().__init__()
@@ -49,7 +55,11 @@ class _Words(dict):
         self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        core = word.rstrip(MARKS)
+        if core and len(core) < len(word) and core.decode()[-1].isalnum():
+            ids = self[core] + self[word[len(core):]]
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -132,7 +142,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
                 for doc_id, key, text in zip(*(c for c in batch.columns)):
                     first[:] = first or [doc_id.as_py(), key.as_py()]
                     count += 1
-                    yield NO_DOC_ID if doc_id.as_py() is None else doc_id.as_py(), b"".join(map(words.__getitem__, (text.as_py() or b"").split())) + end
+                    yield NO_DOC_ID if doc_id.as_py() is None else doc_id.as_py(), b"".join(map(words.__getitem__, (text.as_py() or b"").lower().split())) + end
 
         where = f"{folder}/tokens-{uuid.uuid4().hex}.zst"
         total = write_file(where, frames())

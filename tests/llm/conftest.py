@@ -4,6 +4,7 @@ import pytest
 ODD_TEXTS = [
     None, "", " ", "\n\n", "word", "two  words\n", "Ünï cödé text here 　 x", "don't we'll 'save' 12345 x\n\n y \r\n z",
     "\x1c\x1d mixed \x85 controls", "日本語のテキスト 123 émojis 🎉🎉", "a" * 3000, "no spaces" * 400, "The same line\n" * 30,
+    "🎉!! don't' x'! é?! ½.. a's' (b) 3,14… ñ¿?",
 ]
 
 
