@@ -32,7 +32,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 CHUNK_CHARS = 1 << 15
-REMEMBERED = 200_000
+REMEMBERED = 1_000_000
+#: Marks that never share a token with a letter or digit before them.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 
 
 def ranks_path() -> str:
@@ -47,7 +49,11 @@ class _Units(dict):
         self.encoding = encoding
 
     def __missing__(self, unit: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(unit), np.int32).tobytes()
+        core = unit.rstrip(MARKS)
+        if len(core) < len(unit) and core[-1:].isalnum():
+            ids = self[core] + self[unit[len(core):]]
+        else:
+            ids = np.array(self.encoding.encode_ordinary(unit), np.int32).tobytes()
         if len(unit) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -87,7 +93,7 @@ def decoder(path: str):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         _, table = _codec(path)
         for ids in batches:
-            yield pa.array([b"".join([table[i] for i in x.values.to_pylist()]) if x.is_valid else None for x in ids], pa.binary())
+            yield pa.array([b"".join(map(table.__getitem__, x.values.to_pylist())) if x.is_valid else None for x in ids], pa.binary())
 
     return decode
 
