@@ -51,9 +51,19 @@ class _Words(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
 
+    def learn(self, texts: list[bytes]) -> None:
+        """Encodes all words that are new in some texts at once, which is faster than one by one."""
+        words = set(b" ".join(texts).split())
+        new = [w for w in {w.rstrip(MARKS) for w in words if len(w) <= 64} if w not in self]
+        if len(self) + len(new) > REMEMBERED:
+            self.clear()
+        for word, encoding in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            self[word] = np.array(encoding.ids, "<u4").tobytes()
+
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(MARKS)
         if core and len(core) < len(word) and core.decode()[-1].isalnum():
@@ -139,10 +149,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         def frames() -> Iterator[tuple[int, bytes]]:
             nonlocal count
             for batch in batches:
-                for doc_id, key, text in zip(*(c for c in batch.columns)):
-                    first[:] = first or [doc_id.as_py(), key.as_py()]
+                ids, keys, texts = (c.to_pylist() for c in batch.columns)
+                texts = [(t or b"").lower() for t in texts]
+                words.learn(texts)
+                for doc_id, key, text in zip(ids, keys, texts):
+                    first[:] = first or [doc_id, key]
                     count += 1
-                    yield NO_DOC_ID if doc_id.as_py() is None else doc_id.as_py(), b"".join(map(words.__getitem__, (text.as_py() or b"").lower().split())) + end
+                    yield NO_DOC_ID if doc_id is None else doc_id, b"".join(map(words.__getitem__, text.split())) + end
 
         where = f"{folder}/tokens-{uuid.uuid4().hex}.zst"
         total = write_file(where, frames())
