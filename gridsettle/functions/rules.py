@@ -522,19 +522,20 @@ REGION_NAME_HINTS = [
 # Column roles of south and northeast CSVs: (role, keywords, standard name),
 # tried in order on the lower-cased header; the first role with a keyword
 # found in the header wins.  Rates come before deviation so that
-# "Deviation Rate (p/kWh)" is a rate, not an energy.
+# "Deviation Rate (p/kWh)" is a rate, not an energy; frequency comes before
+# actual so that "freq_act" is never taken for energy.
 COLUMN_ROLES = [
     ("date", ["date"], "Date"),
     ("time", ["time"], "Time"),
     ("block", ["block"], "Block"),
     ("entity", ["entity", "constituent", "provider", "station", "utility", "name"], "Entity_Name"),
+    ("frequency", ["freq"], "Frequency_Hz"),
     ("rate", ["rate", "p/kwh", "rs/mwh"], "Rate"),
     ("sras_up", ["sras up", "up (mwh)", "up (kwh)"], "SRAS_Up_MWh"),
     ("sras_down", ["sras down", "down (mwh)", "down (kwh)"], "SRAS_Down_MWh"),
     ("actual", ["actual", "_act"], "Actual_MWh"),
     ("schedule", ["schedule", "_sch"], "Schedule_MWh"),
     ("deviation", ["deviation", "_dev"], "Deviation_MWh"),
-    ("frequency", ["freq"], "Frequency_Hz"),
     ("payable", ["payable"], "DSM_Payable_Rs"),
     ("receivable", ["receivable"], "DSM_Receivable_Rs"),
     ("record_id", ["record_id", "record id"], "Record_ID"),

@@ -53,6 +53,11 @@ def quarantine_inputs(spark: SparkSession, base: str) -> DataFrame:
     return files.unionByName(sheets)
 
 
+def unreadable_csv_units(spark: SparkSession, base: str) -> DataFrame:
+    """CSV members and files that cannot be read: damaged members, quotes never closed, fields without end."""
+    return L.unreadable_csv_units(landed(spark, base))
+
+
 def scan_messy_csv(spark: SparkSession, base: str) -> DataFrame:
     return L.scan_csv_lines(landed(spark, base)).select("file_id", "member", "row_idx", "cells")
 

@@ -102,7 +102,7 @@ GENERIC_STATION_WORDS = ["DSM", "SRAS", "TRAS", "DATA", "FILE", "FREQUENCY", "SH
 
 def usable(c: F.Column) -> F.Column:
     t = F.upper(strip_ws(c))
-    return c.isNotNull() & (t != "") & ~t.isin(*GENERIC_STATION_WORDS) & (F.length(t) > 2)
+    return c.isNotNull() & (t != "") & ~t.isin(*GENERIC_STATION_WORDS)
 
 
 def choose_station(spark: SparkSession, base: str) -> DataFrame:

@@ -86,11 +86,11 @@ def write_station_csv(df: DataFrame, path: str) -> None:
     out.hint("rebalance", "station").write.mode("overwrite").option("header", True).partitionBy("station").csv(path)
 
 
-def append_new(df: DataFrame, path: str, keys: list[str], partitions: list[str] | None = None) -> DataFrame:
-    """Append the rows of ``df`` whose keys are not stored yet; returns ``df`` with a ``written`` flag.
+def flag_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """``df``, which must hold each key once, with a ``written`` flag on the rows whose keys are not stored at ``path`` yet.
 
-    ``df`` must hold each key once.  The stored keys are read back and
-    anti-joined, so the same input appended twice is stored once.
+    The flags are cut from their lineage into the shared checkpoint folder, so
+    they stay the same when the stored keys change.
     """
     spark = df.sparkSession
     if _exists(spark, path):
@@ -102,12 +102,18 @@ def append_new(df: DataFrame, path: str, keys: list[str], partitions: list[str]
         flagged = df.join(stored, cond, "left").select(df["*"], F.col("_stored").isNull().alias("written"))
     else:
         flagged = df.withColumn("written", F.lit(True))
-    # The flags must not be recomputed after the append (the stored keys change),
-    # so they are cut from their lineage into the shared checkpoint folder first.
     shared_root(spark)
-    flagged = flagged.checkpoint(eager=True)
-    new = flagged.filter("written").drop("written")
-    w = new.write.mode("append")
+    return flagged.checkpoint(eager=True)
+
+
+def append_new(df: DataFrame, path: str, keys: list[str], partitions: list[str] | None = None) -> DataFrame:
+    """Append the rows of ``df`` whose keys are not stored yet; returns ``df`` with a ``written`` flag.
+
+    ``df`` must hold each key once.  The stored keys are read back and
+    anti-joined, so the same input appended twice is stored once.
+    """
+    flagged = flag_new(df, path, keys)
+    w = flagged.filter("written").drop("written").write.mode("append")
     if partitions:
         w = w.partitionBy(*partitions)
     w.parquet(path)

@@ -10,6 +10,7 @@ rows that later stages partition freely.
 
 from __future__ import annotations
 
+import collections
 import csv
 import io
 import itertools
@@ -109,16 +110,56 @@ def choose_delimiter(text: str) -> str:
 
 
 def csv_records(data: bytes) -> list[list[str]]:
-    """Records of a CSV text of unknown encoding and delimiter; trailing empty lines dropped."""
+    """Records of a CSV text of unknown encoding and delimiter; trailing empty lines dropped.
+
+    Raises ``csv.Error`` for a quote that is never closed and for a field
+    beyond the reader's limit, which such a quote usually causes.
+    """
     text = decode_text(data)
     if text.startswith("\ufeff"):
         text = text[1:]
-    rows = list(csv.reader(io.StringIO(text, newline=""), delimiter=choose_delimiter(text)))
+    delimiter = choose_delimiter(text)
+    rows = list(csv.reader(io.StringIO(text, newline=""), delimiter=delimiter))
+    if text.count('"') % 2:
+        try:
+            collections.deque(csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, strict=True), maxlen=0)
+        except csv.Error as e:
+            if "unexpected end" in str(e):
+                raise
     while rows and not rows[-1]:
         rows.pop()
     return rows
 
 
+def csv_units(filename: str, content: bytes, include_zip: bool = True, include_bare: bool = True) -> Iterator[tuple[str, int, list[list[str]], str | None]]:
+    """(member, member_idx, records, error) of each CSV in a landed object, one at a time.
+
+    A unit that cannot be read has an error and no records.  An unreadable
+    archive has no units; the quarantine of inputs reports it.
+    """
+    low = filename.lower()
+    if low.endswith(".zip") and include_zip:
+        try:
+            members = iter_members(content, True)
+            first = next(members, None)
+        except Exception:
+            return
+        members = itertools.chain([] if first is None else [first], members)
+        found = ((name, i, data, err) for i, name, _size, ext, data, err in members if ext == "csv")
+    elif low.endswith(".csv") and include_bare:
+        found = iter([(filename, -1, content, None)])
+    else:
+        return
+    for name, i, data, err in found:
+        records: list[list[str]] = []
+        if data is not None:
+            try:
+                records = csv_records(data)
+            except csv.Error as e:
+                err = f"unreadable CSV: {e}"
+        yield name, i, records, err
+
+
 def _csv_units_fn(include_zip: bool, include_bare: bool, carry: list[str]):
     cols = ["file_id", "member", "member_idx", "row_idx", "cells", *carry]
 
@@ -127,28 +168,29 @@ def _csv_units_fn(include_zip: bool, include_bare: bool, carry: list[str]):
         for pdf in batches:
             extras = zip(*[pdf[c] for c in carry]) if carry else itertools.repeat(())
             for fid, fname, content, kept in zip(pdf["file_id"], pdf["filename"], pdf["content"], extras):
-                units: list[tuple[str, int, bytes]] = []
-                low = fname.lower()
-                if low.endswith(".zip") and include_zip:
-                    try:
-                        for i, name, _s, ext, data, err in iter_members(bytes(content), True):
-                            if ext == "csv" and data is not None:
-                                units.append((name, i, data))
-                    except Exception:
-                        continue  # unreadable archives are reported by the quarantine
-                elif low.endswith(".csv") and include_bare:
-                    units.append((fname, -1, bytes(content)))
-                for name, idx, data in units:
-                    for r, cells in enumerate(csv_records(data)):
+                for name, idx, records, _ in csv_units(fname, bytes(content), include_zip, include_bare):
+                    for r, cells in enumerate(records):
                         out.append((fid, name, idx, r, cells, *kept))
-                    if len(out) >= BATCH_ROWS:
-                        yield pd.DataFrame(out, columns=cols)
-                        out = []
+                        if len(out) >= BATCH_ROWS:
+                            yield pd.DataFrame(out, columns=cols)
+                            out = []
         if out:
             yield pd.DataFrame(out, columns=cols)
     return run
 
 
+def unreadable_csv_units(landed: DataFrame) -> DataFrame:
+    """(file_id, member, error) of CSV members and files that cannot be read, so that none is lost unnoticed."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            bad = [(fid, name, err) for fid, fname, content in zip(pdf["file_id"], pdf["filename"], pdf["content"])
+                   for name, _i, _records, err in csv_units(fname, bytes(content)) if err]
+            yield pd.DataFrame(bad, columns=["file_id", "member", "error"])
+
+    src = landed.filter(F.lower("filename").endswith(".zip") | F.lower("filename").endswith(".csv"))
+    return src.select("file_id", "filename", "content").mapInPandas(run, UNIT_ERROR_SCHEMA)
+
+
 def scan_csv_lines(landed: DataFrame, include_zip: bool = True, include_bare: bool = True,
                    carry: list[str] | None = None) -> DataFrame:
     """Every CSV record of CSV members of readable ZIPs and of bare CSV objects.
