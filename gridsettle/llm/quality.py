@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridsettle.llm.common import documents, stored
+from gridsettle.llm.common import documents, sized_for_broadcast, stored
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -25,6 +25,7 @@ MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUP_LINES_PER_WORD = 0.05
 MAX_WORD_CHARS = 12
 BAD_HOST_RATE = 0.5
+MAX_BROADCAST_HOSTS = 100_000
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
 REPEAT_WINDOW = 8
@@ -93,6 +94,7 @@ def verdicts(counted: DataFrame, bad_host_rate: float = BAD_HOST_RATE) -> DataFr
     c = counted.c
     rates = host_rates(counted.select(F.coalesce("host", F.lit("")).alias("host"), (base_failed(c) | soft_failed(c)).alias("failed")))
     rates = rates.select(F.col("host").alias("rated_host"), F.col("rate").alias("host_rate"))
+    rates = sized_for_broadcast(rates, MAX_BROADCAST_HOSTS)
     joined = counted.join(rates, F.coalesce(counted.host, F.lit("")) == rates.rated_host, "left").drop("rated_host")
     return joined.withColumn("base_failed", base_failed(c)).withColumn(
         "kept", ~F.col("base_failed") & ~(soft_failed(c) & (F.col("host_rate") >= bad_host_rate)))
