@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsettle.llm.common import documents, stored
+from gridsettle.llm.common import documents, sized_for_broadcast, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -37,6 +37,8 @@ MARGIN = 0.12
 REMEMBERED = 300_000
 #: Buckets up to this size are compared by pairs, larger ones in blocks.
 SMALL_BUCKET, BLOCK = 16, 512
+#: Up to so many row numbers are sent to the texts; beyond, texts are shuffled to them.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 class _Words(dict):
@@ -198,11 +200,8 @@ def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> Data
     return dealt.join(sets, "node").groupBy("bucket", "i", "j").applyInPandas(link, "a long, b long")
 
 
-def group_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` as ``doc``, each with a ``row`` number, ``n_shingles`` and the ``root`` row of its group.
-
-    Null texts and texts without words are in no group but their own.
-    """
+def _grouped(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The stored rows (doc, row, n and sketch), and (row, root) for each of them."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), sketches(F.col("text")).alias("s"))
     # The row number is stored with the rows, so it stays the same whenever they are read.
     rows = stored(rows.select("doc", "s.*", F.monotonically_increasing_id().alias("row")), "sketches")
@@ -215,7 +214,7 @@ def group_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = stored(entries.join(full, "bucket"), "bucket-members")
     met = members.groupBy("node").agg(F.sum("members").alias("met"))
     nodes = stored(nodes.drop("bands").join(met, "node"), "candidates")
-    sets = stored(rows.select(F.col("row").alias("node"), "doc.text").join(met.select("node"), "node", "left_semi").select("node", shingle_sets(F.col("text")).alias("shingles")), "candidate-sets")
+    sets = stored(rows.select(F.col("row").alias("node"), "doc.text").join(sized_for_broadcast(nodes.select("node"), MAX_BROADCAST_ROWS), "node", "left_semi").select("node", shingle_sets(F.col("text")).alias("shingles")), "candidate-sets")
 
     centres = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("top")).select("bucket", F.col("top.node").alias("centre"))
     stars = members.join(centres, "bucket").filter("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
@@ -236,16 +235,25 @@ def group_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         labels = components(links.union(more))
 
     roots = classes.join(labels, "node", "left").select("set_key", F.coalesce("root", "node").alias("root"))
-    return rows.select("doc", "row", "set_key", F.col("n").alias("n_shingles")).join(roots, "set_key", "left").select(
-        "doc", "row", "n_shingles", F.coalesce("root", "row").alias("root"))
+    return rows, rows.select("row", "set_key").join(roots, "set_key", "left").select("row", F.coalesce("root", "row").alias("root"))
+
+
+def group_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``docs`` as ``doc``, each with a ``row`` number, ``n_shingles`` and the ``root`` row of its group.
+
+    Null texts and texts without words are in no group but their own.
+    """
+    rows, roots = _grouped(docs, percent)
+    return rows.select("doc", "row", F.col("n").alias("n_shingles")).join(roots, "row")
 
 
 def keep_one(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group, that of the smallest doc_id; texts without words all stay."""
-    grouped = group_documents(docs, percent)
-    first = grouped.groupBy("root").agg(F.min(F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("row"))).alias("first"))
-    kept = first.select(F.col("first.row").alias("row"))
-    return grouped.select("doc", "row").join(kept, "row", "left_semi").select("doc.*")
+    rows, roots = _grouped(docs, percent)
+    ids = rows.select("row", F.col("doc.doc_id").alias("doc_id")).join(roots, "row")
+    first = ids.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    kept = stored(first.select(F.col("first.row").alias("row")), "kept-rows")
+    return rows.select("doc", "row").join(sized_for_broadcast(kept, MAX_BROADCAST_ROWS), "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:
