@@ -110,6 +110,7 @@ def find_passages(docs: DataFrame, items: DataFrame, min_similarity: float = MIN
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
     found = find_passages(docs, items).select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct()
+    found = sized_for_broadcast(found, MAX_BROADCAST_TEXTS)
     return docs.join(found, (F.xxhash64(docs["text"]) == F.col("found_key")) & docs["doc_id"].eqNullSafe(F.col("found_id")), "left_anti")
 
 
