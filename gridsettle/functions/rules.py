@@ -542,30 +542,64 @@ COLUMN_ROLES = [
     ("remarks", ["remark"], "Remarks"),
 ]
 
-# Station of a single-station south member, from its file name: (pattern, group),
-# tried in order; dataset-specific prefixes come before the generic one.
-SOUTH_STATION_RULES = [
-    (r"(?i)^commercial_actual_(.+)\.csv$", 1),
-    (r"(?i)^commercial_dev[0-9]*_(.+)\.csv$", 1),
-    (r"(?i)^commercial_sch[a-z]*_(.+)\.csv$", 1),
-    (r"(?i)^commercial_sras_(.+)\.csv$", 1),
-    (r"(?i)^commercial_(.+)\.csv$", 1),
-    (r"(?i)^dsm_(.+)\.csv$", 1),
-    (r"(?i)^sras_(.+)\.csv$", 1),
-    (r"(?i)^(.+?)_(?:dsm|sras|data)\.csv$", 1),
+# Kinds of south columns: (role, keywords, standard name), tried in order on
+# the lower-cased header.  Roles without a name keep the header less its units.
+COLUMN_CLASSES = [
+    ("date_time", ["date", "time", "record_id", "timestamp"], "Date_Time"),
+    ("frequency", ["freq", "frequency", "hz"], "Freq_Hz"),
+    ("actual", ["actual", "_act", "generation"], "actual"),
+    ("schedule", ["schedule", "_sch", "scheduled"], "schedule"),
+    ("deviation", ["deviation", "ui", "drawal", "loss"], "deviation"),
+    ("dsm_charges", ["under_drawl", "over_drawl", "postfacto", "final_charges", "payable", "receivable"], None),
+    ("sras", ["sras_up", "sras_down", "net_energy", "energy_charges", "compensation", "incentive"], None),
+    ("tras", ["tras_up", "tras_down", "total_charges_compensation"], None),
+    ("entity", ["entity", "provider", "station", "name"], "Entity_Name"),
+    ("meter", ["meter", "entitywise", "meterwise"], "Meter_Data"),
+    ("commercial", ["market_rate", "weighted_average", "acprate", "rate"], None),
+    ("transmission", ["transmission", "charges"], "Transmission_Charges_Rs"),
+    ("ppa", ["ppa", "agreement"], "PPA_Data"),
+    ("urs", ["urs", "unscheduled"], "URS_Data"),
+    ("time_slot", ["time_slot", "block", "slot", "period", "minute"], "Time_Slot"),
 ]
 
-# North sheet types: (type, name words, column-name words), tried in order;
-# names are matched first for every type, then column names.
+# Words in south member names that tell the station.
+SOUTH_UTILITIES = ["APTRANSCO", "KPTCL", "KSEB", "TSTRANSCO", "TNEB"]
+SOUTH_DATASETS = {
+    "commercial_actual_freq": "FREQUENCY_DATA",
+    "commercial_actual_marketrate": "MARKET_RATE_DATA",
+    "commercial_actual_meter_data_entitywise": "METER_DATA_ENTITY",
+    "commercial_actual_meter_data_meterwise": "METER_DATA_METER",
+    "commercial_actual_sras": "SRAS_DATA",
+    "commercial_cleared_mbas_tras": "MBAS_TRAS_DATA",
+    "commercial_dam_acprate": "DAM_ACP_RATE",
+    "commercial_cepl_ppa_data": "CEPL_PPA_DATA",
+    "commercial_curtailment_beneficiary": "CURTAILMENT_DATA",
+}
+SOUTH_SERVICES = ["dsm", "sras", "tras", "mbas", "rea", "scuc", "srldc"]
+SOUTH_STATES = {
+    "andhrapradesh": "STATE_AP",
+    "karnataka": "STATE_KA",
+    "kerala": "STATE_KL",
+    "tamilnadu": "STATE_TN",
+    "telangana": "STATE_TG",
+}
+SOUTH_PLANTS = [
+    "simhadri", "rstps", "vallur", "ntpc", "kudgi", "nlc", "talcher", "amgreen", "adani", "adyah",
+    "amplpvg", "ampltumk", "arpspl", "atb", "ath", "atk", "avdsol", "ayana", "betam", "jsw",
+]
+
+# North sheet types by words in the sheet's name, tried in order.
 NORTH_SHEET_TYPES = [
-    ("DC", ["dc_stations", "dc"], ["stn_dc_date", "_dc_"]),
-    ("ACTUAL_GENERATION", ["act_inj_gen", "actual", "inj"], ["stn_gen_date", "actual"]),
-    ("GS_SCHEDULE", ["gs_stations", "gs_"], ["gs_", "sch_gen"]),
-    ("NORMAL_RATE", ["normal_rate"], ["normal"]),
-    ("REFERENCE_RATE", ["reference_rate"], ["stn_ref_date", "reference"]),
-    ("CONTRACT_RATE", ["contract_rate"], ["stn_contract_date", "contract"]),
-    ("FREQUENCY", ["frequency", "freq"], ["frequency_date", "freq"]),
-    ("SEB_SCHEDULE", ["seb_schedule", "seb"], ["seb_sch_date", "seb_name"]),
-    ("DRAWL", ["drawl"], ["drawl_date"]),
+    ("DC_Stations", ["dc_station", "dc_stations", "dcstation", "dcstations"]),
+    ("GS_Stations", ["gs_station", "gs_stations", "gsstation", "gsstations"]),
+    ("Act_Inj_Gen_Stations", ["act_inj_gen", "actinjgen", "actual_injection", "actualinjection"]),
+    ("DSA_Week", ["dsa_week", "dsaweek", "dsa_", "week_"]),
+    ("Rate_Data", ["rate", "normal_rate", "reference_rate", "contract_rate", "hpdam"]),
+    ("Deviation_Charges", ["deviation", "deviation_charge", "ui_charge"]),
+    ("SRAS", ["sras", "secondary_reserve"]),
+    ("Solar_Availability", ["solar", "availability", "solar_avail"]),
+    ("Frequency", ["freq", "frequency", "hz"]),
+    ("Other_Station", ["station", "entity"]),
 ]
-NORTH_SHEET_OTHER = "OTHER"
+# These types are never state-level sheets.
+NORTH_STATION_SHEET_TYPES = ["DC_Stations", "GS_Stations", "Act_Inj_Gen_Stations", "Other_Station"]

@@ -113,20 +113,53 @@ def standard_energy_column(header: str | Column) -> Column:
     return expr
 
 
-def role_standard_name(role: Column) -> Column:
-    """Standard column name of a keyword role (NULL for columns with no role)."""
-    return F.try_element_at(literal_map([(r, name) for r, _, name in rules.COLUMN_ROLES]), role)
-
-
-def standard_name_by_rules(header: Column, role: Column) -> Column:
-    """Standard name by keyword role and unit: block columns keep their number, kWh energies say so, % stays a share."""
-    h = F.lower(strip_ws(F.coalesce(header, F.lit(""))))
-    block_no = F.regexp_extract(h, r"^block\s*_?([0-9]+)$", 1)
-    std = role_standard_name(role)
-    energy = role.isin("actual", "schedule", "deviation", "sras_up", "sras_down")
-    return (
-        F.when(block_no != "", F.concat(F.lit("Block_"), block_no))
-        .when((role == "deviation") & h.contains("%"), F.lit("Deviation_Pct"))
-        .when(energy & is_kwh_header(h), F.regexp_replace(std, "_MWh$", "_kWh"))
-        .otherwise(std)
-    )
+def holds_any(text: Column, words: list[str]) -> Column:
+    """True where ``text`` contains one of the words."""
+    return text.rlike("|".join(words))
+
+
+def column_class(header: Column) -> Column:
+    """Role of a south column: the first whose keyword its lower-cased header holds, else NULL."""
+    low = F.lower(header)
+    return F.coalesce(*[F.when(holds_any(low, words), F.lit(role)) for role, words, _ in rules.COLUMN_CLASSES])
+
+
+def without_units(header: Column) -> Column:
+    """A header in upper case less bracketed units and unit suffixes."""
+    bare = F.regexp_replace(F.upper(header), r"\([^)]*\)|\[[^\]]*\]", "")
+    bare = F.regexp_replace(strip_ws(bare), r"(_(MWH|KWH|MW|KW|HZ|RS|INR|PER|RATES?|CHARGES?))+$", "")
+    return F.when(bare == "", F.upper(header)).otherwise(bare)
+
+
+def class_name(header: Column, role: Column) -> Column:
+    """Name under which a column of a role is copied (NULL without a role)."""
+    named = literal_map([(r, name) for r, _, name in rules.COLUMN_CLASSES if name])
+    return F.when(role.isNotNull(), F.coalesce(F.try_element_at(named, role), without_units(header)))
+
+
+def west_standard_name(header: Column) -> Column:
+    """Standard name of a west column by keyword and unit, else NULL."""
+    h = F.lower(strip_ws(header))
+    energy = h.contains("mwh") | h.contains("kwh")
+    price = holds_any(h, ["rate", "p/kwh"])
+    measures = [F.when(h.contains(word) & energy & ~price, F.lit(word)) for word in ("actual", "schedule", "deviation", "sras")]
+    return F.coalesce(
+        *measures,
+        F.when(h.contains("freq") & h.contains("hz"), F.lit("frequency")),
+        F.when(h.isin("station", "station_name", "entity"), F.lit("station_name")),
+        F.when(h.isin("date", "datetime", "timestamp"), F.lit("date")))
+
+
+def north_standard_name(header: Column) -> Column:
+    """Standard name of a north column: frequency, deviation, one of three rates or the entity, else NULL."""
+    h = F.lower(strip_ws(F.regexp_replace(header, r"\s+", " ")))
+    bare = F.regexp_replace(h, r"[ _]?\(?(hz|mwh|kwh)\)?$", "")
+    rate = h.contains("rate")
+    return F.coalesce(
+        F.when(bare.isin("freq", "frequency"), F.lit("frequency")),
+        F.when(bare.isin("deviation", "ui") & (bare != h), F.lit("deviation")),
+        F.when(h.contains("normal") & rate, F.lit("Normal DSM Rate (p/KWH)")),
+        F.when((h.contains("ref") & rate) | h.contains("d6"), F.lit("Reference DSM Rate (p/KWH)")),
+        F.when(rate & h.contains("hybrid") & holds_any(h, ["wt", "weighted"]) & holds_any(h, ["avg", "average"]),
+               F.lit("Wt.Avg. DSM Rate (Hybrid Gen) Applicable (p/KWH)")),
+        F.when(h.isin("constituents", "entity", "entity code"), F.lit("Entity")))

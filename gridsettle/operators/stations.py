@@ -75,6 +75,9 @@ def station_from_file_name(name: str | Column, profile: str) -> Column:
     if profile == "east":
         t = strip_ws(n)
         return F.when((F.length(t) > 3) & (F.lower(t) != "sheet1"), t)
+    if profile == "south":
+        stem = F.regexp_replace(base_name(n), r"\.[^.]*$", "")
+        return F.nullif(F.regexp_replace(stem, r"(?i)(_(dsm|sras|data|file))+$", ""), F.lit(""))
     if profile == "northeast":
         stem = F.regexp_replace(base_name(n), r"\.[^.]*$", "")
         word = F.get(F.split(stem, r"[_ ]"), 0)
@@ -82,6 +85,35 @@ def station_from_file_name(name: str | Column, profile: str) -> Column:
     raise ValueError(f"unknown profile {profile!r}")
 
 
+def south_station_rule(member: str | Column) -> Column:
+    """(rule, station) of a south member by eight ordered groups of file-name rules; both NULL if none matches.
+
+    Dataset names come before ``commercial_actual_``, which they also begin with.
+    """
+    name = F.lower(F.regexp_replace(base_name(col_of(member)), r"\.[^.]*$", ""))
+    parts = F.transform(F.split(name, "_"), lambda p: F.regexp_replace(F.regexp_replace(p, "[^a-z0-9]+", "_"), "^_|_$", ""))
+
+    def part(k: int) -> Column:
+        return F.when(F.length(F.get(parts, F.lit(k))) >= 2, F.upper(F.get(parts, F.lit(k))))
+
+    def first(options: dict[str, str], matches) -> Column:
+        return F.coalesce(*[F.when(matches(word), F.lit(station)) for word, station in options.items()])
+
+    plants = {p: p.upper() for p in rules.SOUTH_PLANTS}
+    place = F.lower(part(2))
+    groups = [
+        first({u.lower(): u for u in rules.SOUTH_UTILITIES}, name.startswith),
+        F.when(name.startswith("commercial_dev"), part(2)),
+        first(rules.SOUTH_DATASETS, name.startswith),
+        F.when(name.startswith("commercial_actual_"), F.coalesce(first(plants, place.contains), F.concat(F.lit("ACTUAL_"), part(2)))),
+        first({s: f"{s.upper()}_MULTI_ENTITY" for s in rules.SOUTH_SERVICES}, lambda s: name == s),
+        first(rules.SOUTH_STATES, name.contains),
+        first(plants, name.contains),
+        F.when(name.startswith("commercial_"), F.concat(F.lit("COMMERCIAL_"), part(1))),
+    ]
+    return F.coalesce(*[F.when(g.isNotNull(), F.struct(F.lit(k).alias("rule"), g.alias("station"))) for k, g in enumerate(groups, 1)])
+
+
 # ---------------------------------------------------------------------------
 def clean_entity(c: str | Column) -> Column:
     """Entity value of multi-entity files: markup removed, white space folded."""

@@ -14,6 +14,8 @@ reuses that partitioning instead of shuffling again.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from gridsettle.functions import rules
 from gridsettle.operators import manifest as M
 from gridsettle.operators import readings as R
 from gridsettle.operators import tables as T
+from gridsettle.operators.stations import south_station_rule, station_from_file_name
+from gridsettle.sinks import lake as K
 from gridsettle.sources import landed as L
 from gridsettle.sources.tables import grid, read_table
 
@@ -131,8 +135,12 @@ def east_parts(sheet_grid: DataFrame) -> tuple[DataFrame, DataFrame]:
         east_week_start(F.col("workbook_path")).alias("week_start"),
         r_revision(F.col("workbook_path")).alias("revision"),
     )
-    kept = governing_workbooks(wb).select("workbook_path", "revision", "modified")
-    rows = g.filter(F.col("decode_error").isNull()).drop("modified").join(kept, "workbook_path")
+    return east_workbook_parts(g, governing_workbooks(wb).select("workbook_path", "revision", "modified"))
+
+
+def east_workbook_parts(sheet_grid: DataFrame, workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(readings, sheets) of the given workbooks: rows (workbook_path, revision, modified)."""
+    rows = sheet_grid.filter(F.col("decode_error").isNull()).drop("modified").join(workbooks, "workbook_path")
     rows = rows.select("grid_row_id", *SHEET, "sheet", "row_idx", "cells", "revision", "modified").repartition(*SHEET)
     framed = east_sheet_rows(rows)
     sheet_name = strip_ws(F.col("sheet"))
@@ -155,11 +163,37 @@ def east_readings(sheet_grid: DataFrame) -> DataFrame:
     return east_parts(sheet_grid)[0]
 
 
-def ingest_east(spark: SparkSession, base: str) -> DataFrame:
-    r = east_readings(grid(spark, base, "ERLDC"))
-    return r.select(
+def store_ingest(readings: DataFrame, unreadable: DataFrame, region: str, path: str) -> DataFrame:
+    """Stores a region's readings by station and month, and its unreadable inputs (kind, unit, reason) as rows.
+
+    Returns the readings as stored.
+    """
+    table = readings.withColumn("region", F.lit(region))
+    K.write_partitioned(table, os.path.join(path, "readings"))
+    K.append_new(unreadable, os.path.join(path, "quarantine"), ["kind", "unit"])
+    stored = readings.sparkSession.read.schema(table.schema).parquet(os.path.join(path, "readings"))
+    return stored.filter(F.col("region") == region).select(*readings.columns)
+
+
+def unreadable_sheets(sheet_grid: DataFrame) -> DataFrame:
+    unit = F.concat_ws("#", "workbook_path", F.col("sheet_idx").cast("string"))
+    return sheet_grid.filter(F.col("decode_error").isNotNull()).groupBy(F.lit("sheet").alias("kind"), unit.alias("unit")).agg(
+        F.min("decode_error").alias("reason"))
+
+
+def unreadable_archives(landed: DataFrame) -> DataFrame:
+    broken = L.explode_archives_with_errors(landed).filter(F.col("member_idx") < 0).select("file_id", "error")
+    return landed.select("file_id", "path").join(broken, "file_id").groupBy(F.lit("file").alias("kind"), F.col("path").alias("unit")).agg(
+        F.min("error").alias("reason"))
+
+
+def ingest_east(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Stores the east readings, and the sheets that could not be decoded, under ``path``; returns the readings."""
+    sheet_grid = grid(spark, base, "ERLDC")
+    r = east_readings(sheet_grid).select(
         "workbook_path", "sheet", "row_idx", "station", "date", *[c for c, _ in EAST_COLUMNS], "revision", "year", "month"
     )
+    return store_ingest(r, unreadable_sheets(sheet_grid), "ERLDC", path or K.run_folder(spark, "ingest_east"))
 
 
 # ---------------------------------------------------------------------------
@@ -206,8 +240,25 @@ def west_readings(landed: DataFrame) -> DataFrame:
     return R.with_period(out)
 
 
-def ingest_west(spark: SparkSession, base: str) -> DataFrame:
-    return west_readings(read_table(spark, base, "landed_files"))
+#: A quarter hour's median above this many MWh can only be kWh: it would take a plant of 40 GW.
+WEST_KWH_MEDIAN = 10_000.0
+
+
+def west_in_mwh(readings: DataFrame) -> DataFrame:
+    """West readings with the energies of files published in kWh divided by 1000."""
+    median = F.percentile(F.abs("actual_mwh"), F.lit(0.5)).over(Window.partitionBy("file_id", "member"))
+    scale = F.when(median > WEST_KWH_MEDIAN, F.lit(1000.0)).otherwise(F.lit(1.0))
+    scaled = readings.withColumn("_scale", scale)
+    for c in ["actual_mwh", "schedule_mwh", "sras_mwh", "deviation_mwh"]:
+        scaled = scaled.withColumn(c, F.col(c) / F.col("_scale"))
+    return scaled.drop("_scale")
+
+
+def ingest_west(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Stores the west readings, and the archives that do not open, under ``path``; returns the readings."""
+    landed = read_table(spark, base, "landed_files")
+    west = landed.filter(M.region_of_path("path", "filename") == "WRPC")
+    return store_ingest(west_readings(landed), unreadable_archives(west), "WRPC", path or K.run_folder(spark, "ingest_west"))
 
 
 # ---------------------------------------------------------------------------
@@ -218,7 +269,7 @@ ENERGY_ROLES = ["actual", "schedule", "deviation", "sras_up", "sras_down"]
 CSV_READING_COLUMNS = [
     "file_id", "member", "line_no", "modified", "station", "data_type", "date", "time", "block",
     "actual_mwh", "schedule_mwh", "deviation_mwh", "sras_up_mwh", "sras_down_mwh", "freq_hz",
-    "dsm_payable_rs", "dsm_receivable_rs", "rate", "scaled", "year", "month",
+    "dsm_payable_rs", "dsm_receivable_rs", "rate", "scaled", "revision", "year", "month",
 ]
 
 
@@ -278,13 +329,8 @@ def typed_roles(df: DataFrame) -> DataFrame:
 
 
 def south_station(member: Column) -> Column:
-    """Station of a single-station south member from the ordered file-name rules (extension removed)."""
-    name = base_name(member)
-    expr = None
-    for pattern, grp in rules.SOUTH_STATION_RULES:
-        v = F.regexp_extract(name, pattern, grp)
-        expr = F.when(v != "", v) if expr is None else expr.when(v != "", v)
-    return expr
+    """Station of a single-station south member: by the file-name rules, else the name itself."""
+    return F.coalesce(south_station_rule(member)["station"], station_from_file_name(member, "south"))
 
 
 def scale_energy(df: DataFrame, by_median: bool, group: list[str], threshold: float = 100.0) -> DataFrame:
@@ -309,8 +355,15 @@ def scale_energy(df: DataFrame, by_median: bool, group: list[str], threshold: fl
                    *([f"{r}_med" for r in ENERGY_ROLES] if by_median else []))
 
 
+def member_revision(member: Column) -> Column:
+    """N of a revision tag in a member's name (``DSMR1``, ``_r1``, ``_rev1``); 1 for "revised", else 0."""
+    name = base_name(member)
+    tag = F.regexp_extract(name, r"(?i)(?:dsm|[_ (-])r(?:ev)?([0-9]{1,4})(?![0-9a-z])", 1)
+    return F.when(tag != "", tag.cast("int")).when(F.lower(name).contains("revised"), 1).otherwise(0)
+
+
 def keep_latest_slot(readings: DataFrame) -> DataFrame:
-    """One reading per (station, data type, date, time, block): latest file, then earliest line.
+    """One reading per (station, data type, date, time, block): highest revision, latest file, then earliest line.
 
     Rows with no date, or with neither time nor block, are all kept: each
     gets its own line as an extra grouping key, so one aggregate (and one
@@ -319,7 +372,7 @@ def keep_latest_slot(readings: DataFrame) -> DataFrame:
     """
     loose = F.col("date").isNull() | (F.col("time").isNull() & F.col("block").isNull())
     own = F.when(loose, F.struct("file_id", "member", "line_no")).alias("_own")
-    order = F.struct(F.col("modified"), F.col("file_id"), (-F.col("line_no")).alias("l"), F.col("member"))
+    order = F.struct("revision", "modified", "file_id", (-F.col("line_no")).alias("l"), "member")
     best = readings.groupBy("station", "data_type", "date", "time", "block", own).agg(
         F.max_by(F.struct(*[F.col(c) for c in readings.columns]), order).alias("w")
     )
@@ -330,7 +383,7 @@ def csv_region_lines(landed: DataFrame, region: str, facts: dict[str, Column] |
     """Data lines of a region's ZIP CSV members with role facts, extra per-unit ``facts`` and arrival time."""
     lf = landed.filter(M.region_of_path("path", "filename") == region)
     lines = L.scan_csv_lines(lf, include_bare=False, carry=["modified"])
-    body = L.with_header(lines, {**role_facts(), **(facts or {})})
+    body = L.with_header(lines, {**role_facts(), "revision": member_revision(F.col("member")), **(facts or {})})
     body = body.filter(~F.coalesce(F.col("cells") == F.col("raw_names"), F.lit(False)))
     return body.withColumnRenamed("row_idx", "line_no")
 
@@ -369,7 +422,7 @@ def northeast_readings(landed: DataFrame, dedup: bool = True) -> DataFrame:
     The modal entity is two windows inside the unit (count per entity, then
     the top count), so the lines keep the partitioning of their unit.
     """
-    from gridsettle.operators.stations import canonical_station, station_from_file_name
+    from gridsettle.operators.stations import canonical_station
 
     member = F.col("member")
     body = csv_region_lines(landed, "NERPC", {
@@ -399,7 +452,7 @@ def ingest_northeast(spark: SparkSession, base: str) -> DataFrame:
 def north_sheet_rows(rows: DataFrame) -> DataFrame:
     """Data rows of kept north sheets with their sheet's header facts, all from sheet windows.
 
-    The header is the first anchor row; from it, once per sheet, come the
+    The header is the first anchor row, else the first row that names Block1; from it, once per sheet, come the
     date and station columns, the Block1..Block96 positions and the sheet's
     route.  Both window aggregates run over the rows' partitioning by sheet,
     so the grid is shuffled once and no per-sheet table is joined back.
@@ -407,7 +460,10 @@ def north_sheet_rows(rows: DataFrame) -> DataFrame:
     by_pos = Window.partitionBy(*SHEET).orderBy("row_idx", "grid_row_id")
     whole = Window.partitionBy(*SHEET)
     r = rows.withColumn("pos", F.row_number().over(by_pos) - 1)
-    r = r.withColumn("header_row_idx", F.min(F.when(T.anchor_expr(F.col("cells"), F.col("pos")), F.col("row_idx"))).over(whole))
+    names_blocks = F.exists(F.coalesce("cells", F.array()), lambda c: F.coalesce(F.lower(strip_ws(c)) == "block1", F.lit(False)))
+    r = r.withColumn("header_row_idx", F.coalesce(
+        F.min(F.when(T.anchor_expr(F.col("cells"), F.col("pos")), F.col("row_idx"))).over(whole),
+        F.min(F.when(names_blocks, F.col("row_idx"))).over(whole)))
     on_header = F.col("row_idx") == F.col("header_row_idx")
     date_col, stn_col = T.key_column_exprs(F.col("cells"))
     kept, route, rate = T.route_exprs(F.col("sheet"))
@@ -441,7 +497,8 @@ def north_readings(sheet_grid: DataFrame, aliases: DataFrame) -> DataFrame:
     rows = rows.select("grid_row_id", *SHEET, "sheet", "row_idx", "cells", "revision").repartition(*SHEET)
     body = north_sheet_rows(rows)
     body = body.withColumn("name", F.get(F.col("cells"), F.col("station_col"))).filter(~is_state_row(F.col("name")))
-    body = body.withColumn("date", parse_day_first(F.get(F.col("cells"), F.col("date_col"))))
+    # Banners and repeated headers have no date.
+    body = body.withColumn("date", parse_day_first(F.get(F.col("cells"), F.col("date_col")))).filter(F.col("date").isNotNull())
     ex = body.select(
         "workbook_path", "sheet", "row_idx", "name", "date", "route", "rate_type", "cells", "revision",
         F.explode("blocks").alias("bk"),
@@ -457,7 +514,12 @@ def north_readings(sheet_grid: DataFrame, aliases: DataFrame) -> DataFrame:
     aliased = apply_aliases(names, aliases).select("name", "station", "aliased")
     geo = G.map_geography_north(names, "name")
     per_name = aliased.join(geo, "name")
-    out = readings.join(per_name, "name")
+    named = readings.join(per_name, "name")
+    # A slot stated by several rows is taken from the first row that has a value for it.
+    slot = ["station", "date", "block", "data_type"]
+    order = F.struct(F.col("value").isNull(), "row_idx", "workbook_path", "sheet", "name")
+    first = F.min_by(F.struct(*[F.col(c) for c in named.columns if c not in slot]), order)
+    out = named.groupBy(*slot).agg(first.alias("r")).select(*slot, "r.*")
     return R.with_period(out).withColumnRenamed("name", "station_name")
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsettle.functions.text import strip_ws
+from gridsettle.functions import rules
 from gridsettle.operators import tables as T
+from gridsettle.operators.columns import holds_any
 from gridsettle.operators.stations import canonical_station, filter_station_rows as _filter_station_rows
 from gridsettle.operators.geography import select_mapped_stations as _select_mapped
 from gridsettle.sources.tables import grid, read_table
@@ -143,31 +145,27 @@ FROM r GROUP BY workbook_path, sheet_idx
 """
 
 
-def sheet_type(sheet, header) -> F.Column:
-    """North sheet type by sheet name first, then by header column names; OTHER when neither says."""
-    from gridsettle.functions import rules
-
-    name = F.lower(strip_ws(sheet))
-    cols = F.transform(F.coalesce(header, F.array()), lambda c: F.lower(strip_ws(F.coalesce(c, F.lit("")))))
-    by_name = None
-    for t, words, _ in rules.NORTH_SHEET_TYPES:
-        cond = F.lit(False)
-        for w in words:
-            cond = cond | name.contains(w)
-        by_name = F.when(cond, F.lit(t)) if by_name is None else by_name.when(cond, F.lit(t))
-    def holds(word: str):
-        return lambda c: c.contains(word)
-
-    by_cols = None
-    for t, _, words in rules.NORTH_SHEET_TYPES:
-        cond = F.lit(False)
-        for w in words:
-            cond = cond | F.exists(cols, holds(w))
-        by_cols = F.when(cond, F.lit(t)) if by_cols is None else by_cols.when(cond, F.lit(t))
+def sheet_type(sheet: F.Column, header: F.Column) -> F.Column:
+    """(sheet_type, basis) of a north sheet: by words in its name, else by its column names, else NULL."""
+    name = F.lower(sheet)
+    by_name = F.coalesce(*[
+        F.when(holds_any(name, words) & (F.lit(kind not in rules.NORTH_STATION_SHEET_TYPES) | ~name.contains("state")), F.lit(kind))
+        for kind, words in rules.NORTH_SHEET_TYPES])
+    columns = F.transform(F.coalesce(header, F.array()), lambda c: F.lower(F.coalesce(c, F.lit(""))))
+
+    def named(*words: str) -> F.Column:
+        return F.exists(columns, lambda c: holds_any(c, list(words)))
+
+    by_columns = (
+        F.when(named("dc") & named("stn"), "DC_Stations")
+        .when(named("gen") & named("inj"), "Act_Inj_Gen_Stations")
+        .when(named("rate", "hpdam"), "Rate_Data")
+        .when(named("deviation", "ui"), "Deviation_Charges")
+        .when(named("freq", "hz"), "Frequency")
+        .when(named("stn") & ~named("state"), "Other_Station"))
     return F.struct(
-        F.coalesce(by_name, by_cols, F.lit(rules.NORTH_SHEET_OTHER)).alias("sheet_type"),
-        F.when(by_name.isNotNull(), F.lit("name")).when(by_cols.isNotNull(), F.lit("columns")).otherwise(F.lit("none")).alias("basis"),
-    )
+        F.coalesce(by_name, by_columns).alias("sheet_type"),
+        F.when(by_name.isNotNull(), "name").when(by_columns.isNotNull(), "columns").otherwise("none").alias("basis"))
 
 
 def tag_sheet_type(spark: SparkSession, base: str) -> DataFrame:

@@ -45,54 +45,39 @@ def apply_aliases(spark: SparkSession, base: str) -> DataFrame:
 
 
 def station_from_rules(spark: SparkSession, base: str) -> DataFrame:
-    """Station behind each single-station SRPC member, by the ordered file-name rules (extension stripped).
-
-    Multi-entity members (dsm.csv, sras.csv) name no station here; their rows
-    are split by entity.  ``rule`` is the 1-based rule that matched.
-    """
-    from gridsettle.functions import rules
-    from gridsettle.functions.text import base_name
-
+    """Station behind each SRPC CSV member by eight ordered groups of file-name rules; ``rule`` is the group that matched."""
     lf = read_table(spark, base, "landed_files").filter(M.region_of_path("path", "filename") == "SRPC")
     members = L.explode_archives(lf).filter(F.col("ext") == "csv")
-    name = base_name(F.col("member_name"))
-    hits = F.array(*[
-        F.struct(F.lit(i + 1).alias("rule"), F.regexp_extract(name, p, g).alias("v"))
-        for i, (p, g) in enumerate(rules.SOUTH_STATION_RULES)
-    ])
-    first = F.get(F.filter(hits, lambda h: h["v"] != ""), 0)
-    multi = F.lower(name).isin("dsm.csv", "sras.csv")
-    return members.select(
-        "file_id", "member_idx", "member_name",
-        F.when(~multi, S.canonical_station(first["v"], "south")).alias("station"),
-        F.when(~multi, first["rule"]).alias("rule"),
-    )
+    found = members.withColumn("found", S.south_station_rule("member_name"))
+    return found.select("file_id", "member_idx", "member_name", "found.station", "found.rule")
 
 
 def station_from_content(spark: SparkSession, base: str) -> DataFrame:
-    """A station per NERPC and single-station SRPC member from its content: the modal entity, else the file name."""
+    """A station per NERPC and SRPC CSV member from its content.
+
+    The most frequent entity value says it; else, in the south, a column like
+    ``kudgi_act``; else, in the northeast, the file name.
+    """
     from gridsettle.plans.columns import csv_lines
     from gridsettle.plans.ingest import column_role
 
     out = None
     for region, profile in [("NERPC", "northeast"), ("SRPC", "south")]:
-        # The entity column's position is a per-unit fact, read once off the header line.
+        # The entity column's position and the station named by a column are per-unit facts, read once off the header line.
         entity_pos = F.array_position(F.transform("cells", column_role), F.lit("entity"))
-        body = L.with_header(csv_lines(spark, base, region), {"entity_pos": entity_pos})
+        owners = F.transform("cells", lambda c: F.regexp_extract(F.lower(strip_ws(c)), "^(.+)_act$", 1))
+        owner = F.get(F.filter(owners, lambda o: ~o.isin("", "freq")), 0)
+        body = L.with_header(csv_lines(spark, base, region), {"entity_pos": entity_pos, "owner": owner})
         pos = F.col("entity_pos")
         ent = strip_ws(F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int"))))
-        vals = body.select("file_id", "member", F.when(ent != "", ent).alias("e"))
-        counts = vals.filter(F.col("e").isNotNull()).groupBy("file_id", "member", "e").agg(F.count(F.lit(1)).alias("n"))
-        units = body.select("file_id", "member").distinct()
-        modal = counts.groupBy("file_id", "member").agg(
-            F.max_by("e", F.struct("n", F.col("e"))).alias("modal"), F.count(F.lit(1)).alias("entities"))
-        j = units.join(modal, ["file_id", "member"], "left")
-        fallback = S.station_from_file_name(F.col("member"), "northeast") if profile == "northeast" else None
-        raw = F.coalesce(F.col("modal"), fallback) if fallback is not None else F.col("modal")
-        basis = F.when(F.col("modal").isNotNull(), F.lit("modal_entity")).when(raw.isNotNull(), F.lit("file_name"))
-        r = j.select("file_id", "member", F.lit(profile).alias("profile"),
-                     F.when(raw.isNotNull(), S.canonical_station(raw, profile)).alias("station"),
-                     basis.alias("basis"), F.coalesce("entities", F.lit(0)).cast("long").alias("entities"))
+        counts = body.groupBy("file_id", "member", F.when(ent != "", ent).alias("e")).agg(F.count(F.lit(1)).alias("n"), F.first("owner").alias("owner"))
+        units = counts.groupBy("file_id", "member").agg(
+            F.max_by("e", F.when(F.col("e").isNotNull(), F.struct("n", "e"))).alias("modal"), F.count("e").alias("entities"), F.first("owner").alias("owner"))
+        other, source = (F.col("owner"), "column") if profile == "south" else (S.station_from_file_name("member", profile), "file_name")
+        raw = F.coalesce("modal", other)
+        basis = F.when(F.col("modal").isNotNull(), F.lit("modal_entity")).when(raw.isNotNull(), F.lit(source))
+        r = units.select("file_id", "member", F.lit(profile).alias("profile"),
+                         F.when(raw.isNotNull(), S.canonical_station(raw, profile)).alias("station"), basis.alias("basis"), "entities")
         out = r if out is None else out.unionByName(r)
     return out
 
@@ -106,7 +91,12 @@ def usable(c: F.Column) -> F.Column:
 
 
 def choose_station(spark: SparkSession, base: str) -> DataFrame:
-    """Per unit, the first usable station candidate: content, then banner, then name (east sheets and CSV members)."""
+    """Per unit, the first usable station candidate.
+
+    East sheets: the banner, then the sheet's name.  South members: the
+    file-name rules, then the content, then the file name.  Northeast members:
+    the content, then the file name.
+    """
     east_g = grid(spark, base, "ERLDC").select("grid_row_id", *T.SHEET, "sheet", "row_idx", "cells")
     banner = T.station_from_banner(east_g.drop("sheet"))
     sheets_ = east_g.select(*T.SHEET, "sheet").distinct().join(banner, T.SHEET, "left")
@@ -123,8 +113,10 @@ def choose_station(spark: SparkSession, base: str) -> DataFrame:
     csv = content.join(lf, "file_id").select(
         "profile", F.concat(F.col("path"), F.lit("#"), F.col("member")).alias("unit"),
         F.array(
-            F.struct(F.lit("content").alias("source"), F.when(F.col("basis") == "modal_entity", F.col("station")).alias("c")),
-            F.struct(F.lit("name").alias("source"), F.when(F.col("basis") == "file_name", F.col("station")).alias("c")),
+            F.struct(F.lit("rules").alias("source"), F.when(F.col("profile") == "south", S.south_station_rule("member")["station"]).alias("c")),
+            F.struct(F.lit("content").alias("source"), F.when(F.col("basis") != "file_name", F.col("station")).alias("c")),
+            F.struct(F.lit("name").alias("source"), F.when(F.col("profile") == "south", S.station_from_file_name("member", "south"))
+                     .otherwise(F.when(F.col("basis") == "file_name", F.col("station"))).alias("c")),
         ).alias("cands"),
     )
     both = east.unionByName(csv)
