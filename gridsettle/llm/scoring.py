@@ -1,11 +1,16 @@
 """Scores of texts under models of the corpus.
 
 The byte model predicts by partial matching.  Its trie holds every context of
-up to two bytes that the training texts contain.  A byte that has not followed
+up to five bytes that the training texts contain.  A byte that has not followed
 its context is coded by an escape and looked up after the next shorter one,
 where the bytes that the longer context has seen are left out.  A text's score
-is the sum over its bytes and an end mark.  Two bytes of context bound the trie
-by 2**24 counts, so the whole model can reach every task at any corpus size.
+is the sum over its bytes and an end mark.
+
+The trie grows with the corpus, so no task holds all of it.  Contexts that end
+in the same three bytes share a bucket, which has all that a byte after them
+needs except the contexts of up to two bytes; those are at most 2**24 counts
+and reach every task.  Texts are taken in chunks: each asks the buckets for the
+distinct byte sequences it contains, and their chances come back to it.
 
 The base model counts words.  The most frequent words are scored in place; all
 others meet their counts in a join, so the vocabulary may grow without bound.
@@ -20,6 +25,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +36,10 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 FREQUENT_WORDS = 200_000
 COUNTED_WORDS = 500_000
 BYTES_AT_ONCE = 1 << 22
+#: Bytes of context in the trie, and the number of buckets it is dealt to.
+CONTEXT, BUCKETS = 5, 1024
+CHUNK_BYTES = 1 << 25
+GRAM_BITS = 8 * (CONTEXT + 1)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -44,6 +55,68 @@ def _trigrams(text: bytes) -> Iterator[np.ndarray]:
         yield (s[:-2] << 16) | (s[1:-1] << 8) | s[2:]
 
 
+def _grams(text: bytes) -> Iterator[np.ndarray]:
+    """Every byte of the text and an end mark, each with the bytes of its longest context, as numbers in bounded arrays."""
+    framed = np.frombuffer(b"\0" * CONTEXT + text + b"\0", np.uint8)
+    for start in range(0, len(text) + 1, BYTES_AT_ONCE):
+        s = framed[start:start + BYTES_AT_ONCE + CONTEXT].astype(np.int64)
+        grams = s[CONTEXT:].copy()
+        for back in range(1, CONTEXT + 1):
+            grams |= s[CONTEXT - back:len(s) - back] << (8 * back)
+        yield grams
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and the sum of each one's counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
+
+
+def _in_buckets(chunk: int, grams: np.ndarray, n: np.ndarray | None) -> pa.RecordBatch:
+    """A row for each bucket that has some of the grams; ``grams`` are in order and start with their bucket."""
+    edges = np.searchsorted(grams, np.arange(BUCKETS + 1) << GRAM_BITS)
+    used = np.flatnonzero(np.diff(edges))
+    grams = grams & ((1 << GRAM_BITS) - 1)
+    parts = [slice(edges[b], edges[b + 1]) for b in used]
+    return pa.RecordBatch.from_arrays([
+        pa.array(used, pa.int32()), pa.array([chunk] * len(used), pa.int64()), pa.array([grams[p].tobytes() for p in parts], pa.binary()),
+        pa.array([None if n is None else n[p].tobytes() for p in parts], pa.binary())], ["bucket", "chunk", "grams", "n"])
+
+
+def bucket_grams(texts: DataFrame, counted: bool) -> DataFrame:
+    """Distinct grams by bucket: with their counts, as chunk -1, or without, for each chunk of the texts."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, n, waiting, fresh, current = np.empty(0, np.int64), np.empty(0, np.int64), [], 0, -1
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            keys, times = np.unique(np.concatenate([np.empty(0, np.int64), *waiting]), return_counts=True)
+            suffix = (keys >> 8) & 0xFFFFFF
+            keys |= ((suffix * 0x9E3779B1 & 0xFFFFFFFF) * BUCKETS >> 32) << GRAM_BITS
+            waiting.clear()
+            return _summed(np.concatenate([grams, keys]), np.concatenate([n, times]))
+
+        for batch in batches:
+            for chunk, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if chunk != current or len(grams) >= CHUNK_BYTES // 4:
+                    grams, n = merged()
+                    yield _in_buckets(current, grams, n if counted else None)
+                    grams, n, fresh, current = grams[:0], n[:0], 0, chunk
+                for part in _grams(text.as_py() or b""):
+                    waiting.append(part)
+                    fresh += len(part)
+                    if fresh >= BYTES_AT_ONCE:
+                        grams, n = merged()
+                        fresh = 0
+        grams, n = merged()
+        yield _in_buckets(current, grams, n if counted else None)
+
+    chunk = F.lit(-1).cast("long") if counted else F.col("chunk")
+    return texts.select(chunk.alias("chunk"), F.col("text").cast("binary")).mapInArrow(gather, "bucket int, chunk long, grams binary, n binary")
+
+
 def count_corpus(training: DataFrame) -> DataFrame:
     """Rows (word, n) and (trigram, n) over all training texts; the end of a text is the empty word."""
 
@@ -111,9 +184,77 @@ def byte_model(trigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _kept_model(trigrams: bytes, counts: bytes) -> np.ndarray:
-    """The model, built once in each worker process."""
-    return byte_model(np.frombuffer(trigrams, np.int32), np.frombuffer(counts, np.int64))
+def _kept_model(trigrams: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The model of short contexts and its counts, built once in each worker process."""
+    keys, n = np.frombuffer(trigrams, np.int32), np.frombuffer(counts, np.int64)
+    seen = np.zeros(1 << 24, np.int64)
+    seen[keys] = n
+    return byte_model(keys, n), seen
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the wanted numbers stand in the ordered keys, and whether they do."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+class Trie:
+    """The contexts of three and more bytes of one bucket, on top of the model of shorter ones."""
+
+    def __init__(self, grams: np.ndarray, n: np.ndarray, short: np.ndarray, short_counts: np.ndarray) -> None:
+        self.short, self.short_counts, self.levels = short, short_counts, []
+        for length in range(4, CONTEXT + 2):
+            keys, times = _summed(grams & ((1 << 8 * length) - 1), n)
+            starts = np.flatnonzero(np.diff(keys >> 8, prepend=-1))
+            shorter = keys & ((1 << 8 * (length - 1)) - 1)
+            below = self.levels[-1][1][_places(self.levels[-1][0], shorter)[0]] if self.levels else short_counts[shorter]
+            total, covered = (np.add.reduceat(x, starts) if len(starts) else times[:0] for x in (times, below))
+            self.levels.append((keys, times, keys[starts] >> 8, total, np.diff(starts, append=len(keys)), covered))
+
+    def chances(self, grams: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of every gram after the others."""
+        last = grams & 0xFFFFFF
+        chance, seen = self.short[last].astype(np.float64), self.short_counts[last] > 0
+        pairs, pair = np.unique(last >> 8, return_inverse=True)
+        after = self.short_counts.reshape(-1, 256)[pairs]
+        total, kinds = after.sum(1)[pair], np.count_nonzero(after, 1)[pair]
+        for length, (keys, times, contexts, totals, all_kinds, covered) in enumerate(self.levels, 4):
+            part = grams & ((1 << 8 * length) - 1)
+            context, known = _places(contexts, part >> 8)
+            known = np.flatnonzero(known)
+            context, part = context[known], part[known]
+            at, hit = _places(keys, part)
+            n, k = totals[context], all_kinds[context]
+            # The shorter context again, without the bytes that this one has seen.
+            old_n, old_k, old_seen = total[known], kinds[known], seen[known]
+            left_n, left_k = old_n - covered[context], old_k - k
+            whole = np.maximum(left_n + np.where(old_k < 256, left_k, 0), 1)
+            old_whole = old_n + np.where(old_k < 256, old_k, 0)
+            again = np.where(old_seen, 1.0, np.where(left_k > 0, left_k, whole) / old_k) * old_whole / whole
+            escaped = chance[known] + np.log10(again) + np.log10(k / (n + k))
+            chance[known] = np.where(hit, np.log10(times[at] / (n + np.where(k < 256, k, 0))), escaped) if len(known) else escaped
+            total[known], kinds[known], seen[known] = n, k, hit
+        return chance
+
+
+def in_chunks(docs: DataFrame) -> DataFrame:
+    """doc_id and text of every row, with the number of a chunk of neighbouring rows of bounded size."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            chunks = []
+            for size in pc.binary_length(batch.column(1)).to_pylist():
+                if held >= CHUNK_BYTES:
+                    chunk, held = chunk + 1, 0
+                held += size or 0
+                chunks.append(chunk)
+            yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), *batch.columns], ["chunk", "doc_id", "text"])
+
+    # The chunks are stored with the rows, so they stay the same whenever they are read.
+    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(number, "chunk long, doc_id long, text binary"), "text-chunks")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -128,16 +269,51 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQ
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = words.orderBy(F.desc("n"), "word").limit(frequent_words).collect()
     trie = counts.filter(F.col("trigram").isNotNull()).select("trigram", "n").toPandas()
-    shared = spark.sparkContext.broadcast((
-        {bytes(r.word): math.log10(r.n + 1) for r in top}, trie.trigram.to_numpy(np.int32).tobytes(), trie.n.to_numpy(np.int64).tobytes()))
+    short = spark.sparkContext.broadcast((trie.trigram.to_numpy(np.int32).tobytes(), trie.n.to_numpy(np.int64).tobytes()))
+    shared = spark.sparkContext.broadcast({bytes(r.word): math.log10(r.n + 1) for r in top})
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Chances of the grams that chunks ask for; in each bucket the counts come first."""
+        model, current, counted, ready = _kept_model(*short.value), None, [], None
+        for batch in batches:
+            chunks, grams, chances = [], [], []
+            for bucket, chunk, keys, n in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket != current:
+                    current, counted, ready = bucket, [], None
+                keys = np.frombuffer(keys, np.int64)
+                if n is not None:
+                    counted.append((keys, np.frombuffer(n, np.int64)))
+                    if len(counted) == 64:
+                        counted = [_summed(*map(np.concatenate, zip(*counted)))]
+                    continue
+                if ready is None:
+                    ready = Trie(*map(np.concatenate, zip((np.empty(0, np.int64),) * 2, *counted)), *model)
+                chunks.append(chunk)
+                grams.append(keys.tobytes())
+                chances.append(ready.chances(keys).astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array(grams, pa.binary()), pa.array(chances, pa.binary())], ["chunk", "grams", "chances"])
+
+    texts = in_chunks(docs)
+    asked = bucket_grams(training, True).union(bucket_grams(texts, False))
+    answers = asked.repartition("bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(answer, "chunk long, grams binary, chances binary")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, trigrams, n = shared.value
-        model = _kept_model(trigrams, n)
+        """Scores of texts; in each chunk the chances of its grams come first."""
+        frequent, current, parts, keys, chances = shared.value, None, [], None, None
         for batch in batches:
-            out: dict[str, list] = {c: [] for c in ("n_tokens", "known", "logs", "score", "rare", "times")}
-            for text in batch.column(1):
+            out: dict[str, list] = {c: [] for c in ("doc_id", "n_tokens", "known", "logs", "score", "rare", "times")}
+            for chunk, is_text, doc_id, text, grams, n in zip(*batch.columns):
+                if chunk.as_py() != current:
+                    current, parts, keys = chunk.as_py(), [], None
+                if not is_text.as_py():
+                    parts.append((np.frombuffer(grams.as_py(), np.int64), np.frombuffer(n.as_py(), np.float32)))
+                    continue
+                if keys is None:
+                    keys, chances = map(np.concatenate, zip(*parts))
+                    order = np.argsort(keys)
+                    keys, chances, parts = keys[order], chances[order], []
                 text = text.as_py() or b""
+                out["doc_id"].append(doc_id.as_py())
                 own = Counter(text.lower().split())
                 own[b""] = 1
                 rare = {w: k for w, k in own.items() if w not in frequent}
@@ -146,13 +322,15 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQ
                 out["logs"].append(math.fsum(k * frequent[w] for w, k in own.items() if w in frequent))
                 out["rare"].append(list(rare))
                 out["times"].append(list(rare.values()))
-                out["score"].append(math.fsum(float(model[part].sum(dtype=np.float64)) for part in _trigrams(text)))
+                out["score"].append(math.fsum(float(chances[np.searchsorted(keys, part)].sum(dtype=np.float64)) for part in _grams(text)))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(out["n_tokens"], pa.int64()), pa.array(out["known"], pa.int64()), pa.array(out["logs"], pa.float64()),
+                pa.array(out["doc_id"], pa.int64()), pa.array(out["n_tokens"], pa.int64()), pa.array(out["known"], pa.int64()), pa.array(out["logs"], pa.float64()),
                 pa.array(out["score"], pa.float64()), pa.array(out["rare"], pa.list_(pa.binary())), pa.array(out["times"], pa.list_(pa.int64()))],
                 ["doc_id", "n_tokens", "known", "logs", "score", "rare", "times"])
 
-    scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
+    rows = answers.select("chunk", F.lit(False).alias("is_text"), F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("binary").alias("text"), "grams", "chances").union(
+        texts.select("chunk", F.lit(True), "doc_id", "text", F.lit(None).cast("binary"), F.lit(None).cast("binary")))
+    scored = rows.repartition("chunk").sortWithinPartitions("chunk", "is_text").mapInArrow(
         score, "doc_id long, n_tokens long, known long, logs double, score double, rare array<binary>, times array<long>")
     # The row number is stored with the rows, so it stays the same whenever they are read.
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")

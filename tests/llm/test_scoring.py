@@ -45,6 +45,24 @@ def test_chances_add_up_and_known_text_scores_better():
     assert np.isclose(score(b"the"), -sum(-float(model.reshape(-1)[g]) for p in scoring._trigrams(b"the") for g in p) / 3)
 
 
+def test_chances_after_long_contexts_add_up():
+    text = b"the cat sat on the mat and the cat ate the rat " * 20 + bytes(range(256)) + b"a cat at bat"
+    trigrams, n = np.unique(np.concatenate(list(scoring._trigrams(text))), return_counts=True)
+    short = scoring._kept_model(trigrams.astype(np.int32).tobytes(), n.tobytes())
+    trie = scoring.Trie(*np.unique(np.concatenate(list(scoring._grams(text))), return_counts=True), *short)
+    for context in (b"e cat", b"t the", b"xxcat", b"xxxat", b"\x01\x02\x03\x04\x05", b"QQQQ\xff", b"a\0cat"):
+        grams = (int.from_bytes(context) << 8) + np.arange(256)
+        assert np.isclose((10.0 ** trie.chances(grams)).sum(), 1, atol=1e-3)
+
+
+def test_words_of_the_corpus_beat_others_with_the_same_triples(spark):
+    # "abcdy" is no word of the corpus, but "abcde" and "xbcdy" hold all its triples equally often.
+    training = spark.createDataFrame([(i, ("abcde", "xbcdy")[i % 2]) for i in range(1000)], "doc_id long, text string")
+    texts = spark.createDataFrame([(1, "abcde"), (2, "abcdy")], "doc_id long, text string")
+    rows = {r.doc_id: r.score for r in scoring.score_texts(texts, training).collect()}
+    assert rows[1] > rows[2] + 2
+
+
 def test_held_out_texts_of_the_corpus_beat_shuffled_ones(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").filter("length(text) > 200")
     unseen = docs.filter(scoring.held_out(F.col("doc_id"))).select("doc_id", "text")
