@@ -1,7 +1,8 @@
 """License mentions in texts, by ordered signatures.
 
 Texts are reduced to words.  A signature is a regular expression over them,
-tried only where its keyword occurs.  Detections are ranked: identifiers and
+tried only where one of its keywords occurs; these are taken from the spellings
+that the expression allows, so that each spelling has one.  Detections are ranked: identifiers and
 full titles first, then plain names, then loose wording.  A detection inside
 another of the same or a better rank is dropped, so "gnu general public
 license version 3" is not also reported as some other license it contains.
@@ -19,82 +20,82 @@ from gridsettle.llm.common import documents
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BASE_LABELS = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 BASE_PHRASES = "(?i)(?<= )(?:" + "|".join(BASE_LABELS.values()) + ")(?= )"
-CUES = ["licen", "copyright", "copyleft", "spdx", "public domain", "all rights reserved", "permission is hereby", "redistribution"]
+CUES = "licen|copyright|copyleft|spdx|public domain|all rights reserved|permission is hereby|redistribution"
 
 V = " (?:version |v ?)?"
-#: label: keyword, title, short identifier; all in lower case, as words with single spaces.
+#: label: title, short identifier; all in lower case, as words with single spaces.
 LICENSES = {
-    "afl-3.0": ("academic", f"academic free license{V}3 0", "afl 3 0"),
-    "agpl-3.0": ("affero", f"(?:gnu )?affero general public license{V}3(?: 0)?", "agpl(?:v3| 3 0)(?: only| or later)?"),
-    "apache-1.1": ("apache", f"apache (?:software )?license{V}1 1", "apache 1 1"),
-    "apache-2.0": ("apache", f"apache (?:software )?license{V}2(?: 0)?", "apache 2(?: 0)?"),
-    "apache": ("apache", "apache (?:software )?license", "apache licensed"),
-    "artistic-1.0": ("artistic", f"artistic license{V}1 0", "artistic 1 0"),
-    "artistic-2.0": ("artistic", f"artistic license{V}2 0", "artistic 2 0"),
-    "beerware": ("beer", "(?:the )?beer ?ware license", "beerware"),
-    "bsd-2-clause": ("bsd", "(?:simplified|2 clause|two clause|freebsd) bsd license", "bsd 2 clause"),
-    "bsd-3-clause": ("bsd", "(?:new|revised|modified|3 clause|three clause) bsd license", "bsd 3 clause"),
-    "bsd-4-clause": ("bsd", "(?:original|4 clause|four clause) bsd license", "bsd 4 clause"),
-    "bsd-0-clause": ("bsd", "(?:zero clause|0 clause|free public) bsd license", "0bsd"),
-    "bsd": ("bsd", "bsd(?: style)? license", "bsd licensed"),
-    "bsl-1.0": ("boost", f"boost software license{V}1 0", "bsl 1 0"),
-    "busl-1.1": ("business", f"business source license{V}1 1", "busl 1 1"),
-    "cc0-1.0": ("cc0", "cc0 1 0 universal", "cc0(?: 1 0)?"),
-    "cc-by-3.0": ("attribution", "creative commons attribution 3 0(?: unported)?(?: license)?", "cc by 3 0"),
-    "cc-by-4.0": ("attribution", "creative commons attribution 4 0(?: international)?(?: license)?", "cc by 4 0"),
-    "cc-by-sa-3.0": ("sharealike", "creative commons attribution share ?alike 3 0(?: unported)?(?: license)?", "cc by sa 3 0"),
-    "cc-by-sa-4.0": ("sharealike", "creative commons attribution share ?alike 4 0(?: international)?(?: license)?", "cc by sa 4 0"),
-    "cc-by-nc-4.0": ("noncommercial", "creative commons attribution non ?commercial 4 0(?: international)?(?: license)?", "cc by nc 4 0"),
-    "cc-by-nc-sa-4.0": ("noncommercial", "creative commons attribution non ?commercial share ?alike 4 0(?: international)?(?: license)?", "cc by nc sa 4 0"),
-    "cc-by-nd-4.0": ("noderivatives", "creative commons attribution no ?derivatives 4 0(?: international)?(?: license)?", "cc by nd 4 0"),
-    "creative-commons": ("creative", "creative commons(?: attribution)?(?: license)?", "creativecommons org licenses"),
-    "cddl-1.0": ("distribution", f"common development and distribution license{V}1 0", "cddl 1 0"),
-    "cddl-1.1": ("distribution", f"common development and distribution license{V}1 1", "cddl 1 1"),
-    "cecill-2.1": ("cecill", f"cecill(?: free software)? license(?: agreement)?{V}2 1", "cecill 2 1"),
-    "cpal-1.0": ("attribution", f"common public attribution license{V}1 0", "cpal 1 0"),
-    "cpl-1.0": ("common", f"common public license{V}1 0", "cpl 1 0"),
-    "ecl-2.0": ("educational", f"educational community license{V}2 0", "ecl 2 0"),
-    "elastic-2.0": ("elastic", f"elastic license{V}2(?: 0)?", "elastic 2 0"),
-    "epl-1.0": ("eclipse", f"eclipse public license{V}1 0", "epl 1 0"),
-    "epl-2.0": ("eclipse", f"eclipse public license{V}2 0", "epl 2 0"),
-    "eupl-1.2": ("european", f"european union public licen[cs]e{V}1 2", "eupl 1 2"),
-    "gfdl-1.3": ("documentation", f"gnu free documentation license{V}1 3", "gfdl 1 3"),
-    "gfdl": ("documentation", "gnu free documentation license", "gfdl"),
-    "gpl-1.0": ("general", f"(?:gnu )?general public license{V}1(?: 0)?", "gpl(?:v1| 1 0)(?: only| or later)?"),
-    "gpl-2.0": ("general", f"(?:gnu )?general public license{V}2(?: 0)?", "gpl(?:v2| 2 0)(?: only| or later)?"),
-    "gpl-3.0": ("general", f"(?:gnu )?general public license{V}3(?: 0)?", "gpl(?:v3| 3 0)(?: only| or later)?"),
-    "gpl": ("general", "(?:gnu )?general public license", "gnu gpl"),
-    "hpnd": ("historical", "historical permission notice and disclaimer", "hpnd"),
-    "isc": ("isc", "isc license", "isc licensed"),
-    "lgpl-2.0": ("general", f"(?:gnu )?library general public license{V}2(?: 0)?", "lgpl(?:v2| 2 0)(?: only| or later)?"),
-    "lgpl-2.1": ("general", f"(?:gnu )?lesser general public license{V}2 1", "lgpl(?:v2 1| 2 1)(?: only| or later)?"),
-    "lgpl-3.0": ("general", f"(?:gnu )?lesser general public license{V}3(?: 0)?", "lgpl(?:v3| 3 0)(?: only| or later)?"),
-    "lppl-1.3c": ("latex", f"latex project public license{V}1 3c", "lppl 1 3c"),
-    "mit": ("mit", "(?:mit|expat) license", "mit licensed"),
-    "mit-0": ("mit", "mit no attribution(?: license)?", "mit 0"),
-    "mpl-1.1": ("mozilla", f"mozilla public license{V}1 1", "mpl 1 1"),
-    "mpl-2.0": ("mozilla", f"mozilla public license{V}2(?: 0)?", "mpl 2 0"),
-    "ms-pl": ("microsoft", "microsoft public license", "ms pl"),
-    "ms-rl": ("microsoft", "microsoft reciprocal license", "ms rl"),
-    "mulan-2.0": ("mulan", f"mulan permissive software license{V}2", "mulanpsl 2 0"),
-    "ncsa": ("illinois", "university of illinois ncsa open source license", "ncsa"),
-    "odbl-1.0": ("database", f"open (?:data commons open )?database license{V}1 0", "odbl 1 0"),
-    "ofl-1.1": ("font", f"sil open font license{V}1 1", "ofl 1 1"),
-    "openssl": ("openssl", "openssl license", "openssl licensed"),
-    "osl-3.0": ("open", f"open software license{V}3 0", "osl 3 0"),
-    "php-3.01": ("php", f"php license{V}3 01", "php 3 01"),
-    "postgresql": ("postgresql", "postgresql license", "postgresql licensed"),
-    "psf-2.0": ("python", f"python software foundation license{V}2", "psf 2 0"),
-    "qpl-1.0": ("q public", f"q public license{V}1 0", "qpl 1 0"),
-    "ruby": ("ruby", "ruby license", "ruby licensed"),
-    "sspl-1.0": ("server", f"server side public license{V}1", "sspl 1 0"),
-    "unlicense": ("unlicense", "the unlicense", "unlicense"),
-    "upl-1.0": ("universal", f"universal permissive license{V}1 0", "upl 1 0"),
-    "vim": ("vim", "vim license", "vim licensed"),
-    "w3c": ("w3c", "w3c software (?:notice and )?license", "w3c licensed"),
-    "wtfpl": ("wtfpl", "do what the fuck you want to public license", "wtfpl"),
-    "zlib": ("zlib", "zlib(?: libpng)? license", "zlib licensed"),
-    "zpl-2.1": ("zope", f"zope public license{V}2 1", "zpl 2 1"),
+    "afl-3.0": (f"academic free license{V}3 0", "afl 3 0"),
+    "agpl-3.0": (f"(?:gnu )?affero general public license{V}3(?: 0)?", "agpl(?:v3| 3 0)(?: only| or later)?"),
+    "apache-1.1": (f"apache (?:software )?license{V}1 1", "apache 1 1"),
+    "apache-2.0": (f"apache (?:software )?license{V}2(?: 0)?", "apache 2(?: 0)?"),
+    "apache": ("apache (?:software )?license", "apache licensed"),
+    "artistic-1.0": (f"artistic license{V}1 0", "artistic 1 0"),
+    "artistic-2.0": (f"artistic license{V}2 0", "artistic 2 0"),
+    "beerware": ("(?:the )?beer ?ware license", "beerware"),
+    "bsd-2-clause": ("(?:simplified|2 clause|two clause|freebsd) bsd license", "bsd 2 clause"),
+    "bsd-3-clause": ("(?:new|revised|modified|3 clause|three clause) bsd license", "bsd 3 clause"),
+    "bsd-4-clause": ("(?:original|4 clause|four clause) bsd license", "bsd 4 clause"),
+    "bsd-0-clause": ("(?:zero clause|0 clause|free public) bsd license", "0bsd"),
+    "bsd": ("bsd(?: style)? license", "bsd licensed"),
+    "bsl-1.0": (f"boost software license{V}1 0", "bsl 1 0"),
+    "busl-1.1": (f"business source license{V}1 1", "busl 1 1"),
+    "cc0-1.0": ("cc0 1 0 universal", "cc0(?: 1 0)?"),
+    "cc-by-3.0": ("creative commons attribution 3 0(?: unported)?(?: license)?", "cc by 3 0"),
+    "cc-by-4.0": ("creative commons attribution 4 0(?: international)?(?: license)?", "cc by 4 0"),
+    "cc-by-sa-3.0": ("creative commons attribution share ?alike 3 0(?: unported)?(?: license)?", "cc by sa 3 0"),
+    "cc-by-sa-4.0": ("creative commons attribution share ?alike 4 0(?: international)?(?: license)?", "cc by sa 4 0"),
+    "cc-by-nc-4.0": ("creative commons attribution non ?commercial 4 0(?: international)?(?: license)?", "cc by nc 4 0"),
+    "cc-by-nc-sa-4.0": ("creative commons attribution non ?commercial share ?alike 4 0(?: international)?(?: license)?", "cc by nc sa 4 0"),
+    "cc-by-nd-4.0": ("creative commons attribution no ?derivatives 4 0(?: international)?(?: license)?", "cc by nd 4 0"),
+    "creative-commons": ("creative commons(?: attribution)?(?: license)?", "creativecommons org licenses"),
+    "cddl-1.0": (f"common development and distribution license{V}1 0", "cddl 1 0"),
+    "cddl-1.1": (f"common development and distribution license{V}1 1", "cddl 1 1"),
+    "cecill-2.1": (f"cecill(?: free software)? license(?: agreement)?{V}2 1", "cecill 2 1"),
+    "cpal-1.0": (f"common public attribution license{V}1 0", "cpal 1 0"),
+    "cpl-1.0": (f"common public license{V}1 0", "cpl 1 0"),
+    "ecl-2.0": (f"educational community license{V}2 0", "ecl 2 0"),
+    "elastic-2.0": (f"elastic license{V}2(?: 0)?", "elastic 2 0"),
+    "epl-1.0": (f"eclipse public license{V}1 0", "epl 1 0"),
+    "epl-2.0": (f"eclipse public license{V}2 0", "epl 2 0"),
+    "eupl-1.2": (f"european union public licen[cs]e{V}1 2", "eupl 1 2"),
+    "gfdl-1.3": (f"gnu free documentation license{V}1 3", "gfdl 1 3"),
+    "gfdl": ("gnu free documentation license", "gfdl"),
+    "gpl-1.0": (f"(?:gnu )?general public license{V}1(?: 0)?", "gpl(?:v1| 1 0)(?: only| or later)?"),
+    "gpl-2.0": (f"(?:gnu )?general public license{V}2(?: 0)?", "gpl(?:v2| 2 0)(?: only| or later)?"),
+    "gpl-3.0": (f"(?:gnu )?general public license{V}3(?: 0)?", "gpl(?:v3| 3 0)(?: only| or later)?"),
+    "gpl": ("(?:gnu )?general public license", "gnu gpl"),
+    "hpnd": ("historical permission notice and disclaimer", "hpnd"),
+    "isc": ("isc license", "isc licensed"),
+    "lgpl-2.0": (f"(?:gnu )?library general public license{V}2(?: 0)?", "lgpl(?:v2| 2 0)(?: only| or later)?"),
+    "lgpl-2.1": (f"(?:gnu )?lesser general public license{V}2 1", "lgpl(?:v2 1| 2 1)(?: only| or later)?"),
+    "lgpl-3.0": (f"(?:gnu )?lesser general public license{V}3(?: 0)?", "lgpl(?:v3| 3 0)(?: only| or later)?"),
+    "lppl-1.3c": (f"latex project public license{V}1 3c", "lppl 1 3c"),
+    "mit": ("(?:mit|expat) license", "mit licensed"),
+    "mit-0": ("mit no attribution(?: license)?", "mit 0"),
+    "mpl-1.1": (f"mozilla public license{V}1 1", "mpl 1 1"),
+    "mpl-2.0": (f"mozilla public license{V}2(?: 0)?", "mpl 2 0"),
+    "ms-pl": ("microsoft public license", "ms pl"),
+    "ms-rl": ("microsoft reciprocal license", "ms rl"),
+    "mulan-2.0": (f"mulan permissive software license{V}2", "mulanpsl 2 0"),
+    "ncsa": ("university of illinois ncsa open source license", "ncsa"),
+    "odbl-1.0": (f"open (?:data commons open )?database license{V}1 0", "odbl 1 0"),
+    "ofl-1.1": (f"sil open font license{V}1 1", "ofl 1 1"),
+    "openssl": ("openssl license", "openssl licensed"),
+    "osl-3.0": (f"open software license{V}3 0", "osl 3 0"),
+    "php-3.01": (f"php license{V}3 01", "php 3 01"),
+    "postgresql": ("postgresql license", "postgresql licensed"),
+    "psf-2.0": (f"python software foundation license{V}2", "psf 2 0"),
+    "qpl-1.0": (f"q public license{V}1 0", "qpl 1 0"),
+    "ruby": ("ruby license", "ruby licensed"),
+    "sspl-1.0": (f"server side public license{V}1", "sspl 1 0"),
+    "unlicense": ("the unlicense", "unlicense"),
+    "upl-1.0": (f"universal permissive license{V}1 0", "upl 1 0"),
+    "vim": ("vim license", "vim licensed"),
+    "w3c": ("w3c software (?:notice and )?license", "w3c licensed"),
+    "wtfpl": ("do what the fuck you want to public license", "wtfpl"),
+    "zlib": ("zlib(?: libpng)? license", "zlib licensed"),
+    "zpl-2.1": (f"zope public license{V}2 1", "zpl 2 1"),
 }
 #: Wording that gives a license away without naming it.
 WORDING = {
@@ -109,20 +110,51 @@ WORDING = {
 CERTAINTY = {1: 1.0, 2: 0.8, 3: 0.5}
 
 
-def signatures() -> list[tuple[str, str, str, int]]:
-    """(keyword, pattern, label, rank) of all signatures, best rank first."""
+def spellings(pattern: str) -> set[str]:
+    """All strings that a pattern of letters, groups, sets of letters and question marks matches."""
+
+    def choice(at: int) -> tuple[set[str], int]:
+        found, current = set(), {""}
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                found, current, at = found | current, {""}, at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                part, at = choice(at + 3)
+            elif pattern[at] == "[":
+                part, at = set(pattern[at + 1:pattern.index("]", at)]), pattern.index("]", at)
+            else:
+                part = {pattern[at]}
+            at += 1
+            if pattern.startswith("?", at):
+                part, at = part | {""}, at + 1
+            current = {a + b for a in current for b in part}
+        return found | current, at
+
+    return choice(0)[0]
+
+
+def keywords(pattern: str) -> list[str]:
+    """The longest word that all spellings share, or else the first word of each."""
+    words = [s.split() for s in spellings(pattern)]
+    shared = [w for w in set(words[0]).intersection(*words) if not w.isdigit()]
+    return [max(shared, key=lambda w: (len(w), w))] if shared else sorted({w[0] for w in words})
+
+
+def signatures() -> list[tuple[list[str], str, str, int]]:
+    """(keywords, pattern, label, rank) of all signatures, best rank first."""
     rules = []
-    for label, (keyword, title, short) in LICENSES.items():
+    for label, (title, short) in LICENSES.items():
         rank = 1 if any(c.isdigit() for c in label) else 2
         rules += [
-            (short.split()[0].split("(")[0].rstrip("?"), f"(?:spdx )?license identifier {short}", label, 1),
-            (keyword, f"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of the )?{title}", label, rank),
-            (keyword, title, label, rank),
-            ("licen", f"(?:licensed under|license) (?:the )?{short}", label, 2),
-            (short.split()[0].split("(")[0].rstrip("?"), short, label, 3),
+            (f"(?:spdx )?license identifier {short}", label, 1),
+            (f"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of the )?{title}", label, rank),
+            (title, label, rank),
+            (f"(?:licensed under|license) (?:the )?{short}", label, 2),
+            (short, label, 3),
         ]
-    rules += [(p.split()[-1].strip("?)"), p, label, 3) for label, patterns in WORDING.items() for p in patterns]
-    return sorted({(k, f"(?i)(?<= ){p}(?= )", label, rank) for k, p, label, rank in rules}, key=lambda r: (r[3], r[2], r[1]))
+    rules += [(p, label, 3) for label, patterns in WORDING.items() for p in patterns]
+    return [(keywords(p), f"(?i)(?<= ){p}(?= )", label, rank) for p, label, rank in sorted(set(rules), key=lambda r: (r[2], r[1], r[0]))]
 
 
 def as_words(text: Column) -> Column:
@@ -139,15 +171,16 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
 
     Repeated rows are searched once.  Null and empty texts have no detections.
     """
-    lower = F.lower("text")
-    cued = lower.contains(CUES[0])
-    for cue in CUES[1:]:
-        cued = cued | lower.contains(cue)
-    texts = docs.filter(cued).groupBy("doc_id", F.xxhash64("text").alias("text_key")).agg(F.any_value(as_words(F.col("text"))).alias("words"))
-    rules = F.array(*[F.struct(F.lit(k).alias("keyword"), F.lit(p).alias("pattern"), F.lit(label).alias("label"), F.lit(rank).alias("rank"), F.lit(i).alias("rule"))
-                      for i, (k, p, label, rank) in enumerate(signatures())])
-    tried = texts.withColumn("lower", F.lower("words")).select(
-        "doc_id", "text_key", "words", F.explode(F.filter(rules, lambda r: F.col("lower").contains(r.keyword))).alias("r"))
+    spark, rules = docs.sparkSession, signatures()
+    every = F.array(*map(F.lit, sorted({k for keys, *_ in rules for k in keys})))
+    words = as_words(F.col("text"))
+    texts = docs.filter(F.lower("text").rlike(CUES)).select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("words"), F.array_intersect(every, F.split(F.lower(words), " ")).alias("known"))
+    texts = texts.filter(F.size("known") > 0).groupBy("doc_id", "text_key").agg(F.any_value("words").alias("words"), F.any_value("known").alias("known"))
+    by_word = spark.createDataFrame([(k, keys, (p, label, rank, i)) for i, (keys, p, label, rank) in enumerate(rules) for k in keys],
+                                    "word string, keys array<string>, r struct<pattern:string,label:string,rank:int,rule:int>")
+    # A signature that several words of a text call for is tried once.
+    tried = texts.withColumn("word", F.explode("known")).join(F.broadcast(by_word), "word").filter(
+        F.array_intersect("keys", "known")[0] == F.col("word")).select("doc_id", "text_key", "words", "r")
     found = tried.withColumn("hits", F.regexp_extract_all("words", F.col("r.pattern"), F.lit(0))).filter(F.size("hits") > 0)
     # The text between hits and the hits themselves, in turn, give each hit's place.
     pieces = found.select("doc_id", "text_key", "r", F.posexplode(

@@ -47,5 +47,17 @@ def test_hundreds_of_signatures():
     assert len(rules) > 300 and all(re.compile(p) for _, p, _, _ in rules)
 
 
+def test_every_spelling_has_a_keyword():
+    for keys, pattern, _, _ in licenses.signatures():
+        for text in licenses.spellings(pattern.removeprefix("(?i)(?<= )").removesuffix("(?= )")):
+            assert re.search(pattern, f" {text} ") and set(keys) & set(text.split())
+
+
+def test_spellings_in_several_words(spark):
+    texts = ["License: Creative Commons Attribution-Share Alike 3.0 Unported", "license: Creative Commons Attribution-Non-Commercial 4.0"]
+    found = licenses.detect_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.label) for r in found} == {(0, "cc-by-sa-3.0"), (1, "cc-by-nc-4.0")}
+
+
 def test_empty_table(no_docs):
     assert licenses.detect_licenses(no_docs).collect() == []
