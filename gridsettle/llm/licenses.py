@@ -20,8 +20,6 @@ from gridsettle.llm.common import documents
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BASE_LABELS = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 BASE_PHRASES = "(?i)(?<= )(?:" + "|".join(BASE_LABELS.values()) + ")(?= )"
-CUES = "licen|copyright|copyleft|spdx|public domain|all rights reserved|permission is hereby|redistribution"
-
 V = " (?:version |v ?)?"
 #: label: title, short identifier; all in lower case, as words with single spaces.
 LICENSES = {
@@ -174,7 +172,7 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
     spark, rules = docs.sparkSession, signatures()
     every = F.array(*map(F.lit, sorted({k for keys, *_ in rules for k in keys})))
     words = as_words(F.col("text"))
-    texts = docs.filter(F.lower("text").rlike(CUES)).select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("words"), F.array_intersect(every, F.split(F.lower(words), " ")).alias("known"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("words"), F.array_intersect(every, F.split(F.lower(words), " ")).alias("known"))
     texts = texts.filter(F.size("known") > 0).groupBy("doc_id", "text_key").agg(F.any_value("words").alias("words"), F.any_value("known").alias("known"))
     by_word = spark.createDataFrame([(k, keys, (p, label, rank, i)) for i, (keys, p, label, rank) in enumerate(rules) for k in keys],
                                     "word string, keys array<string>, r struct<pattern:string,label:string,rank:int,rule:int>")

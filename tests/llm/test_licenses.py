@@ -59,5 +59,11 @@ def test_spellings_in_several_words(spark):
     assert {(r.doc_id, r.label) for r in found} == {(0, "cc-by-sa-3.0"), (1, "cc-by-nc-4.0")}
 
 
+def test_names_without_the_word_license(spark):
+    texts = ["available under CC BY-SA 4.0", "GPLv3 or later", "GNU GPL", "proprietary and confidential", "All Rights\nReserved"]
+    found = licenses.detect_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.label) for r in found} == {(0, "cc-by-sa-4.0"), (1, "gpl-3.0"), (2, "gpl"), (3, "proprietary"), (4, "proprietary")}
+
+
 def test_empty_table(no_docs):
     assert licenses.detect_licenses(no_docs).collect() == []
