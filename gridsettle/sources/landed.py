@@ -10,10 +10,10 @@ rows that later stages partition freely.
 
 from __future__ import annotations
 
-import collections
 import csv
 import io
 import itertools
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -112,20 +112,17 @@ def choose_delimiter(text: str) -> str:
 def csv_records(data: bytes) -> list[list[str]]:
     """Records of a CSV text of unknown encoding and delimiter; trailing empty lines dropped.
 
-    Raises ``csv.Error`` for a quote that is never closed and for a field
-    beyond the reader's limit, which such a quote usually causes.
+    Fields may have any length.  Raises ``csv.Error`` for a quote that is never closed.
     """
+    csv.field_size_limit(sys.maxsize)
     text = decode_text(data)
     if text.startswith("\ufeff"):
         text = text[1:]
     delimiter = choose_delimiter(text)
-    rows = list(csv.reader(io.StringIO(text, newline=""), delimiter=delimiter))
-    if text.count('"') % 2:
-        try:
-            collections.deque(csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, strict=True), maxlen=0)
-        except csv.Error as e:
-            if "unexpected end" in str(e):
-                raise
+    # A last line of two empty fields comes back as such, unless an open quote takes it in.
+    rows = list(csv.reader(itertools.chain(io.StringIO(text, newline=""), [delimiter]), delimiter=delimiter))
+    if rows.pop() != ["", ""]:
+        raise csv.Error("a quote is never closed")
     while rows and not rows[-1]:
         rows.pop()
     return rows
