@@ -95,6 +95,10 @@ LICENSES = {
     "zlib": ("zlib(?: libpng)? license", "zlib licensed"),
     "zpl-2.1": (f"zope public license{V}2 1", "zpl 2 1"),
 }
+#: Short names that also read as ordinary text ("EPL 1-0"), and the wording that must stand near these.
+EVERYDAY = {"afl-3.0", "apache-1.1", "apache-2.0", "artistic-1.0", "artistic-2.0", "cpl-1.0", "ecl-2.0", "elastic-2.0", "epl-1.0", "epl-2.0", "mit-0", "osl-3.0",
+            "php-3.01", "psf-2.0", "qpl-1.0", "upl-1.0", "bsl-1.0", "ms-pl", "ms-rl", "ncsa", "hpnd"}
+NEARBY, NEARBY_CHARS = "(?i)(?:licen[cs]|spdx|copyright|open source)", 60
 #: Wording that gives a license away without naming it.
 WORDING = {
     "apache-2.0": ["apache org licenses license 2 0", "you may not use this file except in compliance with the license"],
@@ -139,8 +143,13 @@ def keywords(pattern: str) -> list[str]:
     return [max(shared, key=lambda w: (len(w), w))] if shared else sorted({w[0] for w in words})
 
 
+def whole(pattern: str) -> str:
+    """``pattern`` as whole words in any case."""
+    return f"(?i)(?<= ){pattern}(?= )"
+
+
 def signatures() -> list[tuple[list[str], str, str, int]]:
-    """(keywords, pattern, label, rank) of all signatures, best rank first."""
+    """(keywords, pattern, label, rank) of all signatures."""
     rules = []
     for label, (title, short) in LICENSES.items():
         rank = 1 if any(c.isdigit() for c in label) else 2
@@ -152,7 +161,7 @@ def signatures() -> list[tuple[list[str], str, str, int]]:
             (short, label, 3),
         ]
     rules += [(p, label, 3) for label, patterns in WORDING.items() for p in patterns]
-    return [(keywords(p), f"(?i)(?<= ){p}(?= )", label, rank) for p, label, rank in sorted(set(rules), key=lambda r: (r[2], r[1], r[0]))]
+    return [(keywords(p), whole(p), label, rank) for p, label, rank in sorted(set(rules), key=lambda r: (r[2], r[1], r[0]))]
 
 
 def as_words(text: Column) -> Column:
@@ -174,18 +183,22 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
     words = as_words(F.col("text"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("words"), F.array_intersect(every, F.split(F.lower(words), " ")).alias("known"))
     texts = texts.filter(F.size("known") > 0).groupBy("doc_id", "text_key").agg(F.any_value("words").alias("words"), F.any_value("known").alias("known"))
-    by_word = spark.createDataFrame([(k, keys, (p, label, rank, i)) for i, (keys, p, label, rank) in enumerate(rules) for k in keys],
-                                    "word string, keys array<string>, r struct<pattern:string,label:string,rank:int,rule:int>")
+    by_word = spark.createDataFrame([(k, keys, (p, label, rank, i, rank == 3 and label in EVERYDAY and p == whole(LICENSES[label][1])))
+                                     for i, (keys, p, label, rank) in enumerate(rules) for k in keys],
+                                    "word string, keys array<string>, r struct<pattern:string,label:string,rank:int,rule:int,everyday:boolean>")
     # A signature that several words of a text call for is tried once.
     tried = texts.withColumn("word", F.explode("known")).join(F.broadcast(by_word), "word").filter(
         F.array_intersect("keys", "known")[0] == F.col("word")).select("doc_id", "text_key", "words", "r")
     found = tried.withColumn("hits", F.regexp_extract_all("words", F.col("r.pattern"), F.lit(0))).filter(F.size("hits") > 0)
     # The text between hits and the hits themselves, in turn, give each hit's place.
+    found = found.withColumn("gaps", F.split("words", F.col("r.pattern"), -1))
+    near = F.transform("hits", lambda _, i: F.when(F.col("r.everyday"), F.concat(
+        F.right(F.get("gaps", i), F.lit(NEARBY_CHARS)), F.left(F.get("gaps", i + 1), F.lit(NEARBY_CHARS))).rlike(NEARBY)).otherwise(True))
     pieces = found.select("doc_id", "text_key", "r", F.posexplode(
-        F.arrays_zip(F.transform(F.split("words", F.col("r.pattern"), -1), F.length).alias("gap"), F.transform("hits", F.length).alias("hit"))).alias("i", "p"))
+        F.arrays_zip(F.transform("gaps", F.length).alias("gap"), F.transform("hits", F.length).alias("hit"), near.alias("near"))).alias("i", "p"))
     so_far = Window.partitionBy("doc_id", "text_key", "r.rule").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    hits = pieces.select("doc_id", "text_key", "r.label", "r.rank", "p.hit", F.sum(F.col("p.gap") + F.coalesce("p.hit", F.lit(0))).over(so_far).alias("end"))
-    hits = hits.filter(F.col("hit").isNotNull()).select("doc_id", "text_key", "label", "rank", (F.col("end") - F.col("hit")).alias("start"), "end")
+    hits = pieces.select("doc_id", "text_key", "r.label", "r.rank", "p.hit", "p.near", F.sum(F.col("p.gap") + F.coalesce("p.hit", F.lit(0))).over(so_far).alias("end"))
+    hits = hits.filter(F.col("hit").isNotNull() & F.col("near")).select("doc_id", "text_key", "label", "rank", (F.col("end") - F.col("hit")).alias("start"), "end")
     earlier = Window.partitionBy("doc_id", "text_key").orderBy("start", F.desc("end"), "rank", "label").rowsBetween(Window.unboundedPreceding, -1)
     reach = [F.max(F.when(F.col("rank") <= rank, F.col("end"))).over(earlier) for rank in (1, 2, 3)]
     inside = F.when(F.col("rank") == 1, reach[0]).when(F.col("rank") == 2, reach[1]).otherwise(reach[2]) >= F.col("end")

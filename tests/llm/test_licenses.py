@@ -65,5 +65,11 @@ def test_names_without_the_word_license(spark):
     assert {(r.doc_id, r.label) for r in found} == {(0, "cc-by-sa-4.0"), (1, "gpl-3.0"), (2, "gpl"), (3, "proprietary"), (4, "proprietary")}
 
 
+def test_everyday_text_is_no_license(spark):
+    texts = ["EPL 1-0 game", "AFL 3-0 win", "Apache 2 missions", "an elastic 2 fold", "License: EPL-1.0", "Apache 2.0 (open source)", "the code, Apache 2.0, keeps its copyright"]
+    found = licenses.detect_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.label) for r in found} == {(4, "epl-1.0"), (5, "apache-2.0"), (6, "apache-2.0")}
+
+
 def test_empty_table(no_docs):
     assert licenses.detect_licenses(no_docs).collect() == []
