@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridsettle.llm.common import documents, sized_for_broadcast, stored
+from gridsettle.llm.common import documents, fresh, sized_for_broadcast, stored
 from gridsettle.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -23,15 +23,21 @@ MIN_SIMILARITY = 0.8
 RADIUS = 19
 MAX_BROADCAST_ANCHORS = 1_000_000
 MAX_BROADCAST_TEXTS = 1_000_000
-SHINGLES = f"(?<![^ ])(?=([^ ]+(?: [^ ]+){{{SHINGLE_WORDS - 1}}}))"
 
 
 def as_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[\x20\x09-\x0D]+", " "))
 
 
+def sequences(words: Column, size: int) -> Column:
+    """All sequences of ``size`` words, in order."""
+    return F.regexp_extract_all(words, F.lit(f"(?<![^ ])(?=([^ ]+(?: [^ ]+){{{size - 1}}}))"), F.lit(1))
+
+
 def shingles(words: Column) -> Column:
-    return F.regexp_extract_all(words, F.lit(SHINGLES), F.lit(1))
+    """The shingles of a text; one of fewer than five words is a shingle itself."""
+    short = ~words.rlike(f"^(?:[^ ]+ ){{{SHINGLE_WORDS - 1}}}[^ ]")
+    return F.when(words == "", F.array().cast("array<string>")).when(short, F.array(words)).otherwise(sequences(words, SHINGLE_WORDS))
 
 
 def sim_hash(hashes: Column) -> Column:
@@ -67,12 +73,13 @@ def find_passages(docs: DataFrame, items: DataFrame, min_similarity: float = MIN
     """Benchmark items found in documents: doc_id, text_key, item_id, first_word, n_words and similarity.
 
     One row per document text and item, for the most similar window.  Case is
-    ignored.  Items of fewer than five words say too little to be searched;
-    null and empty texts hold nothing; repeated rows are found once.
+    ignored.  Items of fewer than five words are found where all their words stand
+    together; null and empty texts hold nothing; repeated rows are found once.
     """
     items = items.select("item_id", as_words(F.col("text")).alias("words")).distinct()
     items = items.withColumn("shingles", shingles(F.col("words"))).filter(F.size("shingles") > 0)
-    items = items.withColumn("n_words", F.size("shingles") + SHINGLE_WORDS - 1)
+    items = items.withColumn("n_words", F.size(F.split("words", " ")))
+    short = [r.n_words for r in items.filter(F.col("n_words") < SHINGLE_WORDS).select("n_words").distinct().collect()]
     placed = items.select("item_id", "n_words", F.size("shingles").alias("n"), F.posexplode("shingles").alias("offset", "shingle"))
     placed = placed.withColumn("anchor", F.xxhash64("shingle"))
     place = F.row_number().over(Window.partitionBy("item_id", "n_words").orderBy("anchor", "offset"))
@@ -80,7 +87,10 @@ def find_passages(docs: DataFrame, items: DataFrame, min_similarity: float = MIN
     anchors = sized_for_broadcast(anchors.select("anchor", "n_words", "offset").distinct(), MAX_BROADCAST_ANCHORS)
 
     text = F.xxhash64("text").alias("text_key")
-    spots = docs.select("doc_id", text, F.posexplode(shingles(as_words(F.col("text")))).alias("at", "shingle"))
+    spots = None
+    for size in [SHINGLE_WORDS, *short]:
+        some = docs.select("doc_id", text, F.posexplode(sequences(as_words(F.col("text")), size)).alias("at", "shingle"))
+        spots = some if spots is None else spots.unionByName(some)
     spots = spots.select("doc_id", "text_key", "at", F.xxhash64("shingle").alias("anchor")).join(anchors, "anchor")
     spots = spots.select("doc_id", "text_key", F.struct("n_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("first_word")).alias("place"))
     places = stored(spots.groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places")), "anchored-windows")
@@ -109,9 +119,10 @@ def find_passages(docs: DataFrame, items: DataFrame, min_similarity: float = MIN
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    found = find_passages(docs, items).select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct()
+    found_id, found_key = fresh(docs, "found_id"), fresh(docs, "found_key")
+    found = find_passages(docs, items).select(F.col("doc_id").alias(found_id), F.col("text_key").alias(found_key)).distinct()
     found = sized_for_broadcast(found, MAX_BROADCAST_TEXTS)
-    return docs.join(found, (F.xxhash64(docs["text"]) == F.col("found_key")) & docs["doc_id"].eqNullSafe(F.col("found_id")), "left_anti")
+    return docs.join(found, (F.xxhash64(docs["text"]) == F.col(found_key)) & docs["doc_id"].eqNullSafe(F.col(found_id)), "left_anti")
 
 
 def contamination_report(spark: SparkSession, tables: str) -> DataFrame:

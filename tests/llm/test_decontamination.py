@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from gridsettle.llm import decontamination as dc
 
 
@@ -41,8 +43,24 @@ def test_planted_passages(spark, data_dir):
     assert len(got) > 5
 
 
+def test_short_items(spark):
+    """Items of fewer words than a shingle are found where they stand whole."""
+    items = spark.createDataFrame([(1, "What is blue cheese"), (2, "Photosynthesis"), (3, "a b c d e f")], "item_id long, text string")
+    docs = [(1, "so what  is BLUE\ncheese made of"), (2, "what is blue"), (3, "photosynthesis, or photosynthesis"), (4, "blue cheese"), (5, "a b c d e"), (6, "x a b c d e f")]
+    rows = dc.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in rows} == {(1, 1, 1, 4), (3, 2, 2, 1), (6, 3, 1, 6)}
+
+
+def test_report_finds_what_was_planted(spark, data_dir):
+    """The registered job over the stored tables gives what a search of every window gives."""
+    tables = f"{data_dir}/sf0.01"
+    docs, items = ([tuple(r) for r in spark.read.parquet(f"{tables}/{t}.parquet").select(k, "text").collect()] for t, k in (("documents", "doc_id"), ("benchmark", "item_id")))
+    assert {(r.doc_id, r.item_id) for r in dc.contamination_report(spark, tables).collect()} == set(brute(docs, items))
+
+
 def test_odd_and_empty(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, None), (2, ""), (3, "too short"), (4, "The same line the same line the same line"), (4, "The same line the same line the same line")], "item_id long, text string")
+    odd_docs = odd_docs.withColumn("found_key", F.lit(1)).withColumn("found_id", F.lit("x"))
     left = dc.remove_contaminated(odd_docs, items)
     assert left.columns == odd_docs.columns
     assert sorted(map(str, left.collect())) == sorted(str(r) for r in odd_docs.collect() if not (r.text or "").startswith("The same line"))
