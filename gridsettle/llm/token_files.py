@@ -42,6 +42,15 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def known_case(text: bytes) -> bytes:
+    """``text`` in lower case, so that fewer words have to be known.
+
+    The tokenizer composes accents with their letters before it ignores case, so
+    texts with accents of their own (U+0300 to U+036F) stay as they are.
+    """
+    return text if b"\xcc" in text or b"\xcd" in text else text.lower()
+
+
 class _Words(dict):
     """Ids of each word as bytes, up to a bound of remembered words.
 
@@ -150,7 +159,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
             nonlocal count
             for batch in batches:
                 ids, keys, texts = (c.to_pylist() for c in batch.columns)
-                texts = [(t or b"").lower() for t in texts]
+                texts = [known_case(t or b"") for t in texts]
                 words.learn(texts)
                 for doc_id, key, text in zip(ids, keys, texts):
                     first[:] = first or [doc_id, key]

@@ -32,6 +32,12 @@ def test_odd_and_empty(spark, odd_docs, no_docs, scratch_dir):
     assert tf.read_token_files(tf.write_token_files(no_docs, scratch_dir)).collect() == []
 
 
+def test_accents_are_composed_before_case_is_ignored(spark, scratch_dir):
+    docs = spark.createDataFrame(list(enumerate(["J\u030c H\u0331 T\u0308 W\u030a Y\u030a", "j\u030c Plain E\u0301"])), "doc_id long, text string")
+    got = tf.read_token_files(tf.write_token_files(docs, scratch_dir)).orderBy("doc_id").collect()
+    assert [(r.n_tokens, r.ids_crc32) for r in got] == [(len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for _, ids in sorted(wanted(docs))]
+
+
 def test_one_document_is_read_alone_and_damage_is_seen(scratch_dir):
     path = os.path.join(scratch_dir, "one.zst")
     tf.write_file(path, [(7, b"abcd" * 100), (9, b"efgh")])
