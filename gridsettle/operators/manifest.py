@@ -225,11 +225,16 @@ def tag_file_type(members: DataFrame, rule_table: DataFrame, name_col: str = "me
 # ---------------------------------------------------------------------------
 def is_data_member(name: str | Column, size: str | Column, min_size: int = 1000) -> Column:
     """South station data members: CSV, big enough, and no junk word as a whole token."""
+    return is_data_name(name) & (col_of(size) >= min_size)
+
+
+def is_data_name(name: str | Column) -> Column:
+    """Names of CSV files without a junk word as a whole token."""
     b = F.lower(base_name(name))
     stem = F.regexp_replace(b, r"\.[^.]*$", "")
     tokens = F.split(stem, r"[^a-z0-9]+")
     junk = F.arrays_overlap(tokens, F.array(*[F.lit(w) for w in rules.SOUTH_JUNK_WORDS]))
-    return b.endswith(".csv") & (col_of(size) >= min_size) & ~F.coalesce(junk, F.lit(False))
+    return b.endswith(".csv") & ~F.coalesce(junk, F.lit(False))
 
 
 def filter_recent(manifest: DataFrame, as_of: str | None = None, years: list[int] | None = None,
@@ -284,11 +289,6 @@ def top_files(manifest: DataFrame, k: int = 10) -> DataFrame:
     return m.filter(F.col("rank") <= k).select("region", "rank", "file_id", "filename", "modified")
 
 
-def raw_format(name: str | Column) -> Column:
-    ext = extension(name)
-    return F.when(ext.isin(*rules.RAW_FORMATS), ext)
-
-
 def scan_raw_files(manifest: DataFrame) -> DataFrame:
     """Region, file name, format and period read from each storage key (``path``), with a verdict.
 

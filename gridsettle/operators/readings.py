@@ -54,6 +54,33 @@ def project(df: DataFrame, columns: list[tuple[str, str]], names: str = "names",
     return t.select(*(keep or []), *out)
 
 
+def other_headers(names: Column, taken: Column) -> Column:
+    """Name and position of the headers that no typed column takes; ``taken`` holds positions from 0.
+
+    Blank headers are left out.  A repeated name gets its column number, so that names stay apart.
+    """
+    def named(name: Column, at: Column) -> Column:
+        repeated = F.array_contains(F.slice(names, F.lit(1), at), name)
+        return F.struct(F.when(repeated, F.concat(name, F.lit("#"), (at + 1).cast("string"))).otherwise(name).alias("name"), at.alias("at"))
+
+    folded = F.transform(names, lambda n: F.coalesce(strip_ws(F.regexp_replace(n, r"\s+", " ")), F.lit("")))
+    names = folded
+    return F.filter(F.transform(folded, named), lambda h: (h["name"] != "") & ~h["name"].startswith("#") & ~F.array_contains(taken, h["at"]))
+
+
+def taken_positions(targets: Column, columns: list[str]) -> Column:
+    """Positions from 0 of the first header that maps to each of ``columns``."""
+    return F.transform(F.array(*map(F.lit, columns)), lambda c: (F.array_position(targets, c) - 1).cast("int"))
+
+
+def extras(cells: Column, others: Column) -> Column:
+    """The non-blank cells under ``other_headers`` as a map from header to text; NULL if there are none."""
+    pairs = F.filter(
+        F.transform(others, lambda h: F.struct(h["name"].alias("key"), strip_ws(F.get(cells, h["at"])).alias("value"))),
+        lambda e: F.coalesce(e["value"] != "", F.lit(False)))
+    return F.when(F.size(pairs) > 0, F.map_from_entries(pairs))
+
+
 def with_period(df: DataFrame, date_col: str = "date") -> DataFrame:
     """Storage year and month of each row's own date."""
     return df.withColumn("year", F.year(date_col)).withColumn("month", F.month(date_col))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from gridsettle.functions import rules
 from gridsettle.functions.text import extension
 from gridsettle.operators import manifest as M
+from gridsettle.sinks import lake as K
 from gridsettle.sources import landed as L
+from gridsettle.sources.station_csv import read_stations
 from gridsettle.sources.tables import grid, read_table
 
 
@@ -23,8 +25,14 @@ def landed(spark: SparkSession, base: str, region: str | None = None) -> DataFra
     return lf if region is None else lf.filter(M.region_of_path("path", "filename") == region)
 
 
-def explode_archives(spark: SparkSession, base: str) -> DataFrame:
-    return L.explode_archives(landed(spark, base)).select("file_id", "member_idx", "member_name", "member_size", "ext")
+def explode_archives(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Members of every readable landed ZIP; archives that do not open are stored beside them under ``path``, with the error.
+
+    Each archive is opened once for both.
+    """
+    members = L.explode_archives_with_errors(landed(spark, base)).drop("content").withColumn("accepted", F.col("member_idx") >= 0)
+    readable, _ = K.split_outputs(members, path or K.run_folder(spark, "explode_archives"))
+    return readable.select("file_id", "member_idx", "member_name", "member_size", "ext")
 
 
 def quarantine_inputs(spark: SparkSession, base: str) -> DataFrame:
@@ -58,6 +66,11 @@ def unreadable_csv_units(spark: SparkSession, base: str) -> DataFrame:
     return L.unreadable_csv_units(landed(spark, base))
 
 
+def scan_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Readings of the bare station CSV files under a fixed schema; records that don't fit are kept as text."""
+    return read_stations(landed(spark, base))
+
+
 def scan_messy_csv(spark: SparkSession, base: str) -> DataFrame:
     return L.scan_csv_lines(landed(spark, base)).select("file_id", "member", "row_idx", "cells")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridsettle.functions import rules
 from gridsettle.functions.text import base_name, monday_of
 from gridsettle.operators import discovery as D
+from gridsettle.sinks import lake as K
 from gridsettle.sources.tables import read_table
 
 
@@ -63,6 +64,13 @@ def extract_week_options(spark: SparkSession, base: str) -> DataFrame:
     return D.extract_week_options(html_pages(spark, base))
 
 
+def links_by_week(spark: SparkSession, base: str) -> DataFrame:
+    """Data links of all pages with their settlement week, inherited from the page where that is a week's own page."""
+    pages = html_pages(spark, base)
+    found = D.links_with_week(data_links(spark, base), D.extract_week_options(pages), pages)
+    return found.select("page_id", "link_idx", "url", "filename", "week")
+
+
 def mine_page_tokens(spark: SparkSession, base: str) -> DataFrame:
     return D.mine_page_tokens(html_pages(spark, base))
 
@@ -232,33 +240,37 @@ def marks_update(name: Column) -> Column:
     return name.rlike(r"[0-9]{6}-[0-9]{6}") | name.rlike(r"(?i)_r[0-9]+") | name.rlike(r"(?i)rev|r1")
 
 
-def skip_processed(spark: SparkSession, base: str) -> DataFrame:
-    """Landed objects still to process: unrecorded ones, and recorded ones whose name marks an update."""
-    lf = read_table(spark, base, "landed_files").select("file_id", "path", "region", "filename")
+def skip_processed(spark: SparkSession, base: str, path: str | None = None, processed_at: str | None = None) -> DataFrame:
+    """Landed objects still to process: unrecorded ones, and recorded ones whose name marks an update.
+
+    They are recorded in the job's own ledger under ``path``, one row per
+    object however often it runs.  Objects in that ledger count as processed,
+    like those of the given one.
+    """
+    lf = read_table(spark, base, "landed_files").select("file_id", "path", "region", "filename", "size", "modified")
     led = read_table(spark, base, "file_ledger")
+    target = path or K.run_folder(spark, "skip_processed")
+    if K._exists(spark, target):
+        led = led.unionByName(spark.read.schema(led.schema).parquet(target))
     by_path = lf.join(led.select(F.col("file_key").alias("path")).distinct(), "path", "left_semi").select("file_id")
     by_name = lf.filter(F.col("region").isNotNull()).join(
         led.select("region", "filename").distinct(), ["region", "filename"], "left_semi").select("file_id")
     done = by_path.unionByName(by_name).distinct().withColumn("processed", F.lit(True))
-    j = lf.join(done, "file_id", "left")
-    upd = marks_update(F.col("filename"))
-    out = j.filter(F.col("processed").isNull() | upd)
-    return out.select("file_id", "path", upd.alias("is_update"))
-
-
-def record_processed(todo: DataFrame, landed: DataFrame, ledger_path: str, processed_at: str) -> None:
-    """Append one ledger row per processed object; new entry ids are unique and above the stored ones."""
-    spark = todo.sparkSession
-    led = spark.read.parquet(ledger_path)
-    start = led.agg(F.coalesce(F.max("entry_id"), F.lit(-1)).alias("m"))
-    rows = todo.join(landed.select("file_id", "region", "filename", "size", "modified"), "file_id")
-    new = rows.withColumn("_k", F.lit(1)).join(F.broadcast(start.withColumn("_k", F.lit(1))), "_k").select(
-        (F.col("m") + 1 + F.monotonically_increasing_id()).cast("long").alias("entry_id"),
+    out = lf.join(done, "file_id", "left").withColumn("is_update", marks_update(F.col("filename")))
+    todo = K.staged(out.filter(F.col("processed").isNull() | F.col("is_update")).drop("processed"), "to-process")
+    record_processed(todo, led, target, processed_at)
+    return todo.select("file_id", "path", "is_update")
+
+
+def record_processed(todo: DataFrame, ledger: DataFrame, path: str, processed_at: str | None = None) -> None:
+    """Appends one ledger row per object to the ledger at ``path``, unless it has one; new entry ids are above those of ``ledger``."""
+    start = ledger.agg(F.coalesce(F.max("entry_id"), F.lit(-1)).alias("last"))
+    when = dt.datetime.fromisoformat(processed_at) if processed_at else None
+    rows = todo.dropDuplicates(["path"]).crossJoin(F.broadcast(start)).select(
+        (F.col("last") + 1 + F.monotonically_increasing_id()).cast("long").alias("entry_id"),
         "region", F.col("path").alias("file_key"), "filename", F.lit(None).cast("string").alias("url"),
-        "size", F.col("modified").alias("last_modified"),
-        F.lit(dt.datetime.fromisoformat(processed_at)).cast("timestamp_ntz").alias("processed_at"),
-    )
-    new.write.mode("append").parquet(ledger_path)
+        "size", F.col("modified").alias("last_modified"), F.lit(when).cast("timestamp_ntz").alias("processed_at"))
+    K.append_new(rows.select(*[F.col(f.name).cast(f.dataType) for f in ledger.schema.fields]), path, ["file_key"])
 
 
 # Answered addresses, and for north the first per week by revision suffix, in

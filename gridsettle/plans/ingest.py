@@ -49,6 +49,8 @@ EAST_COLUMNS = [
     ("normal_rate_p_per_kwh", "double"),
 ]
 
+EAST_READING_COLUMNS = ["workbook_path", "sheet", "row_idx", "station", "date", *[c for c, _ in EAST_COLUMNS], "revision", "year", "month"]
+
 WEST_COLUMNS = [
     ("time", "string"),
     ("block", "int"),
@@ -60,6 +62,12 @@ WEST_COLUMNS = [
     ("dsm_payable_rs", "decimal(18,2)"),
     ("dsm_receivable_rs", "decimal(18,2)"),
 ]
+WEST_RATES = [
+    ("normal_rate_p_per_kwh", "double"),
+    ("reference_dsm_rate_p_per_kwh", "double"),
+    ("contract_rate_re_rs_per_mwh", "double"),
+]
+WEST_READING_COLUMNS = ["file_id", "member", "line_no", "station", "date", *[c for c, _ in WEST_COLUMNS], "year", "month"]
 
 # Date spellings of east sheets, tried in order.
 EAST_DATE_FORMATS = ["dd-MM-yyyy", "yyyy-MM-dd HH:mm:ss"]
@@ -110,15 +118,17 @@ def east_sheet_rows(rows: DataFrame) -> DataFrame:
     r = rows.withColumn("pos", F.row_number().over(by_pos) - 1)
     is_header = (F.col("pos") < 10) & (strip_ws(F.get("cells", 0)) == "Date")
     names = F.transform("cells", lambda c: F.when(c.isNotNull(), strip_ws(F.regexp_replace(c, r"\s+", " "))))
+    targets = R.header_targets(names)
+    taken = F.concat(F.array(F.lit(0)), R.taken_positions(targets, [c for c, _ in EAST_COLUMNS]))
     header = F.when(is_header, F.struct(
-        F.col("row_idx").alias("row_idx"), names.alias("names"), R.header_targets(names).alias("targets")))
+        F.col("row_idx").alias("row_idx"), names.alias("names"), targets.alias("targets"), R.other_headers(names, taken).alias("others")))
     banner = F.when(F.col("pos") < 15, T.banner_station_expr(F.col("cells"), cut_at="  "))
     r = r.withColumn("_h", F.min_by(header, F.when(is_header, F.col("pos"))).over(whole))
     r = r.withColumn("banner_station", F.min_by(banner, F.when(banner.isNotNull(), F.col("pos"))).over(whole))
     r = r.filter(F.col("_h").isNotNull() & F.col("_h.row_idx").isNotNull())
     return r.select(
         *rows.columns, "banner_station", F.col("_h.row_idx").alias("header_row_idx"),
-        F.col("_h.names").alias("names"), F.col("_h.targets").alias("targets"),
+        F.col("_h.names").alias("names"), F.col("_h.targets").alias("targets"), F.col("_h.others").alias("others"),
     )
 
 
@@ -153,7 +163,8 @@ def east_workbook_parts(sheet_grid: DataFrame, workbooks: DataFrame) -> tuple[Da
         F.col("date").isNotNull()
     ).withColumn("station", station)
     out = R.project(dated, EAST_COLUMNS, keep=["workbook_path", "sheet_idx", "sheet", "row_idx", "station", "date",
-                                               "revision", "modified"], targets="targets")
+                                               "revision", "modified", R.extras(F.col("cells"), F.col("others")).alias("extras")],
+                    targets="targets")
     out = R.with_period(out)
     sheets = framed.select(*SHEET, "sheet", "header_row_idx", "names", station.alias("station")).distinct()
     return out, sheets
@@ -166,13 +177,13 @@ def east_readings(sheet_grid: DataFrame) -> DataFrame:
 def store_ingest(readings: DataFrame, unreadable: DataFrame, region: str, path: str) -> DataFrame:
     """Stores a region's readings by station and month, and its unreadable inputs (kind, unit, reason) as rows.
 
-    Returns the readings as stored.
+    The region's earlier readings under ``path`` are replaced as a whole, so
+    what an earlier input gave and this one doesn't is gone.  Returns the
+    readings as stored.
     """
-    table = readings.withColumn("region", F.lit(region))
-    K.write_partitioned(table, os.path.join(path, "readings"))
+    K.replace_region(readings, os.path.join(path, "readings"), region)
     K.append_new(unreadable, os.path.join(path, "quarantine"), ["kind", "unit"])
-    stored = readings.sparkSession.read.schema(table.schema).parquet(os.path.join(path, "readings"))
-    return stored.filter(F.col("region") == region).select(*readings.columns)
+    return readings.sparkSession.read.schema(readings.schema).parquet(os.path.join(path, "readings", f"region={region}"))
 
 
 def unreadable_sheets(sheet_grid: DataFrame) -> DataFrame:
@@ -181,19 +192,23 @@ def unreadable_sheets(sheet_grid: DataFrame) -> DataFrame:
         F.min("decode_error").alias("reason"))
 
 
-def unreadable_archives(landed: DataFrame) -> DataFrame:
-    broken = L.explode_archives_with_errors(landed).filter(F.col("member_idx") < 0).select("file_id", "error")
-    return landed.select("file_id", "path").join(broken, "file_id").groupBy(F.lit("file").alias("kind"), F.col("path").alias("unit")).agg(
-        F.min("error").alias("reason"))
+def unreadable_units(lines: DataFrame) -> DataFrame:
+    """Archives, and CSV files in or outside of them, that decoding found unreadable."""
+    kind = F.when(F.col("member").isNull() | (F.col("member_idx") < 0), "file").otherwise("member")
+    unit = F.when(kind == "file", F.col("path")).otherwise(F.concat_ws("#", "path", "member"))
+    return lines.filter(F.col("error").isNotNull()).groupBy(kind.alias("kind"), unit.alias("unit")).agg(F.min("error").alias("reason"))
 
 
 def ingest_east(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Stores the east readings, and the sheets that could not be decoded, under ``path``; returns the readings."""
+    """Stores the east readings, and the sheets that could not be decoded, under ``path``; returns the readings.
+
+    The store also has what the sheets publish under other headers
+    (``extras``) and when the workbook arrived.
+    """
     sheet_grid = grid(spark, base, "ERLDC")
-    r = east_readings(sheet_grid).select(
-        "workbook_path", "sheet", "row_idx", "station", "date", *[c for c, _ in EAST_COLUMNS], "revision", "year", "month"
-    )
-    return store_ingest(r, unreadable_sheets(sheet_grid), "ERLDC", path or K.run_folder(spark, "ingest_east"))
+    r = east_readings(sheet_grid).withColumnRenamed("modified", "landed_at")
+    stored = store_ingest(r, unreadable_sheets(sheet_grid), "ERLDC", path or K.run_folder(spark, "ingest_east"))
+    return stored.select(*EAST_READING_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -210,36 +225,49 @@ def week_from_object_name(name: Column) -> Column:
     return monday_of(F.coalesce(dotted, numbered))
 
 
-def west_readings(landed: DataFrame) -> DataFrame:
-    """Readings of the governing WRPC object of each week."""
+def west_lines(landed: DataFrame) -> DataFrame:
+    """Every CSV line of the WRPC objects, and a row for each unit that cannot be read, decoded once and staged."""
     lf = landed.filter(M.region_of_path("path", "filename") == "WRPC")
-    lines = L.scan_csv_lines(lf, carry=["filename", "modified"])
+    return K.staged(L.scan_csv_lines(lf, carry=["path", "filename", "modified"], with_errors=True), "west-lines")
+
+
+def west_unit_rows(lines: DataFrame) -> DataFrame:
+    """Data lines with their date, the facts of their header, and the week that their unit governs."""
     names = F.transform("cells", lambda c: strip_ws(F.regexp_replace(c, r"[\r\n]+", " ")))
-    body = L.with_header(lines, {
+    targets = R.header_targets(names)
+    body = L.with_header(lines.filter(F.col("error").isNull()).drop("error"), {
         "names": names,
-        "targets": R.header_targets(names),
+        "targets": targets,
+        "others": R.other_headers(names, R.taken_positions(targets, ["date", *[c for c, _ in WEST_COLUMNS + WEST_RATES]])),
         "station": F.substring_index(base_name("member"), "_", 1),
     })
     body = body.filter(~F.coalesce(F.col("cells") == F.col("raw_names"), F.lit(False)))
-    body = body.withColumn("date", parse_date_formats(F.get("cells", 0), WEST_DATE_FORMATS))
+    body = body.withColumn("date", parse_date_formats(R.pick(F.col("cells"), F.col("targets"), "date"), WEST_DATE_FORMATS))
     # Week per unit: the object's name, else the unit's first data row with a date.
-    unit_w = Window.partitionBy("file_id", "member")
-    body = body.withColumn(
-        "first_date", F.min_by(F.col("date"), F.when(F.col("date").isNotNull(), F.col("row_idx"))).over(unit_w)
-    )
-    units = body.select("file_id", "member", "filename", "modified", "first_date").distinct()
-    units = units.withColumn(
-        "week_start", F.coalesce(week_from_object_name(F.col("filename")), monday_of(F.col("first_date")))
-    )
+    unit = Window.partitionBy("file_id", "member")
+    first_date = F.min_by(F.col("date"), F.when(F.col("date").isNotNull(), F.col("row_idx"))).over(unit)
+    return body.withColumn("week_start", F.coalesce(week_from_object_name(F.col("filename")), monday_of(first_date)))
+
+
+def west_readings_of(lines: DataFrame) -> DataFrame:
+    """Readings of the governing object of each week, from staged lines."""
+    body = west_unit_rows(lines)
+    units = body.select("file_id", "member", "modified", "week_start").distinct()
     w = Window.partitionBy(F.coalesce(F.col("week_start").cast("string"), F.concat(F.lit("#"), F.col("file_id").cast("string"))))
     latest = F.max_by("file_id", F.struct("modified", "file_id")).over(w)
     kept = units.withColumn("_latest", latest).filter(F.col("file_id") == F.col("_latest")).select("file_id", "member")
     rows = body.filter(F.col("date").isNotNull()).join(kept, ["file_id", "member"], "left_semi")
-    rows = rows.withColumnRenamed("row_idx", "line_no")
-    out = R.project(rows, WEST_COLUMNS, keep=["file_id", "member", "line_no", "station", "date"], targets="targets")
+    out = R.project(rows, WEST_COLUMNS + WEST_RATES, targets="targets", keep=[
+        "file_id", "member", F.col("row_idx").alias("line_no"), "station", "date", F.col("path").alias("source_file"),
+        F.col("modified").alias("landed_at"), R.extras(F.col("cells"), F.col("others")).alias("extras")])
     return R.with_period(out)
 
 
+def west_readings(landed: DataFrame) -> DataFrame:
+    """Readings of the governing WRPC object of each week; the archives are decoded when this is called."""
+    return west_readings_of(west_lines(landed))
+
+
 #: A quarter hour's median above this many MWh can only be kWh: it would take a plant of 40 GW.
 WEST_KWH_MEDIAN = 10_000.0
 
@@ -255,10 +283,14 @@ def west_in_mwh(readings: DataFrame) -> DataFrame:
 
 
 def ingest_west(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Stores the west readings, and the archives that do not open, under ``path``; returns the readings."""
-    landed = read_table(spark, base, "landed_files")
-    west = landed.filter(M.region_of_path("path", "filename") == "WRPC")
-    return store_ingest(west_readings(landed), unreadable_archives(west), "WRPC", path or K.run_folder(spark, "ingest_west"))
+    """Stores the west readings, and the archives and files that cannot be read, under ``path``; returns the readings.
+
+    The store also has the rates, the source and arrival of each reading, and
+    what the files publish under other headers (``extras``).
+    """
+    lines = west_lines(read_table(spark, base, "landed_files"))
+    stored = store_ingest(west_readings_of(lines), unreadable_units(lines), "WRPC", path or K.run_folder(spark, "ingest_west"))
+    return stored.select(*WEST_READING_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -269,8 +301,10 @@ ENERGY_ROLES = ["actual", "schedule", "deviation", "sras_up", "sras_down"]
 CSV_READING_COLUMNS = [
     "file_id", "member", "line_no", "modified", "station", "data_type", "date", "time", "block",
     "actual_mwh", "schedule_mwh", "deviation_mwh", "sras_up_mwh", "sras_down_mwh", "freq_hz",
-    "dsm_payable_rs", "dsm_receivable_rs", "rate", "scaled", "revision", "year", "month",
+    "dsm_payable_rs", "dsm_receivable_rs", "rate", "scaled", "revision", "year", "month", "source_file", "extras",
 ]
+#: Roles whose cells become typed columns; all other cells stay as text in ``extras``.
+TYPED_ROLES = ["date", "time", "block", "frequency", "payable", "receivable", "rate", *ENERGY_ROLES]
 
 
 def column_role(header: Column) -> Column:
@@ -300,6 +334,7 @@ def role_facts() -> dict[str, Column]:
     for r in ENERGY_ROLES:
         header = F.when(facts[f"p_{r}"] > 0, F.get(F.col("cells"), facts[f"p_{r}"] - 1))
         facts[f"{r}_kwh"] = F.coalesce(is_kwh_header(header), F.lit(False))
+    facts["others"] = R.other_headers(F.col("cells"), F.array(*[facts[f"p_{r}"] - 1 for r in TYPED_ROLES]))
     return facts
 
 
@@ -323,6 +358,7 @@ def typed_roles(df: DataFrame) -> DataFrame:
         parse_number(role_cell("receivable")).cast("decimal(18,2)").alias("dsm_receivable_rs"),
         parse_number(role_cell("rate")).alias("rate"),
     ]
+    cols += [F.col("path").alias("source_file"), R.extras(F.col("cells"), F.col("others")).alias("extras")]
     for r in ENERGY_ROLES:
         cols.append(parse_number(role_cell(r)).alias(f"{r}_raw"))
     return df.select("*", *cols)
@@ -382,7 +418,7 @@ def keep_latest_slot(readings: DataFrame) -> DataFrame:
 def csv_region_lines(landed: DataFrame, region: str, facts: dict[str, Column] | None = None) -> DataFrame:
     """Data lines of a region's ZIP CSV members with role facts, extra per-unit ``facts`` and arrival time."""
     lf = landed.filter(M.region_of_path("path", "filename") == region)
-    lines = L.scan_csv_lines(lf, include_bare=False, carry=["modified"])
+    lines = L.scan_csv_lines(lf, include_bare=False, carry=["path", "modified"])
     body = L.with_header(lines, {**role_facts(), "revision": member_revision(F.col("member")), **(facts or {})})
     body = body.filter(~F.coalesce(F.col("cells") == F.col("raw_names"), F.lit(False)))
     return body.withColumnRenamed("row_idx", "line_no")
@@ -395,7 +431,7 @@ def south_readings(landed: DataFrame, dedup: bool = True) -> DataFrame:
     member = F.col("member")
     body = csv_region_lines(landed, "SRPC", {
         # Junk members (backup, old, test, ...) are matched as whole tokens, not substrings.
-        "is_data": M.is_data_member(member, F.lit(1 << 62)),
+        "is_data": M.is_data_name(member),
         "rule_station": south_station(member),
         "data_type": M.data_type_south(member),
     })
@@ -475,40 +511,50 @@ def north_sheet_rows(rows: DataFrame) -> DataFrame:
     facts = F.when(on_header, F.struct(
         date_col.alias("date_col"), stn_col.alias("station_col"), blocks.alias("blocks"),
         kept.alias("kept"), route.alias("route"), rate.alias("rate_type"),
+        R.other_headers(F.col("cells"), F.concat(F.array(date_col.cast("int"), stn_col.cast("int")), blocks["i"])).alias("others"),
     ))
     r = r.withColumn("_h", F.min_by(facts, F.when(on_header, F.col("grid_row_id"))).over(whole))
     r = r.filter(
         F.col("_h.kept") & F.col("_h.route").isin("station", "rate") & F.col("_h.station_col").isNotNull()
         & (F.col("row_idx") > F.col("header_row_idx"))
     )
-    return r.select(*rows.columns, *[F.col(f"_h.{c}").alias(c) for c in ["date_col", "station_col", "blocks", "route", "rate_type"]])
+    return r.select(*rows.columns, *[F.col(f"_h.{c}").alias(c) for c in ["date_col", "station_col", "blocks", "route", "rate_type", "others"]])
+
+
+def north_station_rows(sheet_grid: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Rows of one station and day from the given NRLDC workbooks: rows (workbook_path, revision)."""
+    from gridsettle.functions.text import parse_day_first
+    from gridsettle.operators.stations import is_state_row
+
+    rows = sheet_grid.filter((F.col("region") == "NRLDC") & F.col("decode_error").isNull()).join(workbooks, "workbook_path")
+    rows = rows.select("grid_row_id", *SHEET, "sheet", "row_idx", "cells", "revision", "modified").repartition(*SHEET)
+    body = north_sheet_rows(rows)
+    body = body.withColumn("name", F.get(F.col("cells"), F.col("station_col"))).filter(~is_state_row(F.col("name")))
+    # Banners and repeated headers have no date.
+    return body.withColumn("date", parse_day_first(F.get(F.col("cells"), F.col("date_col")))).filter(F.col("date").isNotNull())
 
 
 def north_readings(sheet_grid: DataFrame, aliases: DataFrame) -> DataFrame:
     """Station readings (one per block) of the governing NRLDC workbook of each week, with geography."""
-    from gridsettle.functions.text import parse_day_first, parse_number
+    from gridsettle.functions.text import parse_number
     from gridsettle.operators import geography as G
-    from gridsettle.operators.stations import apply_aliases, is_state_row
+    from gridsettle.operators.stations import apply_aliases
 
     g = sheet_grid.filter(F.col("region") == "NRLDC")
     wb = g.groupBy("workbook_path", "region").agg(F.max("modified").alias("modified"))
     kept = M.latest_revision(wb).filter("kept").select("workbook_path", "revision")
-    rows = g.filter(F.col("decode_error").isNull()).join(kept, "workbook_path")
-    rows = rows.select("grid_row_id", *SHEET, "sheet", "row_idx", "cells", "revision").repartition(*SHEET)
-    body = north_sheet_rows(rows)
-    body = body.withColumn("name", F.get(F.col("cells"), F.col("station_col"))).filter(~is_state_row(F.col("name")))
-    # Banners and repeated headers have no date.
-    body = body.withColumn("date", parse_day_first(F.get(F.col("cells"), F.col("date_col")))).filter(F.col("date").isNotNull())
+    body = north_station_rows(g, kept)
+    body = body.withColumn("extras", R.extras(F.col("cells"), F.col("others")))
     ex = body.select(
         "workbook_path", "sheet", "row_idx", "name", "date", "route", "rate_type", "cells", "revision",
-        F.explode("blocks").alias("bk"),
+        F.col("modified").alias("landed_at"), "extras", F.explode("blocks").alias("bk"),
     )
     readings = ex.select(
         "workbook_path", "sheet", "row_idx", "name", "date",
         F.col("bk.b").cast("int").alias("block"),
         parse_number(F.get(F.col("cells"), F.col("bk.i"))).alias("value"),
         F.coalesce(F.col("rate_type"), F.col("sheet")).alias("data_type"),
-        "revision",
+        "revision", "landed_at", "extras",
     )
     names = readings.select("name").distinct()
     aliased = apply_aliases(names, aliases).select("name", "station", "aliased")
@@ -526,5 +572,5 @@ def north_readings(sheet_grid: DataFrame, aliases: DataFrame) -> DataFrame:
 def ingest_north(spark: SparkSession, base: str) -> DataFrame:
     return north_readings(grid(spark, base, "NRLDC"), read_table(spark, base, "station_aliases")).select(
         "workbook_path", "sheet", "row_idx", "block", "station", "station_name", "date", "data_type", "value",
-        "revision", "state", "state_group", "match_tier", "aliased", "year", "month",
+        "revision", "state", "state_group", "match_tier", "aliased", "year", "month", "landed_at", "extras",
     )

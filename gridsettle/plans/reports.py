@@ -22,6 +22,7 @@ from gridsettle.plans.ingest import east_parts, east_readings, west_readings
 from gridsettle.plans.sheets import records
 from gridsettle.sources import landed as L
 from gridsettle.operators import manifest as M
+from gridsettle.sinks import lake as K
 from gridsettle.sources.tables import grid, read_table
 
 
@@ -70,14 +71,6 @@ def geography_catalog(spark: SparkSession, base: str, profile: str = "north") ->
     return G.geography_catalog(mapped)
 
 
-def geography_catalog_east(spark: SparkSession, base: str) -> DataFrame:
-    return geography_catalog(spark, base, "east")
-
-
-def geography_catalog_west(spark: SparkSession, base: str) -> DataFrame:
-    return geography_catalog(spark, base, "west")
-
-
 # ---------------------------------------------------------------------------
 # Readings-level operators on east readings.
 def keep_first(readings: DataFrame, data_type: str = "DSM") -> DataFrame:
@@ -88,16 +81,14 @@ def keep_first(readings: DataFrame, data_type: str = "DSM") -> DataFrame:
     across many revisions never gathers in one task.
     """
     r = readings.withColumn("data_type", F.lit(data_type))
-    loose = r.filter(F.col("date").isNull() | F.col("block").isNull())
-    keyed = r.filter(F.col("date").isNotNull() & F.col("block").isNotNull())
+    loose = F.col("date").isNull() | F.col("block").isNull()
+    own = F.when(loose, F.struct("workbook_path", "sheet_idx", "row_idx")).alias("_own")
     order = F.struct(
         F.col("revision"), F.col("modified"), (-F.col("sheet_idx")).alias("s"), (-F.col("row_idx")).alias("r"),
         F.col("workbook_path"),
     )
-    best = keyed.groupBy("station", "date", "block", "data_type").agg(
-        F.max_by(F.struct(*[F.col(c) for c in r.columns]), order).alias("w")
-    ).select("w.*")
-    return best.unionByName(loose)
+    best = r.groupBy("station", "date", "block", "data_type", own).agg(F.max_by(F.struct(*[F.col(c) for c in r.columns]), order).alias("w"))
+    return best.select("w.*")
 
 
 def dedup_keep_first(spark: SparkSession, base: str) -> DataFrame:
@@ -272,40 +263,41 @@ def top_examples(df: DataFrame, group: str, item: str, k: int = 5, buckets: int
     return top.groupBy(group).agg(F.sort_array(F.collect_list(item)).alias("examples"))
 
 
-def run_report(spark: SparkSession, base: str) -> DataFrame:
-    """One run's outcome per category: units succeeded, failed, skipped, weekly, updated, and stations.
+def run_report(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """One run's outcome per category: units succeeded, failed and skipped; and how many were weekly and updated, and the stations.
 
-    Units are landed objects and decoded workbooks.  A unit succeeds when it
-    yields readings, fails when it cannot be read, and is skipped when the
-    ledger already holds it and its name does not announce an update.
+    The run stores the readings of all regions under ``path``; the report reads
+    only which files and stations these came from.  Units are landed objects and
+    decoded workbooks, each with one outcome: failed if nothing in it can be read,
+    else skipped if the ledger holds it and its name announces no update, else
+    succeeded if it gave readings, else skipped.
     """
-    from gridsettle.plans import archives, discovery, ingest as I, manifests
-
-    lf = read_table(spark, base, "landed_files")
-    paths = lf.select("file_id", "path")
-    east = I.east_readings(grid(spark, base, "ERLDC"))
-    north = I.north_readings(grid(spark, base, "NRLDC"), read_table(spark, base, "station_aliases"))
-    west, south, ne = I.west_readings(lf), I.south_readings(lf), I.northeast_readings(lf)
-    csv_units = west.select("file_id", "station").unionByName(south.select("file_id", "station")).unionByName(
-        ne.select("file_id", "station"))
-    ok = csv_units.join(paths, "file_id").select(F.col("path").alias("unit")).unionByName(
-        east.select(F.col("workbook_path").alias("unit"))).unionByName(north.select(F.col("workbook_path").alias("unit")))
-    failed = archives.quarantine_inputs(spark, base).select("unit")
-    todo = discovery.skip_processed(spark, base)
-    skipped = paths.join(todo, "file_id", "left_anti").select(F.col("path").alias("unit"))
-    updated = todo.filter("is_update").select(F.col("path").alias("unit"))
-    weekly = manifests.tag_file_week(spark, base).filter(F.col("week_start").isNotNull()).select(F.col("path").alias("unit"))
-    stations = csv_units.select("station").unionByName(east.select("station")).unionByName(
-        north.select("station")).filter(F.col("station").isNotNull()).select(F.col("station").alias("unit"))
-    cats = None
-    for name, df in [("succeeded", ok), ("failed", failed), ("skipped", skipped), ("weekly", weekly),
-                     ("updated", updated), ("stations", stations)]:
-        d = df.distinct().withColumn("category", F.lit(name))
-        cats = d if cats is None else cats.unionByName(d)
+    from gridsettle.plans import archives, discovery, lake, manifests
+
+    tables, _ = lake.rebuild(spark, base, path or K.run_folder(spark, "run_report"))
+    sources = stations = None
+    for name, table in tables.items():
+        if name.startswith("readings/"):
+            s, n = table.select(F.col("source_file").alias("unit")).distinct(), table.select(F.col("station").alias("unit")).distinct()
+            sources, stations = (s, n) if sources is None else (sources.unionByName(s), stations.unionByName(n))
+    landed = read_table(spark, base, "landed_files").select(F.col("path").alias("unit"), "file_id")
+    units = landed.select("unit").unionByName(grid(spark, base).select(F.col("workbook_path").alias("unit"))).distinct()
+    todo = K.staged(discovery.skip_processed(spark, base), "units-to-process")
+    # A sheet that fails is part of a workbook whose other sheets may be fine.
+    failed = archives.quarantine_inputs(spark, base).filter("kind = 'file'").select("unit").distinct()
+    skipped = landed.join(todo, "file_id", "left_anti").select("unit").distinct()
+    outcome = units
+    for flag, some in (("failed", failed), ("skipped", skipped), ("gave", sources)):
+        outcome = outcome.join(some.withColumn(flag, F.lit(True)), "unit", "left")
+    category = F.when(F.col("failed"), "failed").when(F.col("skipped"), "skipped").when(F.col("gave"), "succeeded").otherwise("skipped")
+    cats = outcome.select("unit", category.alias("category"))
+    for name, some in (("weekly", manifests.tag_file_week(spark, base).filter(F.col("week_start").isNotNull()).select(F.col("path").alias("unit"))),
+                       ("updated", todo.filter("is_update").select(F.col("path").alias("unit"))),
+                       ("stations", stations.filter(F.col("unit").isNotNull()))):
+        cats = cats.unionByName(some.distinct().withColumn("category", F.lit(name)))
+    cats = K.staged(cats, "run-outcomes")
     counts = cats.groupBy("category").agg(F.count(F.lit(1)).alias("count"))
-    ex = top_examples(cats, "category", "unit")
-    names = spark.createDataFrame([(c,) for c in ["succeeded", "failed", "skipped", "weekly", "updated", "stations"]],
-                                  "category string")
-    return names.join(counts, "category", "left").join(ex, "category", "left").select(
+    names = spark.createDataFrame([(c,) for c in ["succeeded", "failed", "skipped", "weekly", "updated", "stations"]], "category string")
+    return names.join(counts, "category", "left").join(top_examples(cats, "category", "unit"), "category", "left").select(
         "category", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
         F.coalesce("examples", F.array().cast("array<string>")).alias("examples"))

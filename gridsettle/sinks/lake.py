@@ -42,6 +42,24 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "gridsettle-runs", job, uuid.uuid4().hex)
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder of the shared root and read back.
+
+    What follows can then read it several times without computing it again,
+    and a lost executor costs no more than the files it was reading.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def split_outputs(df: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Stores the rows of ``df`` in one pass, by their boolean ``accepted``; returns (accepted, rejected) as stored."""
+    df.write.mode("overwrite").partitionBy("accepted").parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.filter("accepted").drop("accepted"), stored.filter("not accepted").drop("accepted")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -66,6 +84,13 @@ def write_partitioned(df: DataFrame, path: str, partitions: list[str] = READING_
     )
 
 
+def replace_region(readings: DataFrame, path: str, region: str) -> None:
+    """Replace all stored readings of one region, partitioned by station, year and month; other regions stay."""
+    keys = READING_PARTITIONS[1:]
+    readings.hint("rebalance", *keys).sortWithinPartitions(*keys).write.mode("overwrite").partitionBy(*keys).parquet(
+        os.path.join(path, f"region={region}"))
+
+
 def partition_counts(spark: SparkSession, path: str, keys: DataFrame, partitions: list[str] = READING_PARTITIONS) -> DataFrame:
     """Rows stored in each partition named by ``keys`` (NULL partition values included)."""
     stored = spark.read.parquet(path)

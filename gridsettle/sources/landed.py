@@ -21,8 +21,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsettle.functions.text import extension
-
 MEMBER_SCHEMA = (
     "file_id long, member_idx int, member_name string, member_size long, ext string, "
     "content binary, error string"
@@ -128,18 +126,19 @@ def csv_records(data: bytes) -> list[list[str]]:
     return rows
 
 
-def csv_units(filename: str, content: bytes, include_zip: bool = True, include_bare: bool = True) -> Iterator[tuple[str, int, list[list[str]], str | None]]:
+def csv_units(filename: str, content: bytes, include_zip: bool = True, include_bare: bool = True) -> Iterator[tuple[str | None, int, list[list[str]], str | None]]:
     """(member, member_idx, records, error) of each CSV in a landed object, one at a time.
 
     A unit that cannot be read has an error and no records.  An unreadable
-    archive has no units; the quarantine of inputs reports it.
+    archive gives one unit without a name.
     """
     low = filename.lower()
     if low.endswith(".zip") and include_zip:
         try:
             members = iter_members(content, True)
             first = next(members, None)
-        except Exception:
+        except Exception as e:
+            yield None, -1, [], f"unreadable archive: {e}"
             return
         members = itertools.chain([] if first is None else [first], members)
         found = ((name, i, data, err) for i, name, _size, ext, data, err in members if ext == "csv")
@@ -157,17 +156,19 @@ def csv_units(filename: str, content: bytes, include_zip: bool = True, include_b
         yield name, i, records, err
 
 
-def _csv_units_fn(include_zip: bool, include_bare: bool, carry: list[str]):
-    cols = ["file_id", "member", "member_idx", "row_idx", "cells", *carry]
+def _csv_units_fn(include_zip: bool, include_bare: bool, carry: list[str], with_errors: bool):
+    cols = ["file_id", "member", "member_idx", "row_idx", "cells", *carry, *(["error"] if with_errors else [])]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[tuple] = []
         for pdf in batches:
             extras = zip(*[pdf[c] for c in carry]) if carry else itertools.repeat(())
             for fid, fname, content, kept in zip(pdf["file_id"], pdf["filename"], pdf["content"], extras):
-                for name, idx, records, _ in csv_units(fname, bytes(content), include_zip, include_bare):
+                for name, idx, records, error in csv_units(fname, bytes(content), include_zip, include_bare):
+                    if with_errors and error:
+                        out.append((fid, name, idx, -1, None, *kept, error))
                     for r, cells in enumerate(records):
-                        out.append((fid, name, idx, r, cells, *kept))
+                        out.append((fid, name, idx, r, cells, *kept, None) if with_errors else (fid, name, idx, r, cells, *kept))
                         if len(out) >= BATCH_ROWS:
                             yield pd.DataFrame(out, columns=cols)
                             out = []
@@ -181,7 +182,7 @@ def unreadable_csv_units(landed: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             bad = [(fid, name, err) for fid, fname, content in zip(pdf["file_id"], pdf["filename"], pdf["content"])
-                   for name, _i, _records, err in csv_units(fname, bytes(content)) if err]
+                   for name, _i, _records, err in csv_units(fname, bytes(content)) if err and name is not None]
             yield pd.DataFrame(bad, columns=["file_id", "member", "error"])
 
     src = landed.filter(F.lower("filename").endswith(".zip") | F.lower("filename").endswith(".csv"))
@@ -189,24 +190,23 @@ def unreadable_csv_units(landed: DataFrame) -> DataFrame:
 
 
 def scan_csv_lines(landed: DataFrame, include_zip: bool = True, include_bare: bool = True,
-                   carry: list[str] | None = None) -> DataFrame:
+                   carry: list[str] | None = None, with_errors: bool = False) -> DataFrame:
     """Every CSV record of CSV members of readable ZIPs and of bare CSV objects.
 
     ``member`` is the member's stored name, or the object's file name for a
     bare CSV (``member_idx`` -1); ``row_idx`` counts records from 0 in file order.
     ``carry`` names landed columns copied onto every line, so per-object facts
-    such as the arrival time need no join back to the objects.
+    such as the arrival time need no join back to the objects.  ``with_errors``
+    adds a row with ``row_idx`` -1 and an ``error`` for each unit, or archive,
+    that cannot be read, so that one pass gives both.
     """
     carry = list(carry or [])
     src = landed.filter(F.lower("filename").endswith(".zip") | F.lower("filename").endswith(".csv"))
     src = src.select("file_id", "filename", "content", *[c for c in carry if c not in ("file_id", "filename", "content")])
     schema = LINE_SCHEMA + "".join(f", {f.name} {f.dataType.simpleString()}" for f in src.schema.fields if f.name in carry)
-    return src.mapInPandas(_csv_units_fn(include_zip, include_bare, carry), schema)
-
-
-def landed_manifest(landed: DataFrame) -> DataFrame:
-    """The landed table without its bytes."""
-    return landed.drop("content").withColumn("ext", extension("filename"))
+    schema += ", error string" if with_errors else ""
+    carry = [f.name for f in src.schema.fields if f.name in carry]
+    return src.mapInPandas(_csv_units_fn(include_zip, include_bare, carry, with_errors), schema)
 
 
 def with_header(lines: DataFrame, facts: dict[str, Column] | None = None) -> DataFrame:

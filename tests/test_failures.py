@@ -65,11 +65,11 @@ def test_replayed_batch_reaches_the_lake(spark, data_dir, scratch_dir, monkeypat
     objects = spark.read.parquet(f"{data_dir}/sf0.001/landed_files.parquet")
     store = incremental.IncrementalLake(scratch_dir, None)
     with monkeypatch.context() as m:
-        m.setattr(incremental, "replace_months", lambda *_: 1 / 0)
+        m.setattr(incremental, "region_readings", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             store.process_objects(objects, 0)
     store.process_objects(objects, 0)
-    assert spark.read.parquet(f"{scratch_dir}/readings").count() > 0
+    assert incremental.current_readings(spark, scratch_dir).count() > 0
 
 
 def test_frequency_is_never_energy():
