@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +13,39 @@ from gridsettle.sinks.lake import run_folder
 from gridsettle.sources.tables import read_table
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Texts handed to Python at once where a task holds several times their size.
+FEW_ROWS = 1000
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "documents")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """``df`` written once to the shared folder of the session and read back.
 
     This cuts the lineage: later jobs read files that every executor can
     reach, so a lost executor costs no recomputation.  The shuffle files of the
-    write are dropped when it ends.
+    write are dropped when it ends.  ``batch_rows`` bounds how many rows Python
+    gets at once.
     """
     spark, path = df.sparkSession, run_folder(df.sparkSession, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with settings(spark, {SHUFFLE_CLEANUP: "true"} | ({BATCH_ROWS: str(batch_rows)} if batch_rows else {})):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before or "false")
     return spark.read.schema(df.schema).parquet(path)
 
 

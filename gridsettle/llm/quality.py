@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridsettle.llm.common import documents, sized_for_broadcast, stored
+from gridsettle.llm.common import FEW_ROWS, documents, sized_for_broadcast, stored
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -25,6 +25,8 @@ MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUP_LINES_PER_WORD = 0.05
 MAX_WORD_CHARS = 12
 BAD_HOST_RATE = 0.5
+#: Weight of the prior where hosts differ by no more than chance.
+STRONGEST = 1e6
 MAX_BROADCAST_HOSTS = 100_000
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
@@ -77,15 +79,30 @@ def soft_failed(c: Column) -> Column:
             | (c.word_chars > MAX_WORD_CHARS * c.n_words))
 
 
+def prior_strength(mean: float, spread: float, chance: float) -> float:
+    """How many documents the prior counts for.
+
+    ``spread`` is the mean squared distance of the hosts' rates from ``mean``, of
+    which ``chance`` (the mean of 1 / documents) is there even if all hosts are alike.
+    """
+    if not 0 < mean < 1 or chance >= 1:
+        return STRONGEST
+    alike = (spread / (mean * (1 - mean)) - chance) / (1 - chance)
+    return min(max(1 / alike - 1, 1.0), STRONGEST) if alike > 0 else STRONGEST
+
+
 def host_rates(checked: DataFrame) -> DataFrame:
     """Shrunk failure rate of each host from rows (host, failed).
 
-    The prior is a beta distribution with the mean and variance of the hosts' own rates.
+    The prior is a beta distribution with the hosts' mean and with the variance
+    that their rates have beyond what chance gives hosts of their sizes.
     """
     hosts = checked.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("bad"))
-    mean, var = hosts.agg(F.sum("bad") / F.sum("n"), F.var_pop(F.col("bad") / F.col("n"))).first()
-    mean, var = mean or 0.0, var or 0.0
-    strength = min(max(mean * (1 - mean) / var - 1, 1.0), 1e6) if var else 1e6
+    rate = F.col("bad") / F.col("n")
+    mean, square, first, chance = hosts.agg(F.sum("bad") / F.sum("n"), F.avg(rate * rate), F.avg(rate), F.avg(1 / F.col("n"))).first()
+    if mean is None:  # no documents
+        mean = square = first = chance = 0.0
+    strength = prior_strength(mean, square - 2 * mean * first + mean ** 2, chance)
     return hosts.select("host", "n", ((F.col("bad") + mean * strength) / (F.col("n") + strength)).alias("rate"))
 
 
@@ -106,7 +123,7 @@ def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
     A null text has no words and fails; an empty table stays empty.
     """
     measured = docs.select(F.struct(*[F.col(f"`{x}`") for x in docs.columns]).alias("doc"), F.col(host).cast("string").alias("host"), count_texts("text").alias("c"))
-    return verdicts(stored(measured, "quality-documents")).filter("kept").select("doc.*")
+    return verdicts(stored(measured, "quality-documents", FEW_ROWS)).filter("kept").select("doc.*")
 
 
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:

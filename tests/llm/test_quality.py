@@ -32,9 +32,41 @@ def test_bad_host_rejects_only_what_breaks_a_rule(spark):
 
 
 def test_rates_shrink_towards_the_corpus(spark):
-    rows = [("a", i < 50) for i in range(100)] + [("b", True)] + [("c", False)] * 20
+    rows = [("a", i < 50) for i in range(100)] + [("b", True)] + [("c", False)] * 20 + [(f"d{k}", False) for k in range(100) for _ in range(20)]
     rate = {r.host: r.rate for r in quality.host_rates(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
-    assert rate["c"] < rate["a"] < rate["b"] < 1
+    # One failure in one document says less than 50 in 100.
+    assert rate["c"] < rate["b"] < rate["a"] < 0.5
+
+
+def test_hosts_of_one_document_are_not_judged_by_it(spark):
+    words = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, words + " ###" * 3 if i % 10 == 0 else words, f"host{i}") for i in range(300)]
+    assert quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, source string")).count() == 300
+
+
+def test_report_equals_plain_rules(spark, data_dir):
+    """The registered job against counts in plain Python and the beta prior worked out host by host."""
+    tables = f"{data_dir}/sf0.01"
+    docs = {r.doc_id: r for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    want, hosts = {}, {}
+    for d, r in docs.items():
+        c = counts(r.text)
+        base = c[0] < 20 or 100 * c[4] > 30 * c[0]
+        soft = c[2] > 0.1 * c[0] or c[3] > 0.05 * c[0] or c[1] > 12 * c[0]
+        want[d] = c, base, soft
+        hosts.setdefault(r.source or "", []).append(base or soft)
+    mean = sum(map(sum, hosts.values())) / len(docs)
+    spread = sum((sum(h) / len(h) - mean) ** 2 for h in hosts.values()) / len(hosts)
+    chance = sum(1 / len(h) for h in hosts.values()) / len(hosts)
+    alike = (spread / (mean * (1 - mean)) - chance) / (1 - chance)
+    strength = min(max(1 / alike - 1, 1), 1e6) if alike > 0 else 1e6
+    rows = quality.quality_report(spark, tables).collect()
+    assert len(rows) == len(docs)
+    for r in rows:
+        c, base, soft = want[r.doc_id]
+        h = hosts[docs[r.doc_id].source or ""]
+        bad = (sum(h) + mean * strength) / (len(h) + strength) >= 0.5
+        assert ((r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words), r.base_failed, r.kept) == (c, base, not base and not (soft and bad))
 
 
 def test_odd_and_empty(odd_docs, no_docs):
