@@ -5,10 +5,11 @@ in the same piece of text, padded where the piece ends.  A ROLLUP over the
 window's columns then sums ever shorter prefixes, which gives the counts of all
 phrases, of all words, and of each language in one pass.
 
-A window also ends where two neighbouring words form a pair too rare to be in
-any phrase.  Pairs are counted in a fixed number of hash buckets for that: a
-bucket holds at least the occurrences of each of its pairs, so no frequent pair
-is lost, and one bit for each bucket is all that tasks need.
+Few windows have to be that long.  One also ends where its next two or three
+words are too rare together to be in any phrase.  That is known from counts in
+a fixed number of hash buckets: a bucket holds at least the occurrences of each
+sequence in it, so no frequent one is lost, and a bit for each bucket is all that
+tasks need.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridsettle.llm.common import documents, stored
+from gridsettle.llm.common import BATCH_ROWS, FEW_ROWS, documents, settings, stored
 from gridsettle.llm.words import Words, byte_kinds, slices
 
 MIN_COUNT = 30
@@ -32,9 +34,9 @@ INSIDE_PERCENT = 80
 SCALE = 2_000_000
 TOP = 2000
 BREAKS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
-#: Buckets for pairs of words: 2**26 bits are 8 MB, whatever the size of the corpus.
+#: Hash buckets for short sequences: 2**26 bits are 8 MB, whatever the size of the corpus.
 BUCKET_BITS = 26
-SLICE_BYTES = 1 << 23
+BITMAP = 32768
 NO_LANGUAGE = "und"
 COLUMNS = [f"w{k}" for k in range(1, LONGEST + 1)]
 WIDE = "decimal(20,0)"
@@ -54,38 +56,65 @@ class _Texts:
         languages = batch.column(0).dictionary_encode()
         self.languages = languages.dictionary
         self.language = np.repeat(languages.indices.to_numpy(zero_copy_only=False), np.diff(words.rows))
-        self.joined = words.pieces[1:] == words.pieces[:-1]
+        #: Whether the next word belongs to the same piece.
+        self.joined = np.append(words.pieces[1:] == words.pieces[:-1], False)[:len(self.numbers)]
 
-    def pair_buckets(self) -> np.ndarray:
-        """Bucket of each word and the next one."""
-        hashes, languages = (np.fromiter(map(xxhash.xxh64_intdigest, x.to_pylist()), np.uint64, len(x)) for x in (self.distinct, self.languages))
-        first = _mixed(hashes[self.numbers[:-1]] + languages[self.language[:-1]]) * np.uint64(0x9E3779B97F4A7C15)
-        return (_mixed(first + hashes[self.numbers[1:]]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+    def buckets(self, longest: int) -> list[np.ndarray]:
+        """Bucket of each word, and of the sequences of up to ``longest`` words that start there."""
+        words, languages = (np.fromiter(map(xxhash.xxh64_intdigest, x.to_pylist()), np.uint64, len(x)) for x in (self.distinct, self.languages))
+        words = words[self.numbers]
+        hashes = [_mixed(words + languages[self.language])]
+        for k in range(1, longest):
+            hashes.append(_mixed(hashes[-1] * np.uint64(0x9E3779B97F4A7C15) + np.roll(words, -k)))
+        return [(h >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) for h in hashes]
+
+
+def _marked(bits: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    return (bits[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _frequent(found: _Texts, bits: np.ndarray, word: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words may be in phrases, and which of them may be followed there by the next one."""
+    known = _marked(bits, word)
+    return known, found.joined & known & np.roll(known, -1) & _marked(bits, pair)
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[_Texts]:
     for batch in batches:
         at = 0
-        for texts in slices(batch.column(1), SLICE_BYTES):
+        for texts in slices(batch.column(1)):
             yield _Texts(batch.slice(at, len(texts)))
             at += len(texts)
 
 
-def frequent_pairs(texts: DataFrame, min_count: int) -> bytes:
-    """A bit for each bucket, set where its pairs of words occur at least ``min_count`` times together."""
+def frequent_buckets(texts: DataFrame, min_count: int, short: Broadcast | None = None) -> Broadcast:
+    """A bit for each bucket, set where its sequences occur at least ``min_count`` times together.
+
+    First for words and pairs; given the bits of these as ``short``, for three
+    words whose pairs are both frequent.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _batches(batches):
-            buckets, n = np.unique(found.pair_buckets()[found.joined], return_counts=True)
+            if short is None:
+                word, pair = found.buckets(2)
+                wanted = np.concatenate([word, pair[found.joined]])
+            else:
+                word, pair, triple = found.buckets(3)
+                follows = _frequent(found, np.frombuffer(short.value, np.uint8), word, pair)[1]
+                wanted = triple[follows & np.roll(follows, -1)]
+            buckets, n = np.unique(wanted, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(n)], ["bucket", "n"])
 
     frequent = texts.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-    # At most 2**26 buckets come back, as bitmaps of 32,768 each.
-    parts = frequent.select(F.floor(F.col("bucket") / 32768).cast("int").alias("part"), (F.col("bucket") % 32768).cast("long").alias("bit"))
+    # However many buckets there are, they come back as 2,048 bitmaps at most.
+    parts = frequent.select(F.floor(F.col("bucket") / BITMAP).cast("int").alias("part"), (F.col("bucket") % BITMAP).cast("long").alias("bit"))
     bits = np.zeros((1 << BUCKET_BITS) // 8, np.uint8)
-    for row in parts.groupBy("part").agg(F.call_function("bitmap_construct_agg", F.col("bit")).alias("bits")).toLocalIterator():
-        bits[row.part * 4096:(row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
-    return bits.tobytes()
+    with settings(texts.sparkSession, {BATCH_ROWS: str(FEW_ROWS)}):
+        rows = parts.groupBy("part").agg(F.call_function("bitmap_construct_agg", F.col("bit")).alias("bits")).collect()
+    for row in rows:
+        bits[row.part * BITMAP // 8:(row.part + 1) * BITMAP // 8] = np.frombuffer(row.bits, np.uint8)
+    return texts.sparkSession.sparkContext.broadcast(bits.tobytes())
 
 
 def _numbered_pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -94,24 +123,25 @@ def _numbered_pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def longest_windows(texts: DataFrame, min_count: int) -> DataFrame:
-    """(lang, w1 to w4, n): how often each longest window occurs; missing words at its end are null."""
-    spark = texts.sparkSession
-    pairs = spark.sparkContext.broadcast(frequent_pairs(texts, min_count))
+    """(lang, w1 to w4, n): how often each longest window occurs; missing words at its end are null.
+
+    A word too rare for any phrase is a window of nulls only.
+    """
+    short = frequent_buckets(texts, min_count)
+    triples = frequent_buckets(texts, min_count, short)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(pairs.value, np.uint8)
+        short_bits, triple_bits = (np.frombuffer(x.value, np.uint8) for x in (short, triples))
         for found in _batches(batches):
-            size = len(found.numbers)
-            if not size:
+            if not len(found.numbers):
                 continue
-            buckets = found.pair_buckets()
-            follows = np.zeros(size, bool)
-            follows[:-1] = found.joined & (bits[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1).astype(bool)
+            word, pair, triple = found.buckets(3)
+            known, follows = _frequent(found, short_bits, word, pair)
+            goes_on = follows & np.roll(follows, -1) & _marked(triple_bits, triple)
             padding = len(found.distinct)
-            window, going = [found.numbers.astype(np.int64)], follows
-            for k in range(1, LONGEST):
+            window = [np.where(known, found.numbers, padding)]
+            for k, going in enumerate([follows, goes_on, goes_on & np.roll(goes_on, -1)], 1):
                 window.append(np.where(going, np.roll(found.numbers, -k), padding))
-                going = going & np.roll(follows, -k)
             # Most windows are single words, which a plain count settles.
             for some in (~follows, follows):
                 columns = [w[some] for w in window[:LONGEST if some is follows else 1]]
@@ -174,7 +204,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, in
     mostly occur inside one longer phrase are left out.  An empty table, or one
     without frequent phrases, gives no rows.
     """
-    counts = stored(phrase_counts(docs, min_count), "phrase-counts")
+    counts = stored(phrase_counts(docs, min_count), "phrase-counts", FEW_ROWS)
     candidates = counts.filter(F.size("words") > 1).select("lang", "words", F.array_join("words", " ").alias("phrase"), F.col("f").alias("a"))
     scored = _cuts(candidates, counts.filter(F.size("words").between(1, LONGEST - 1))).join(_covered(candidates), ["lang", "phrase"], "left")
     covered = F.lit(100).cast(WIDE) * F.col("most").cast(WIDE) >= F.lit(inside_percent).cast(WIDE) * F.col("a").cast(WIDE)
