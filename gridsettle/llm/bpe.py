@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsettle.llm.common import documents
+from gridsettle.llm.common import FEW_ROWS, documents, stored
 
 #: The public split pattern that goes with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +32,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 CHUNK_CHARS = 1 << 15
-REMEMBERED = 1_000_000
+#: Memory for remembered units, and what each takes besides its text and ids.
+REMEMBERED_BYTES, ENTRY_BYTES = 48 << 20, 200
 #: Marks that never share a token with a letter or digit before them.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 
@@ -42,11 +43,11 @@ def ranks_path() -> str:
 
 
 class _Units(dict):
-    """Ids of each unit as bytes; short units are remembered, up to a bound."""
+    """Ids of each unit as bytes; short units are remembered, up to a bound of memory."""
 
     def __init__(self, encoding: tiktoken.Encoding):
         super().__init__()
-        self.encoding = encoding
+        self.encoding, self.held = encoding, 0
 
     def __missing__(self, unit: str) -> bytes:
         core = unit.rstrip(MARKS)
@@ -55,8 +56,10 @@ class _Units(dict):
         else:
             ids = np.array(self.encoding.encode_ordinary(unit), np.int32).tobytes()
         if len(unit) <= 64:
-            if len(self) >= REMEMBERED:
+            self.held += len(unit) + len(ids) + ENTRY_BYTES
+            if self.held > REMEMBERED_BYTES:
                 self.clear()
+                self.held = 0
             self[unit] = ids
         return ids
 
@@ -132,7 +135,8 @@ def encode_documents(docs: DataFrame, path: str | None = None, chunk_chars: int
 def encoding_report(spark: SparkSession, tables: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
     encoded = encode_documents(documents(spark, tables))
-    return encoded.select(
+    digests = encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decoder(ranks_path())("ids"), 256).alias("decoded_sha256"))
+    return stored(digests, "token-digests", FEW_ROWS)
