@@ -21,10 +21,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridsettle.llm.common import documents, sized_for_broadcast, stored
+from gridsettle.llm.common import FEW_ROWS, documents, sized_for_broadcast, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -157,10 +157,10 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int
     estimate, shared = _pair_functions()
     a, b = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}")) for x in "ab")
     likely = pairs.join(a, "a").join(b, "b").filter(estimate("r_a", "r_b", "n_a", "n_b") >= percent / 100 - MARGIN)
-    likely = stored(likely.select("a", "b", "n_a", "n_b"), "likely-pairs")
+    likely = stored(likely.select("a", "b", "n_a", "n_b"), "likely-pairs", FEW_ROWS)
     a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
     tested = likely.join(a, "a").join(b, "b").withColumn("shared", shared("s_a", "s_b"))
-    return stored(tested.filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"), "near-pairs")
+    return stored(tested.filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"), "near-pairs", FEW_ROWS)
 
 
 def block_links(nodes: np.ndarray, roots: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -204,17 +204,17 @@ def _grouped(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """The stored rows (doc, row, n and sketch), and (row, root) for each of them."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), sketches(F.col("text")).alias("s"))
     # The row number is stored with the rows, so it stays the same whenever they are read.
-    rows = stored(rows.select("doc", "s.*", F.monotonically_increasing_id().alias("row")), "sketches")
+    rows = stored(rows.select("doc", "s.*", F.monotonically_increasing_id().alias("row")), "sketches", FEW_ROWS)
     classes = rows.filter("n > 0").groupBy("set_key").agg(F.min("row").alias("node"))
     classes = stored(classes, "equal-sets")
     nodes = rows.select(F.col("row").alias("node"), "n", "registers", "bands").join(classes.select("node"), "node", "left_semi")
 
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    full = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    members = stored(entries.join(full, "bucket"), "bucket-members")
+    # Counted where they already lie, so the entries are shuffled once.
+    members = stored(entries.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).filter("members > 1"), "bucket-members")
     met = members.groupBy("node").agg(F.sum("members").alias("met"))
     nodes = stored(nodes.drop("bands").join(met, "node"), "candidates")
-    sets = stored(rows.select(F.col("row").alias("node"), "doc.text").join(sized_for_broadcast(nodes.select("node"), MAX_BROADCAST_ROWS), "node", "left_semi").select("node", shingle_sets(F.col("text")).alias("shingles")), "candidate-sets")
+    sets = stored(rows.select(F.col("row").alias("node"), "doc.text").join(sized_for_broadcast(nodes.select("node"), MAX_BROADCAST_ROWS), "node", "left_semi").select("node", shingle_sets(F.col("text")).alias("shingles")), "candidate-sets", FEW_ROWS)
 
     centres = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("top")).select("bucket", F.col("top.node").alias("centre"))
     stars = members.join(centres, "bucket").filter("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
