@@ -26,18 +26,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsettle.llm.common import documents, stored
+from gridsettle.llm.common import FEW_ROWS, documents, stored
 
 LENGTH, ANCHOR = 50, 16
 #: Bytes hashed at once; longer texts are taken in pieces that overlap by less than one string.
-PIECE = 1 << 21
+PIECE = 1 << 18
 PLACE_BITS = np.uint64(24)
-PART_BYTES = 1 << 26
+PART_BYTES = 1 << 24
 LEAST_PARTS = 16
 NO_DOC_ID = 2**63 - 1
 FACTOR = 0x9E3779B97F4A7C15
 #: An entry: rank keys, document, first position and how many more positions follow it.
-FIELDS = {"key": np.uint64, "cover": np.uint64, "doc_id": np.int64, "text_key": np.int64, "start": np.int64, "more": np.uint8}
+FIELDS = {"key": np.uint64, "cover": np.uint64, "doc_id": np.int64, "text_key": np.int64, "start": np.int32, "more": np.uint8}
 ENTRIES = "part int, settled boolean, " + ", ".join(f"`{f}` binary" for f in FIELDS)
 RUNS = "doc_id long, text_key long, removed array<long>, open array<long>"
 
@@ -136,6 +136,7 @@ def _resolve(group: pa.Table) -> pa.Table:
     for done in (False, True):
         rows = group.filter(pc.equal(group["settled"], done))
         e = {f: np.frombuffer(b"".join(rows[f].to_pylist()), kind) for f, kind in FIELDS.items()}
+        e["start"] = e["start"].astype(np.int64)
         if len(e["start"]):
             order, settled, is_open = (np.arange(len(e["start"])), np.ones(len(e["start"]), bool), np.zeros(len(e["start"]), bool)) if done else _ranked(e)
             kept = settled | is_open
@@ -194,10 +195,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             if gathered:
                 yield from _sent(_single(gathered), parts)
 
-    first = stored(texts.mapInArrow(by_anchor, ENTRIES).groupBy("part").applyInArrow(_resolve, RUNS), "shared-anchors")
+    first = stored(texts.mapInArrow(by_anchor, ENTRIES).groupBy("part").applyInArrow(_resolve, RUNS), "shared-anchors", FEW_ROWS)
     still = first.filter(F.size("open") > 0).groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("open")).alias("open"))
     second = texts.join(still, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "open").mapInArrow(by_position, ENTRIES)
-    second = stored(second.groupBy("part").applyInArrow(_resolve, RUNS), "shared-strings")
+    second = stored(second.groupBy("part").applyInArrow(_resolve, RUNS), "shared-strings", FEW_ROWS)
     both = first.union(second).filter(F.size("removed") > 0)
     return both.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("removed")).alias("runs"))
 
