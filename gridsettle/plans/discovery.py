@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridsettle.functions import rules
 from gridsettle.functions.text import base_name, monday_of
 from gridsettle.operators import discovery as D
+from gridsettle.operators import manifest as M
 from gridsettle.sinks import lake as K
 from gridsettle.sources.tables import read_table
 
@@ -35,11 +36,15 @@ def extract_links(spark: SparkSession, base: str) -> DataFrame:
     return links(spark, base).select("page_id", "link_idx", "href", "text", "filename")
 
 
-def resolved_links(spark: SparkSession, base: str) -> DataFrame:
-    lk = links(spark, base)
+def with_address(lk: DataFrame) -> DataFrame:
+    """Links with the absolute address as ``url`` and that of their page as ``page_url``."""
     return lk.withColumn("page_url", F.col("url")).withColumn("url", D.resolve_url(F.col("href"), F.col("page_url")))
 
 
+def resolved_links(spark: SparkSession, base: str) -> DataFrame:
+    return with_address(links(spark, base))
+
+
 def resolve_urls(spark: SparkSession, base: str) -> DataFrame:
     return resolved_links(spark, base).select("page_id", "link_idx", "href", "url")
 
@@ -273,6 +278,52 @@ def record_processed(todo: DataFrame, ledger: DataFrame, path: str, processed_at
     K.append_new(rows.select(*[F.col(f.name).cast(f.dataType) for f in ledger.schema.fields]), path, ["file_key"])
 
 
+# ---------------------------------------------------------------------------
+PROFILE_REGIONS = {"north": "NRLDC", "east": "ERLDC", "west": "WRPC", "south": "SRPC", "northeast": "NERPC"}
+
+
+def storage_name(url: Column) -> Column:
+    """File name that an address ends in; supporting files, whose name recurs every week, keep their week's folder."""
+    path = F.regexp_replace(url, r"(?s)[?#].*$", "")
+    name = F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.when(F.lower(name).contains("supporting_files"), F.regexp_extract(path, r"([^/]*/[^/]*)$", 1)).otherwise(name)
+
+
+def missing_files(links: DataFrame, held: DataFrame, probes: DataFrame) -> DataFrame:
+    """Listed files that are not held, one row per region and name (case ignored).
+
+    ``links`` has (region, url, page_id, link_idx, fetched_at) and ``held``
+    (region, filename).  Spelling and address are those of the page fetched
+    last.  Links are summed up per file before they meet the other tables.
+    """
+    named = links.withColumn("name", storage_name(F.col("url"))).withColumn("file", F.lower("name"))
+    latest = F.struct("fetched_at", "page_id", (-F.col("link_idx")).alias("first"))
+    files = named.groupBy("region", "file").agg(
+        F.max_by(F.struct("name", "url"), latest).alias("last"), F.min("fetched_at").alias("first_listed"),
+        F.max("fetched_at").alias("last_listed"), F.count_distinct("page_id").alias("pages"))
+    have = held.select("region", F.lower("filename").alias("file")).distinct()
+    missing = files.join(have, ["region", "file"], "left_anti").select("region", "last.*", "first_listed", "last_listed", "pages")
+    status = latest_probes(probes).select("url", F.col("status").cast("int").alias("probe_status"))
+    return missing.join(status, "url", "left").select(
+        "region", "name", "url", "first_listed", "last_listed", "pages", "probe_status")
+
+
+def download_queue(spark: SparkSession, base: str) -> DataFrame:
+    """Settlement files that listing pages publish and that were never landed, decoded or recorded.
+
+    Links in comments and scripts are left out.  Files whose address answered
+    badly stay listed, with the status of its latest probe.
+    """
+    pages = D.unwrap_json_pages(read_table(spark, base, "listing_pages"), carry=("fetched_at",))
+    found = D.filter_data_links(with_address(D.extract_links(pages, visible=True)).filter("url is not null"))
+    regions = F.create_map(*[F.lit(x) for pair in PROFILE_REGIONS.items() for x in pair])
+    landed = M.tag_region(read_table(spark, base, "landed_files").select("path", "filename"))
+    held = landed.select(F.col("region_tag").alias("region"), "filename").unionByName(
+        read_table(spark, base, "sheet_grid").select("region", F.col("workbook").alias("filename")).distinct()).unionByName(
+        read_table(spark, base, "file_ledger").select("region", "filename"))
+    return missing_files(found.withColumn("region", regions[F.col("profile")]), held, read_table(spark, base, "url_probes"))
+
+
 # Answered addresses, and for north the first per week by revision suffix, in
 # DuckDB SQL over url_probes: used by the tests as an independent statement of first_available.
 FIRST_AVAILABLE_SQL = r"""

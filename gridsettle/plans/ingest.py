@@ -485,8 +485,8 @@ def ingest_northeast(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # North: NRLDC supporting workbooks, one row per station and day, Block1..Block96 across.
-def north_sheet_rows(rows: DataFrame) -> DataFrame:
-    """Data rows of kept north sheets with their sheet's header facts, all from sheet windows.
+def north_sheet_rows(rows: DataFrame, routes: tuple[str, ...] = ("station", "rate")) -> DataFrame:
+    """Data rows of north sheets on ``routes`` with their sheet's header facts, all from sheet windows.
 
     The header is the first anchor row, else the first row that names Block1; from it, once per sheet, come the
     date and station columns, the Block1..Block96 positions and the sheet's
@@ -502,7 +502,7 @@ def north_sheet_rows(rows: DataFrame) -> DataFrame:
         F.min(F.when(names_blocks, F.col("row_idx"))).over(whole)))
     on_header = F.col("row_idx") == F.col("header_row_idx")
     date_col, stn_col = T.key_column_exprs(F.col("cells"))
-    kept, route, rate = T.route_exprs(F.col("sheet"))
+    _, route, rate = T.route_exprs(F.col("sheet"))
     blocks = F.filter(
         F.transform(F.col("cells"), lambda h, i: F.struct(
             F.regexp_extract(strip_ws(h), r"(?i)^block\s*([0-9]+)$", 1).alias("b"), i.alias("i"))),
@@ -510,12 +510,12 @@ def north_sheet_rows(rows: DataFrame) -> DataFrame:
     )
     facts = F.when(on_header, F.struct(
         date_col.alias("date_col"), stn_col.alias("station_col"), blocks.alias("blocks"),
-        kept.alias("kept"), route.alias("route"), rate.alias("rate_type"),
+        route.alias("route"), rate.alias("rate_type"),
         R.other_headers(F.col("cells"), F.concat(F.array(date_col.cast("int"), stn_col.cast("int")), blocks["i"])).alias("others"),
     ))
     r = r.withColumn("_h", F.min_by(facts, F.when(on_header, F.col("grid_row_id"))).over(whole))
     r = r.filter(
-        F.col("_h.kept") & F.col("_h.route").isin("station", "rate") & F.col("_h.station_col").isNotNull()
+        F.col("_h.route").isin(*routes) & (F.col("_h.station_col").isNotNull() | (F.col("_h.route") == "frequency"))
         & (F.col("row_idx") > F.col("header_row_idx"))
     )
     return r.select(*rows.columns, *[F.col(f"_h.{c}").alias(c) for c in ["date_col", "station_col", "blocks", "route", "rate_type", "others"]])
@@ -534,6 +534,30 @@ def north_station_rows(sheet_grid: DataFrame, workbooks: DataFrame) -> DataFrame
     return body.withColumn("date", parse_day_first(F.get(F.col("cells"), F.col("date_col")))).filter(F.col("date").isNotNull())
 
 
+def governing_north_workbooks(sheet_grid: DataFrame) -> DataFrame:
+    """(workbook_path, revision) of the NRLDC workbook that governs each week."""
+    wb = sheet_grid.filter(F.col("region") == "NRLDC").groupBy("workbook_path", "region").agg(F.max("modified").alias("modified"))
+    return M.latest_revision(wb).filter("kept").select("workbook_path", "revision")
+
+
+def north_frequency(sheet_grid: DataFrame) -> DataFrame:
+    """The grid's frequency per (date, block), from the Frequency sheets of the governing NRLDC workbooks.
+
+    Their rows have a date but no station.  A block stated by several rows is
+    taken from the first that has a value for it.
+    """
+    from gridsettle.functions.text import parse_day_first, parse_number
+
+    rows = sheet_grid.filter((F.col("region") == "NRLDC") & F.col("decode_error").isNull() & F.lower("sheet").contains("frequency"))
+    rows = rows.join(governing_north_workbooks(sheet_grid), "workbook_path").select(
+        "grid_row_id", *SHEET, "sheet", "row_idx", "cells").repartition(*SHEET)
+    body = north_sheet_rows(rows, ("frequency",)).withColumn("date", parse_day_first(F.get(F.col("cells"), F.col("date_col"))))
+    stated = body.filter("date is not null").select("date", "row_idx", "workbook_path", "sheet", "cells", F.explode("blocks").alias("bk")).select(
+        "date", F.col("bk.b").cast("int").alias("block"), parse_number(F.get(F.col("cells"), F.col("bk.i"))).alias("frequency_hz"),
+        F.struct("row_idx", "workbook_path", "sheet").alias("place"))
+    return stated.filter("frequency_hz is not null").groupBy("date", "block").agg(F.min_by("frequency_hz", "place").alias("frequency_hz"))
+
+
 def north_readings(sheet_grid: DataFrame, aliases: DataFrame) -> DataFrame:
     """Station readings (one per block) of the governing NRLDC workbook of each week, with geography."""
     from gridsettle.functions.text import parse_number
@@ -541,9 +565,7 @@ def north_readings(sheet_grid: DataFrame, aliases: DataFrame) -> DataFrame:
     from gridsettle.operators.stations import apply_aliases
 
     g = sheet_grid.filter(F.col("region") == "NRLDC")
-    wb = g.groupBy("workbook_path", "region").agg(F.max("modified").alias("modified"))
-    kept = M.latest_revision(wb).filter("kept").select("workbook_path", "revision")
-    body = north_station_rows(g, kept)
+    body = north_station_rows(g, governing_north_workbooks(g))
     body = body.withColumn("extras", R.extras(F.col("cells"), F.col("others")))
     ex = body.select(
         "workbook_path", "sheet", "row_idx", "name", "date", "route", "rate_type", "cells", "revision",
@@ -574,3 +596,39 @@ def ingest_north(spark: SparkSession, base: str) -> DataFrame:
         "workbook_path", "sheet", "row_idx", "block", "station", "station_name", "date", "data_type", "value",
         "revision", "state", "state_group", "match_tier", "aliased", "year", "month", "landed_at", "extras",
     )
+
+
+#: Columns of the north master dataset and the sheets behind them, the first of which gives a station's geography.
+MASTER_SHEETS = {
+    "dc": "DC_Stations", "act_inj_gen": "Act_Inj_Gen_Stations", "gs": "GS_Stations",
+    "normal_rate": "Normal_Rate", "reference_rate": "Reference_Rate", "contract_rate": "Contract_Rate",
+}
+
+
+def side_by_side(readings: DataFrame, frequency: DataFrame) -> DataFrame:
+    """North readings with one row per station, date and block, the value of each sheet in its own column.
+
+    ``frequency`` (date, block, frequency_hz) is added where it is known and makes no rows of its own.
+    """
+    labels = {sheet: label for sheet, label in rules.NORTH_RATE_SHEETS}
+    types = [labels.get(sheet, sheet) for sheet in MASTER_SHEETS.values()]
+    place = F.array_position(F.array(*map(F.lit, types)), F.col("data_type"))
+    values = [F.max(F.when(F.col("data_type") == t, F.col("value"))).alias(c) for c, t in zip(MASTER_SHEETS, types)]
+    slots = readings.filter(F.col("data_type").isin(*types)).groupBy("station", "date", "block").agg(
+        *values, F.min_by(F.struct("state", "state_group"), place).alias("geography"))
+    sources = sum((F.col(c).isNotNull().cast("int") for c in MASTER_SHEETS), F.lit(0))
+    return slots.join(frequency, ["date", "block"], "left").select(
+        "station", "date", "block", *MASTER_SHEETS, "frequency_hz", sources.alias("sources"), "geography.*")
+
+
+def north_master_dataset(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Writes all sheets of the north stations, with rates, grid frequency and geography, as one table; returns it.
+
+    The table lies under ``path``, which must be new, by year and month.
+    """
+    sheet_grid = grid(spark, base, "NRLDC")
+    master = side_by_side(north_readings(sheet_grid, read_table(spark, base, "station_aliases")), north_frequency(sheet_grid))
+    stored = R.with_period(master)
+    target = path or K.run_folder(spark, "north_master_dataset")
+    stored.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(target)
+    return spark.read.schema(stored.schema).parquet(target).select(*master.columns)

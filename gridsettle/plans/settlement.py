@@ -11,6 +11,7 @@ from gridsettle.operators import manifest as M
 from gridsettle.operators.stations import canonical_station, is_state_row
 from gridsettle.plans import ingest as I
 from gridsettle.plans.reports import keep_first
+from gridsettle.sinks import lake as K
 from gridsettle.sources.tables import grid, read_table
 
 BLOCKS_PER_DAY = 96
@@ -171,3 +172,56 @@ def state_deviation_trend(spark: SparkSession, base: str) -> DataFrame:
     change = F.when(follows, F.col("deviation_pct") - F.lag("deviation_pct").over(months))
     return trend.select("state", "state_group", "month", "stations", "actual_mwh", "schedule_mwh", "deviation_mwh", "deviation_pct",
                         "over_blocks", "under_blocks", change.alias("pct_change"))
+
+
+# ---------------------------------------------------------------------------
+#: Energies in MWh may differ by this much from what the other columns give.
+TOLERANCE_MWH = 0.01
+PUBLISHED = ["date", "time", "block", "actual_mwh", "schedule_mwh", "deviation_mwh", "dsm_payable_rs", "dsm_receivable_rs"]
+
+
+def contradictions() -> dict[str, Column]:
+    """Checks of one reading: true if its figures contradict each other, null if it lacks one of them."""
+    off = F.col("deviation_mwh") - (F.col("actual_mwh") - F.col("schedule_mwh"))
+    clock = r"^([01][0-9]|2[0-3]):([0-5][0-9])"
+    minute = F.regexp_extract("time", clock, 1).try_cast("int") * 60 + F.regexp_extract("time", clock, 2).try_cast("int")
+    both = F.col("dsm_payable_rs").isNotNull() & F.col("dsm_receivable_rs").isNotNull()
+    return {
+        "deviation": F.round(F.abs(off), 6) > TOLERANCE_MWH,
+        "charges": F.when(both, (F.col("dsm_payable_rs") > 0) & (F.col("dsm_receivable_rs") > 0)),
+        "time": F.when(F.col("block").between(1, BLOCKS_PER_DAY), minute != (F.col("block") - 1) * 15),
+    }
+
+
+def check_readings(readings: DataFrame) -> DataFrame:
+    """``readings`` once for each check that applies to them, as ``check_name`` and ``fails``."""
+    checks = F.array(*[F.struct(F.lit(name).alias("check_name"), fails.alias("fails")) for name, fails in contradictions().items()])
+    return readings.select("*", F.inline(F.filter(checks, lambda c: c["fails"].isNotNull())))
+
+
+def validate_readings(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """How many readings of each station were checked for contradicting figures, and how many failed.
+
+    Charges both owed and due, a deviation that is not actual less scheduled
+    energy, and times that are not the start of their block.  The failing
+    readings are written to ``path``, which must be new, with their source
+    and the name of the check.
+    """
+    landed = read_table(spark, base, "landed_files")
+    line = ["source_file", "member", F.col("line_no").cast("long").alias("line_no")]
+    parts = {
+        "WRPC": I.west_readings(landed).select("station", *line, *PUBLISHED),
+        "SRPC": I.south_readings(landed).select("station", *line, *PUBLISHED),
+        "ERLDC": I.east_readings(grid(spark, base, "ERLDC")).select(
+            "station", F.col("workbook_path").alias("source_file"), F.col("sheet").alias("member"),
+            F.col("row_idx").cast("long").alias("line_no"), *PUBLISHED),
+    }
+    readings = None
+    for region, part in parts.items():
+        part = part.withColumn("station", F.nullif(common_station(), F.lit(""))).withColumn("region", F.lit(region))
+        readings = part if readings is None else readings.unionByName(part)
+    readings = K.staged(readings, "readings-to-check")
+    checked = check_readings(readings)
+    checked.filter("fails").drop("fails").write.partitionBy("region", "check_name").parquet(path or K.run_folder(spark, "contradictions"))
+    return checked.groupBy("region", "station", "check_name").agg(
+        F.count(F.lit(1)).alias("checked"), F.count_if("fails").alias("failed"))

@@ -80,3 +80,44 @@ def test_ingests_store_readings_and_unreadable_inputs(spark, data_dir, scratch_d
     bad = spark.read.parquet(f"{scratch_dir}/quarantine").count()
     assert job(spark, tables, scratch_dir).count() == first == spark.read.parquet(f"{scratch_dir}/readings").filter(f"region = '{region}'").count() > 0
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == bad
+
+
+def test_north_sheets_stand_side_by_side(spark, scratch_dir):
+    week = "raw/NRLDC/030325-090325(WK-49)"
+    blocks = ["Block1", "Block2"]
+    banner = ["NORTHERN REGIONAL POWER COMMITTEE"]
+    actual = [banner, ["Stn_Name", "Stn_Gen_Date", *blocks], ["Alpha STPP", "03/03/2025", "1", "NA"], ["ALPHA STPP", "04/03/2025", "3", "4"]]
+    rate = [banner, ["Area_Code", "Stn_Contract_Date", *blocks], ["Alpha STPP", "03/03/2025", "7", None]]
+    hertz = [banner, ["Frequency_Date", *blocks], ["03/03/2025", "NA", "50.1"], ["03/03/2025", "49.9", "50.2"], ["05/03/2025", "50", "50"]]
+    rows = sheet_rows(f"{week}/Supporting_files.xls", "NRLDC", datetime(2025, 3, 20), [("Frequency", [banner, ["Frequency_Date", *blocks], ["04/03/2025", "1", "1"]])])
+    rows += sheet_rows(f"{week}/Supporting_files_r1.xls", "NRLDC", datetime(2025, 3, 21), [("Contract_Rate", rate), ("Act_Inj_Gen_Stations", actual), ("Frequency", hertz)])
+    spark.createDataFrame(rows, GRID).write.parquet(f"{scratch_dir}/sheet_grid.parquet")
+    spark.createDataFrame([], "alias string, target string").write.parquet(f"{scratch_dir}/station_aliases.parquet")
+    found = ingest.north_master_dataset(spark, scratch_dir, f"{scratch_dir}/master")
+    assert sorted((r.date.day, r.block, r.act_inj_gen, r.contract_rate, r.dc, r.frequency_hz, r.sources) for r in found.collect()) == [
+        (3, 1, 1.0, 7.0, None, 49.9, 2), (3, 2, None, None, None, 50.1, 0), (4, 1, 3.0, None, None, None, 1), (4, 2, 4.0, None, None, None, 1)]
+    assert spark.read.parquet(f"{scratch_dir}/master").count() == 4
+
+
+def test_contradicting_readings_fail_their_checks(spark):
+    rows = [
+        ("00:00-00:15", 1, 5.0, 3.0, 2.01, 1, 0),  # off by exactly the tolerance
+        ("00:15", 3, 5.0, 3.0, 2.011, 1, 1),
+        ("23:45:00", 96, 5.0, None, 2.0, None, 1),
+        ("24:00", 96, None, None, None, None, None),
+        ("00:00", 97, 1.0, 2.0, 1.0, 0, 0),
+        (None, 1, None, None, None, 2, 3),
+    ]
+    readings = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                     "id int, time string, block int, actual_mwh double, schedule_mwh double, deviation_mwh double, dsm_payable_rs int, dsm_receivable_rs int")
+    found = {(r.id, r.check_name): r.fails for r in settlement.check_readings(readings).collect()}
+    assert found == {
+        (0, "deviation"): False, (0, "charges"): False, (0, "time"): False, (1, "deviation"): True, (1, "charges"): True, (1, "time"): True,
+        (2, "time"): False, (4, "deviation"): True, (4, "charges"): False, (5, "charges"): True}
+
+
+def test_failing_readings_are_set_aside(spark, data_dir, scratch_dir):
+    found = settlement.validate_readings(spark, f"{data_dir}/sf0.001", f"{scratch_dir}/failed").collect()
+    aside = spark.read.parquet(f"{scratch_dir}/failed").groupBy("region", "station", "check_name").count().collect()
+    assert {tuple(r) for r in aside} == {(r.region, r.station, r.check_name, r.failed) for r in found if r.failed}
+    assert len({(r.region, r.station, r.check_name) for r in found}) == len(found) > 0
