@@ -15,7 +15,10 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +33,13 @@ MIN_SEEDS = 3
 DOUBT = 1.0
 #: Least share of seeds among all that stands inside a phrase.
 MIN_SHARE = MIN_TRUST / 2
-#: Bound on the phrases and labels that are sent to every task.
+#: Phrases and labels that are sent to every task; joins with more of them are shuffled.
 MAX_PHRASES = 200_000
+#: Places for the hashes of phrases: 2**27 bits are 16 MB, however many phrases there are.
+PLACE_BITS = 27
+BITMAP = 32768
+#: Words that are looked up at once, and phrases counted before they are handed on.
+RUN_WORDS = 50_000
 
 LOCAL_PART = frozenset(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -161,14 +169,81 @@ def as_phrases(labels: Iterable[str]) -> Phrases:
     return known
 
 
-def seed_phrases(found: DataFrame, min_seeds: int = MIN_SEEDS, min_share: float = MIN_SHARE, most: int = MAX_PHRASES) -> Phrases:
-    """Phrases around several different seeds that seldom stand around anything else, from rows (text, spans).
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(29))
 
-    A phrase needs ``min_seeds`` seeds and at least one in ``most`` of all that phrases have, so there
-    are at most ``most`` phrases however large the corpus is.  They are then counted in all texts,
-    and those stay whose occurrences are seeds to at least ``min_share``.
+
+def _word_hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def _phrase_places(before: int, around: list[np.ndarray]) -> list[np.ndarray]:
+    """The two places of each phrase, from the hashes of its first words, its second words and so on."""
+    h = np.full(len(around[0]), before + 1, np.uint64)
+    for words in around:
+        h = _mixed(h * np.uint64(0x9E3779B97F4A7C15) + words)
+    return [(h >> np.uint64(64 - PLACE_BITS)).astype(np.int64), (h & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)]
+
+
+def phrase_bits(phrases: DataFrame) -> Broadcast:
+    """A bit for each place, set where a phrase of the rows (label) has one of its two; empty without phrases."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (before, _), contexts_ in as_phrases(batch.column(0).to_pylist()).items():
+                places = np.concatenate(_phrase_places(before, [_word_hashes(list(words)) for words in zip(*contexts_)]))
+                yield pa.RecordBatch.from_arrays([pa.array((places // BITMAP).astype(np.int32)), pa.array(places % BITMAP)], ["part", "bit"])
+
+    # However many phrases there are, they come back as 4,096 bitmaps at most.
+    parts = phrases.select("label").mapInArrow(place, "part int, bit long").groupBy("part").agg(
+        F.call_function("bitmap_construct_agg", F.col("bit")).alias("bits")).collect()
+    bits = np.zeros((1 << PLACE_BITS) // 8 if parts else 0, np.uint8)
+    for row in parts:
+        bits[row.part * BITMAP // 8:(row.part + 1) * BITMAP // 8] = np.frombuffer(row.bits, np.uint8)
+    return phrases.sparkSession.sparkContext.broadcast(bits.tobytes())
+
+
+def likely_phrases(texts: Iterable[tuple[str, list[tuple[int, int, str, int]]]], bits: bytes) -> Iterator[tuple[int, str]]:
+    """(text number, label) wherever the words around a word have both places set in ``bits``.
+
+    That holds for every occurrence of the phrases that ``bits`` was made of, and rarely for others.
+    """
+    marks = np.frombuffer(bits, np.uint8)
+
+    def look_up(words: list[str], ends: list[int], first: int) -> Iterator[tuple[int, str]]:
+        hashes = _word_hashes(words)
+        for before, after in PHRASES:
+            n = len(words) - before - after
+            if n <= 0:
+                continue
+            around = [*range(before), *range(before + 1, before + 1 + after)]
+            one, other = _phrase_places(before, [hashes[k:k + n] for k in around])
+            at = np.flatnonzero(marks[one >> 3] >> (one & 7).astype(np.uint8) & 1)
+            at = at[(marks[other[at] >> 3] >> (other[at] & 7).astype(np.uint8) & 1).astype(bool)]
+            text = np.searchsorted(ends, at, side="right")
+            # Words of two texts are no phrase.
+            whole = text == np.searchsorted(ends, at + before + after, side="right")
+            for i, k in zip(at[whole].tolist(), text[whole].tolist()):
+                yield first + k, phrase_label(before, tuple(words[i + j] for j in around))
+
+    words, ends, first = [], [], 0
+    for text, seeds in texts:
+        words += words_of(text, seeds)[0]
+        ends.append(len(words))
+        if len(words) >= RUN_WORDS:
+            yield from look_up(words, ends, first)
+            words, ends, first = [], [], first + len(ends)
+    yield from look_up(words, ends, first)
+
+
+def trusted_phrases(found: DataFrame, min_seeds: int = MIN_SEEDS, min_share: float = MIN_SHARE) -> DataFrame:
+    """Phrases around several different seeds that seldom stand around anything else as rows (label), from rows (text, spans).
+
+    All phrases with ``min_seeds`` seeds are counted in all texts, and those stay whose occurrences
+    are seeds to at least ``min_share``.  Tasks get a bitmap of fixed size to find them, and a join
+    on the phrases themselves drops what only looks like one.
     """
-    spark = found.sparkSession
 
     def around_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,25 +254,31 @@ def seed_phrases(found: DataFrame, min_seeds: int = MIN_SEEDS, min_share: float
     pairs = found.filter(F.size("spans") > 0).select("text", "spans").mapInArrow(around_seeds, "label string, value string, n long")
     backed = stored(pairs.groupBy("label", "value").agg(F.sum("n").alias("n")).groupBy("label").agg(
         F.count(F.lit(1)).alias("seeds"), F.sum("n").alias("around_seeds")).filter(F.col("seeds") >= min_seeds), "seed-phrases")
-    least = (backed.agg(F.sum("seeds")).first()[0] or 0) / most
-    backed = backed.filter(F.col("seeds") >= least)
-    candidates = spark.sparkContext.broadcast(as_phrases(r.label for r in backed.select("label").collect()))
+    bits = phrase_bits(backed)
+    if not bits.value:
+        return backed.select("label")
 
     def everywhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {shape: Counter() for shape in candidates.value}
-        for batch in batches:
-            for text, spans in zip(*batch.columns):
-                words, _ = words_of(text.as_py(), as_seeds(spans))
-                for shape, wanted in candidates.value.items():
-                    counts[shape].update(filter(wanted.__contains__, contexts(words, *shape)))
-        rows = [(phrase_label(before, c), n) for (before, _), counted in counts.items() for c, n in counted.items()]
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())], ["label", "n"])
-
-    if not candidates.value:
-        return {}
+        def counted(counts: Counter) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["label", "n"])
+
+        counts: Counter = Counter()
+        texts = ((text.as_py(), as_seeds(spans)) for batch in batches for text, spans in zip(*batch.columns))
+        for _, label in likely_phrases(texts, bits.value):
+            counts[label] += 1
+            if len(counts) >= RUN_WORDS:
+                yield counted(counts)
+                counts.clear()
+        yield counted(counts)
+
     total = found.filter("text != ''").select("text", "spans").mapInArrow(everywhere, "label string, n long").groupBy("label").agg(F.sum("n").alias("total"))
     kept = backed.join(total, "label").filter(F.col("around_seeds") >= min_share * F.col("total"))
-    return as_phrases(r.label for r in kept.select("label").collect())
+    return stored(kept.select("label"), "trusted-phrases")
+
+
+def seed_phrases(found: DataFrame, min_seeds: int = MIN_SEEDS, min_share: float = MIN_SHARE) -> Phrases:
+    """The trusted phrases in memory, to search single texts with ``phrased_values``."""
+    return as_phrases(r.label for r in trusted_phrases(found, min_seeds, min_share).collect())
 
 
 def find_seeds(texts: Column) -> Column:
@@ -216,16 +297,22 @@ def find_seeds(texts: Column) -> Column:
     return find(texts)
 
 
-def find_phrased(found: DataFrame, phrases: Phrases) -> DataFrame:
-    """Values inside the phrases as rows (row, start, end, label, value, kind), from rows (row, text, spans)."""
-    known = found.sparkSession.sparkContext.broadcast(phrases)
+def find_phrased(found: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Values inside the phrases (label) as rows (row, start, end, label, value, kind), from rows (row, text, spans)."""
+    bits = phrase_bits(phrases)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [{"row": row.as_py(), **v} for row, text, spans in zip(*batch.columns) for v in phrased_values(text.as_py(), as_seeds(spans), known.value)]
+            row, text, spans = batch.columns
+            likely: dict[int, set[str]] = {}
+            for k, label in likely_phrases(((t.as_py(), as_seeds(s)) for t, s in zip(text, spans)), bits.value):
+                likely.setdefault(k, set()).add(label)
+            rows = [{"row": row[k].as_py(), **v} for k, labels in likely.items() for v in phrased_values(text[k].as_py(), as_seeds(spans[k]), as_phrases(labels))]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("row", pa.int64()), *VALUE]))
 
-    return found.filter("text != ''").select("row", "text", "spans").mapInArrow(find, "row long, start int, end int, label string, value string, kind string")
+    texts = found.filter("text != ''") if bits.value else found.limit(0)
+    values = texts.select("row", "text", "spans").mapInArrow(find, "row long, start int, end int, label string, value string, kind string")
+    return values.join(sized_for_broadcast(phrases, MAX_PHRASES), "label", "left_semi").select("row", "start", "end", "label", "value", "kind")
 
 
 def trusted_labels(labelled: DataFrame, rounds: int = ROUNDS, min_trust: float = MIN_TRUST, min_seeds: int = MIN_SEEDS) -> DataFrame:
@@ -257,7 +344,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     # The row number is stored with the rows, so it stays the same whenever they are read.
     rows = stored(rows.select("doc", "found.*", F.monotonically_increasing_id().alias("row")), "private-data")
     texts = rows.select("row", F.col("doc.text").alias("text"), "spans")
-    phrased = stored(find_phrased(texts, seed_phrases(texts)), "phrased-values")
+    phrased = stored(find_phrased(texts, trusted_phrases(texts)), "phrased-values")
     values = rows.select("row", F.explode("labelled").alias("v")).select("row", "v.*").unionByName(phrased)
     labels = trusted_labels(values.select("label", "value", "kind")).withColumnRenamed("kind", "label_kind")
     rank = F.coalesce(F.nullif(F.array_position(F.array(*map(F.lit, KINDS)), F.col("label_kind")), F.lit(0)) - 1, F.lit(len(KINDS)))

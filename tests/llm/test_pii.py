@@ -1,6 +1,8 @@
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from gridsettle.llm import pii
 
 
@@ -76,3 +78,11 @@ def test_phrases_around_few_seeds_are_left_out(spark):
     assert phrases == {(3, 0): {("please", "write", "to")}, (2, 0): {("write", "to")}, (1, 1): {("to", "now")}}
     values = pii.phrased_values("Now, please write to (him) now. Write to: ab@c.de", pii.all_seeds("Now, please write to (him) now. Write to: ab@c.de"), phrases)
     assert {(v["value"], v["kind"]) for v in values} == {("him", None), ("ab@c.de", "email")} and len(values) == 4
+
+
+def test_rare_phrases_count_however_many_others_there_are(spark):
+    # Addresses, numbers and sentences made up for the test.
+    many = spark.range(200_000).selectExpr("concat('kindly write to u', id, '@example.com right now') as text")
+    few = spark.range(4).selectExpr("concat('please ring me at +1 437 555 100', id) as text")
+    seeds = many.union(few).select("text", pii.find_seeds(F.col("text"))["spans"].alias("spans"))
+    assert pii.seed_phrases(seeds)[3, 0] == {("kindly", "write", "to"), ("ring", "me", "at")}
