@@ -351,9 +351,10 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     # A value can have several labels and phrases; the most trusted one gives its kind.
     best = values.filter(F.col("kind").isNull()).join(sized_for_broadcast(labels, MAX_PHRASES), "label").groupBy("row", "start", "end").agg(
         F.max_by("label_kind", F.struct("trust", "label")).alias("label_kind"))
-    more = best.groupBy("row").agg(
-        F.collect_list(F.struct("start", rank.cast("int").alias("rank"), F.col("label_kind").alias("kind"), "end")).alias("more"))
-    return rows.drop("labelled").join(more, "row", "left").select(
+    more = stored(best.groupBy("row").agg(
+        F.collect_list(F.struct("start", rank.cast("int").alias("rank"), F.col("label_kind").alias("kind"), "end")).alias("more")), "more-values")
+    # Few texts have such values, and then no text has to be shuffled to get them.
+    return rows.drop("labelled").join(sized_for_broadcast(more, MAX_PHRASES), "row", "left").select(
         "doc", F.array_sort(F.concat("spans", F.coalesce("more", F.array().cast(SPANS)))).alias("all_spans"), F.col("spans").alias("seed_spans"))
 
 
