@@ -64,3 +64,12 @@ def test_west_keeps_latest_object_per_week(spark):
         (1, "A", "2025-03-04", 2.0), (2, "B", "2025-03-10", 3.0)]
     # the first of the two frequency spellings wins
     assert r[0].freq_hz == 50.01 and r[0].deviation_mwh == -1.5
+
+
+def test_lines_of_large_objects_are_dealt_to_more_tasks(spark):
+    # An archive made up for the test; only its stated size is large.
+    objs = spark.createDataFrame([(1, "a.csv", 40 << 20, bytearray(b"h\n1\n2\n")), (2, "b.csv", None, bytearray(b"h\n3\n"))],
+                                 "file_id long, filename string, size long, content binary")
+    lines = L.spread_units(L.scan_csv_lines(objs), objs)
+    assert lines.rdd.getNumPartitions() == 20
+    assert sorted((r.file_id, r.row_idx, r.cells[0]) for r in lines.collect()) == [(1, 0, "h"), (1, 1, "1"), (1, 2, "2"), (2, 0, "h"), (2, 1, "3")]
