@@ -5,13 +5,14 @@ The strings are ranked in rounds, as in prefix doubling: positions are sorted
 by a short string first, those whose rank nobody shares leave, and the rest are
 ranked again by longer strings until the full 50 bytes decide.
 
-The first round needs no entry per byte.  Of the 16-byte strings inside a
+The first round needs no entry per byte.  Of the 24-byte strings inside a
 50-byte string, the one with the smallest hash is its anchor.  Equal strings
 have equal anchors, and neighbours mostly share theirs, so one entry stands for
-about 17 positions.  An entry also carries a hash of all text its positions
+about 14 positions.  An entry also carries a hash of all text its positions
 cover: where that is shared with an earlier document, all of them are settled
 at once.  Only what shares the anchor but not the text goes into the round over
-the single positions.
+the single positions.  Shorter anchors would need fewer entries at first, but
+common phrases would then leave many more positions open.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ from pyspark.sql import functions as F
 
 from gridsettle.llm.common import FEW_ROWS, documents, stored
 
-LENGTH, ANCHOR = 50, 16
+LENGTH, ANCHOR = 50, 24
 #: Bytes hashed at once; longer texts are taken in pieces that overlap by less than one string.
 PIECE = 1 << 18
 PLACE_BITS = np.uint64(24)
 PART_BYTES = 1 << 24
+#: Entries packed at once: with fewer, each part would get only a handful at a time.
+SENT = 1 << 19
 LEAST_PARTS = 16
 NO_DOC_ID = 2**63 - 1
 FACTOR = 0x9E3779B97F4A7C15
@@ -171,29 +174,36 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     parts = max(LEAST_PARTS, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES)
 
     def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
         for batch in batches:
             ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for piece, rows in _pieces(batch.column(2).to_pylist()):
                 e = anchored(piece, rows)
                 text = e.pop("text")
-                yield from _sent(e | {"doc_id": ids[text], "text_key": keys[text]}, parts)
+                gathered.append(e | {"doc_id": ids[text], "text_key": keys[text]})
+                size += len(text)
+                if size >= SENT:
+                    yield from _sent(_together(gathered), parts)
+                    gathered, size = [], 0
+        if gathered:
+            yield from _sent(_together(gathered), parts)
 
     def by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
         for batch in batches:
-            gathered, size = [], 0
             for doc_id, key, text, runs in zip(*(batch.column(k) for k in range(4))):
                 text, at = np.frombuffer(text.as_py(), np.uint8), _positions(runs.values.to_numpy())
                 for piece in range(0, len(text), PIECE):
                     here = at[np.searchsorted(at, piece):np.searchsorted(at, piece + PIECE)]
                     if len(here):
                         strings = _Strings(text[piece:piece + PIECE + LENGTH - 1])
-                        gathered.append((strings.hashes(here - piece, here - piece + LENGTH), np.full(len(here), doc_id.as_py()), np.full(len(here), key.as_py()), here))
+                        gathered.append(_single(strings.hashes(here - piece, here - piece + LENGTH), doc_id.as_py(), key.as_py(), here))
                         size += len(here)
-                if size >= PIECE:
-                    yield from _sent(_single(gathered), parts)
-                    gathered, size = [], 0
-            if gathered:
-                yield from _sent(_single(gathered), parts)
+                    if size >= SENT:
+                        yield from _sent(_together(gathered), parts)
+                        gathered, size = [], 0
+        if gathered:
+            yield from _sent(_together(gathered), parts)
 
     first = stored(texts.mapInArrow(by_anchor, ENTRIES).groupBy("part").applyInArrow(_resolve, RUNS), "shared-anchors", FEW_ROWS)
     still = first.filter(F.size("open") > 0).groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("open")).alias("open"))
@@ -203,9 +213,15 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return both.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("removed")).alias("runs"))
 
 
-def _single(gathered: list[tuple[np.ndarray, ...]]) -> dict[str, np.ndarray]:
-    key, doc_id, text_key, start = map(np.concatenate, zip(*gathered))
-    return {"key": key, "cover": np.zeros_like(key), "doc_id": doc_id, "text_key": text_key, "start": start, "more": np.zeros(len(key), np.uint8)}
+def _single(key: np.ndarray, doc_id: int, text_key: int, start: np.ndarray) -> dict[str, np.ndarray]:
+    """Entries of single positions of one text."""
+    n = len(key)
+    return {"key": key, "cover": np.zeros(n, np.uint64), "doc_id": np.full(n, doc_id), "text_key": np.full(n, text_key),
+            "start": start.astype(np.int32), "more": np.zeros(n, np.uint8)}
+
+
+def _together(entries: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    return {f: np.concatenate([e[f] for e in entries]) for f in FIELDS}
 
 
 def spans(runs: np.ndarray) -> list[tuple[int, int]]:

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from gridsettle.llm import repeats
@@ -52,3 +53,13 @@ def test_stored_documents(spark, data_dir):
 def test_odd_and_empty(spark, odd_docs, no_docs):
     check(spark, [(r.doc_id, r.text) for r in odd_docs.collect()])
     assert repeats.remove_repeats(no_docs).collect() == []
+
+
+def test_a_common_phrase_leaves_no_position_open():
+    rnd = random.Random(5)
+    other = ["".join(rnd.choice("bcdfghjklmnpqrstvxyz") for _ in range(60)) for _ in range(400)]
+    texts = [f"{a} without warranty {b}".encode() for a, b in zip(other[::2], other[1::2])]
+    entries = [repeats.anchored(piece, rows) for piece, rows in repeats._pieces(texts)]
+    e = {f: np.concatenate([x[f] for x in entries]) for f in entries[0]}
+    _, settled, still_open = repeats._ranked(e | {"doc_id": e["text"]})
+    assert not settled.any() and not still_open.any()
