@@ -4,7 +4,9 @@ import io
 import zipfile
 from datetime import datetime
 
-from gridsettle.plans.ingest import west_readings
+from pyspark.sql import functions as F
+
+from gridsettle.plans.ingest import west_lines, west_readings
 from gridsettle.sources import landed as L
 
 SCHEMA = "file_id long, path string, region string, filename string, size long, modified timestamp, content binary"
@@ -73,3 +75,11 @@ def test_lines_of_large_objects_are_dealt_to_more_tasks(spark):
     lines = L.spread_units(L.scan_csv_lines(objs), objs)
     assert lines.rdd.getNumPartitions() == 20
     assert sorted((r.file_id, r.row_idx, r.cells[0]) for r in lines.collect()) == [(1, 0, "h"), (1, 1, "1"), (1, 2, "2"), (2, 0, "h"), (2, 1, "3")]
+
+
+def test_west_lines_are_dealt_by_the_size_of_their_objects(spark):
+    # An archive made up for the test; only its stated size is large.
+    objs = landed(spark, [("raw/WRPC/2025/03/u0/A_DSM-2025_Data.csv", datetime(2025, 3, 10), station_csv("03-03-2025", "1.5").encode())])
+    lines = west_lines(objs.withColumn("size", F.lit(40 << 20)))
+    assert lines.rdd.getNumPartitions() == 20
+    assert lines.count() == 4
