@@ -158,8 +158,10 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int
     a, b = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}")) for x in "ab")
     likely = pairs.join(a, "a").join(b, "b").filter(estimate("r_a", "r_b", "n_a", "n_b") >= percent / 100 - MARGIN)
     likely = stored(likely.select("a", "b", "n_a", "n_b"), "likely-pairs", FEW_ROWS)
+    # The sets are far larger than the pairs: pairs go to them, and of the second ones only those in a pair are shuffled.
     a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
-    tested = likely.join(a, "a").join(b, "b").withColumn("shared", shared("s_a", "s_b"))
+    b = b.join(sized_for_broadcast(likely.select("b").distinct(), MAX_BROADCAST_ROWS), "b", "left_semi")
+    tested = a.join(sized_for_broadcast(likely, MAX_BROADCAST_ROWS), "a").join(b, "b").withColumn("shared", shared("s_a", "s_b"))
     return stored(tested.filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"), "near-pairs", FEW_ROWS)
 
 
@@ -197,7 +199,7 @@ def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> Data
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = dealt.select("bucket", "node", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    return dealt.join(sets, "node").groupBy("bucket", "i", "j").applyInPandas(link, "a long, b long")
+    return sets.join(sized_for_broadcast(dealt, MAX_BROADCAST_ROWS), "node").groupBy("bucket", "i", "j").applyInPandas(link, "a long, b long")
 
 
 def _grouped(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -207,13 +209,14 @@ def _grouped(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     rows = stored(rows.select("doc", "s.*", F.monotonically_increasing_id().alias("row")), "sketches", FEW_ROWS)
     classes = rows.filter("n > 0").groupBy("set_key").agg(F.min("row").alias("node"))
     classes = stored(classes, "equal-sets")
-    nodes = rows.select(F.col("row").alias("node"), "n", "registers", "bands").join(classes.select("node"), "node", "left_semi")
+    sketched = rows.select(F.col("row").alias("node"), "n", "registers", "bands")
 
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    entries = sketched.select("node", "bands").join(sized_for_broadcast(classes.select("node"), MAX_BROADCAST_ROWS), "node", "left_semi")
+    entries = entries.select("node", F.explode("bands").alias("bucket"))
     # Counted where they already lie, so the entries are shuffled once.
     members = stored(entries.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).filter("members > 1"), "bucket-members")
-    met = members.groupBy("node").agg(F.sum("members").alias("met"))
-    nodes = stored(nodes.drop("bands").join(met, "node"), "candidates")
+    met = stored(members.groupBy("node").agg(F.sum("members").alias("met")), "met-nodes")
+    nodes = stored(sketched.drop("bands").join(sized_for_broadcast(met, MAX_BROADCAST_ROWS), "node"), "candidates")
     sets = stored(rows.select(F.col("row").alias("node"), "doc.text").join(sized_for_broadcast(nodes.select("node"), MAX_BROADCAST_ROWS), "node", "left_semi").select("node", shingle_sets(F.col("text")).alias("shingles")), "candidate-sets", FEW_ROWS)
 
     centres = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("top")).select("bucket", F.col("top.node").alias("centre"))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from gridsettle.llm import near_duplicates as nd
+from gridsettle.llm.common import settings
 
 
 def shingles(text):
@@ -78,3 +79,11 @@ def test_odd_and_empty(odd_docs, no_docs):
     rows = [str(r) for r in kept.collect()]
     assert len(rows) == len(set(rows)) == len(want) and set(rows) == want
     assert nd.keep_one(no_docs).collect() == []
+
+
+def test_few_pairs_go_to_the_sets_instead_of_shuffling_them(spark):
+    sets = spark.createDataFrame([(n, bytes(8 * [n])) for n in range(40)], "node long, shingles binary")
+    members = spark.createDataFrame([(1, n, n, 40) for n in range(40)], "bucket long, node long, root long, members long")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = nd._linked_in_blocks(members, sets, 80)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
