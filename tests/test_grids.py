@@ -3,6 +3,7 @@
 from pyspark.sql import Row
 
 from gridsettle.operators import tables as T
+from gridsettle.plans import ingest
 
 SCHEMA = "grid_row_id long, workbook_path string, sheet_idx int, row_idx int, cells array<string>"
 
@@ -78,3 +79,9 @@ def test_station_from_banner(spark):
 def test_drop_banner_rows_learns_patterns(spark):
     kept = {r.grid_row_id for r in T.drop_banner_rows(sample(spark)).collect()}
     assert 0 not in kept and 3 in kept and 8 in kept
+
+
+def test_sheets_are_dealt_to_as_many_tasks_as_their_rows_ask_for(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "TASK_ROWS", 10)
+    rows = spark.range(400).selectExpr("concat('book', id % 40) as workbook_path", "0 as sheet_idx", "cast(id as int) as row_idx")
+    assert ingest.spread_sheets(rows, rows).rdd.getNumPartitions() == 40
