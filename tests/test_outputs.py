@@ -1,5 +1,6 @@
 """What jobs store and report, on inputs made up for the test."""
 
+import threading
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -119,3 +120,15 @@ def test_links_on_week_pages_carry_their_week(spark):
 
 def test_exported_csv_is_read_back(spark, tables):
     assert {r.station: r["rows"] for r in lake.write_station_csv(spark, tables, f"{tables}/csv").collect()} == {"Epsilon TPS": 1}
+
+
+def test_regions_are_rebuilt_side_by_side(spark, scratch_dir, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+
+    def readings(spark, base, region):
+        both.wait()
+        return spark.createDataFrame([(1.0, region, 2025, 1)], "value double, station string, year int, month int")
+
+    monkeypatch.setattr(lake, "readings_of", readings)
+    _, outcomes = lake.rebuild(spark, scratch_dir, scratch_dir + "/lake", ["NERPC", "NRLDC"])
+    assert outcomes == {"readings/nerpc": "rebuilt", "readings/nrldc": "rebuilt"}
