@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsettle.llm.common import documents, stored
+from gridsettle.llm.common import FEW_ROWS, documents, stored
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 FREQUENT_WORDS = 200_000
@@ -38,6 +38,8 @@ COUNTED_WORDS = 500_000
 BYTES_AT_ONCE = 1 << 22
 #: Bytes of context in the trie, and the number of buckets it is dealt to.
 CONTEXT, BUCKETS = 5, 1024
+#: Buckets whose grams a task hands on at once.
+BUCKETS_AT_ONCE = 64
 CHUNK_BYTES = 1 << 25
 GRAM_BITS = 8 * (CONTEXT + 1)
 
@@ -74,36 +76,51 @@ def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
 
 
-def _in_buckets(chunk: int, grams: np.ndarray, n: np.ndarray | None) -> pa.RecordBatch:
-    """A row for each bucket that has some of the grams; ``grams`` are in order and start with their bucket."""
+def _merged(grams: np.ndarray, n: np.ndarray | None, more: np.ndarray, times: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Distinct grams in order, and their counts if given, with more such grams put in without sorting them all again."""
+    if not len(grams):
+        return more, times
+    at = np.searchsorted(grams, more)
+    new = grams[np.minimum(at, len(grams) - 1)] != more
+    if n is not None:
+        n[at[~new]] += times[~new]
+        n = np.insert(n, at[new], times[new])
+    return np.insert(grams, at[new], more[new]), n
+
+
+def _in_buckets(chunk: int, grams: np.ndarray, n: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket that has some of the grams, a few at a time; ``grams`` are in order and start with their bucket."""
     edges = np.searchsorted(grams, np.arange(BUCKETS + 1) << GRAM_BITS)
     used = np.flatnonzero(np.diff(edges))
-    grams = grams & ((1 << GRAM_BITS) - 1)
-    parts = [slice(edges[b], edges[b + 1]) for b in used]
-    return pa.RecordBatch.from_arrays([
-        pa.array(used, pa.int32()), pa.array([chunk] * len(used), pa.int64()), pa.array([grams[p].tobytes() for p in parts], pa.binary()),
-        pa.array([None if n is None else n[p].tobytes() for p in parts], pa.binary())], ["bucket", "chunk", "grams", "n"])
+    for start in range(0, len(used), BUCKETS_AT_ONCE):
+        some = used[start:start + BUCKETS_AT_ONCE]
+        parts = [slice(edges[b], edges[b + 1]) for b in some]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(some, pa.int32()), pa.array([chunk] * len(some), pa.int64()), pa.array([(grams[p] & ((1 << GRAM_BITS) - 1)).tobytes() for p in parts], pa.binary()),
+            pa.array([None if n is None else n[p].tobytes() for p in parts], pa.binary())], ["bucket", "chunk", "grams", "n"])
 
 
 def bucket_grams(texts: DataFrame, counted: bool) -> DataFrame:
     """Distinct grams by bucket: with their counts, as chunk -1, or without, for each chunk of the texts."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, n, waiting, fresh, current = np.empty(0, np.int64), np.empty(0, np.int64), [], 0, -1
+        empty = np.empty(0, np.int64)
+        grams, n, waiting, fresh, current = empty, empty if counted else None, [], 0, -1
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, times = np.unique(np.concatenate([np.empty(0, np.int64), *waiting]), return_counts=True)
+        def merged() -> tuple[np.ndarray, np.ndarray | None]:
+            keys, times = np.unique(np.concatenate([empty, *waiting]), return_counts=True)
+            waiting.clear()
             suffix = (keys >> 8) & 0xFFFFFF
             keys |= ((suffix * 0x9E3779B1 & 0xFFFFFFFF) * BUCKETS >> 32) << GRAM_BITS
-            waiting.clear()
-            return _summed(np.concatenate([grams, keys]), np.concatenate([n, times]))
+            order = np.argsort(keys)
+            return _merged(grams, n, keys[order], times[order] if counted else None)
 
         for batch in batches:
             for chunk, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if chunk != current or len(grams) >= CHUNK_BYTES // 4:
                     grams, n = merged()
-                    yield _in_buckets(current, grams, n if counted else None)
-                    grams, n, fresh, current = grams[:0], n[:0], 0, chunk
+                    yield from _in_buckets(current, grams, n)
+                    grams, n, fresh, current = empty, empty if counted else None, 0, chunk
                 for part in _grams(text.as_py() or b""):
                     waiting.append(part)
                     fresh += len(part)
@@ -111,7 +128,7 @@ def bucket_grams(texts: DataFrame, counted: bool) -> DataFrame:
                         grams, n = merged()
                         fresh = 0
         grams, n = merged()
-        yield _in_buckets(current, grams, n if counted else None)
+        yield from _in_buckets(current, grams, n)
 
     chunk = F.lit(-1).cast("long") if counted else F.col("chunk")
     return texts.select(chunk.alias("chunk"), F.col("text").cast("binary")).mapInArrow(gather, "bucket int, chunk long, grams binary, n binary")
@@ -154,7 +171,7 @@ def count_corpus(training: DataFrame) -> DataFrame:
         yield rows([None] * len(sums), list(sums), list(sums.values()))
 
     counted = training.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, trigram int, n long")
-    return stored(counted.groupBy("word", "trigram").agg(F.sum("n").alias("n")), "corpus-counts")
+    return stored(counted.groupBy("word", "trigram").agg(F.sum("n").alias("n")), "corpus-counts", FEW_ROWS)
 
 
 def byte_model(trigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -254,7 +271,7 @@ def in_chunks(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), *batch.columns], ["chunk", "doc_id", "text"])
 
     # The chunks are stored with the rows, so they stay the same whenever they are read.
-    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(number, "chunk long, doc_id long, text binary"), "text-chunks")
+    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(number, "chunk long, doc_id long, text binary"), "text-chunks", FEW_ROWS)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -333,7 +350,7 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQ
     scored = rows.repartition("chunk").sortWithinPartitions("chunk", "is_text").mapInArrow(
         score, "doc_id long, n_tokens long, known long, logs double, score double, rare array<binary>, times array<long>")
     # The row number is stored with the rows, so it stays the same whenever they are read.
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts", FEW_ROWS)
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
     found = rare.join(words, "word").groupBy("row").agg(
         F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))

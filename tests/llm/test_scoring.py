@@ -74,3 +74,17 @@ def test_held_out_texts_of_the_corpus_beat_shuffled_ones(spark, data_dir):
 
 def test_empty_table(no_docs):
     assert scoring.score_texts(no_docs, no_docs).collect() == []
+
+
+def test_grams_are_merged_and_handed_on_in_bounded_parts():
+    rnd = np.random.default_rng(1)
+    parts = [np.unique(rnd.integers(0, scoring.BUCKETS << scoring.GRAM_BITS, 5000) >> 40 << 40, return_counts=True) for _ in range(3)]
+    grams, n = np.empty(0, np.int64), np.empty(0, np.int64)
+    for keys, times in parts:
+        grams, n = scoring._merged(grams, n, keys, times.copy())
+    want = sum((Counter(dict(zip(k.tolist(), t.tolist()))) for k, t in parts), Counter())
+    assert list(zip(grams.tolist(), n.tolist())) == sorted(want.items())
+    batches = list(scoring._in_buckets(7, grams, n))
+    assert max(b.num_rows for b in batches) <= scoring.BUCKETS_AT_ONCE < sum(b.num_rows for b in batches)
+    rows = [r for b in batches for r in b.to_pylist()]
+    assert [(r["bucket"] << scoring.GRAM_BITS) + g for r in rows for g in np.frombuffer(r["grams"], np.int64).tolist()] == sorted(want)
