@@ -132,3 +132,10 @@ def test_regions_are_rebuilt_side_by_side(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(lake, "readings_of", readings)
     _, outcomes = lake.rebuild(spark, scratch_dir, scratch_dir + "/lake", ["NERPC", "NRLDC"])
     assert outcomes == {"readings/nerpc": "rebuilt", "readings/nrldc": "rebuilt"}
+
+
+def test_common_readings_are_dealt_to_the_given_number_of_tasks(spark):
+    rows = spark.range(100).selectExpr("concat('unit', id % 20) as unit", "id as row_no", "concat('station', id) as station")
+    named = lake.first_row_station(rows, "unit", "row_no", 13)
+    assert named.rdd.getNumPartitions() == 13
+    assert {(r.unit, r.station) for r in named.collect()} == {(f"unit{i}", f"station{i}") for i in range(20)}
