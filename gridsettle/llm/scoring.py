@@ -22,6 +22,8 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,9 @@ from gridsettle.llm.common import FEW_ROWS, documents, stored
 FOLDS, HELD_OUT_FOLD = 7, 2
 FREQUENT_WORDS = 200_000
 COUNTED_WORDS = 500_000
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 20
+#: Grams whose chances a bucket works out at once.
+ASKED_AT_ONCE = 1 << 17
 #: Bytes of context in the trie, and the number of buckets it is dealt to.
 CONTEXT, BUCKETS = 5, 1024
 #: Buckets whose grams a task hands on at once.
@@ -256,6 +260,36 @@ class Trie:
         return chance
 
 
+def text_scores(texts: list[bytes], keys: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """The sum of each text's chances; ``keys`` are in order and hold all grams of the texts.
+
+    A gram leaves 16 bits of a number free, which take the text it stands in.
+    Sorted like that, grams of many texts meet the keys in order, at a fraction
+    of the time that a search for every byte takes.
+    """
+    scores, waiting, held, first = np.zeros(len(texts)), [], 0, 0
+
+    def add() -> None:
+        places = np.concatenate([np.empty(0, np.uint64), *waiting])
+        waiting.clear()
+        places.sort()
+        grams = (places >> 16).view(np.int64)
+        starts = np.flatnonzero(np.diff(grams, prepend=-1))
+        found = np.repeat(chances[np.searchsorted(keys, grams[starts])], np.diff(starts, append=len(grams)))
+        sums = np.bincount((places & 0xFFFF).view(np.int64), found)
+        scores[first:first + len(sums)] += sums
+
+    for at, text in enumerate(texts):
+        for part in _grams(text):
+            waiting.append((part.view(np.uint64) << 16) | np.uint64(at - first))
+            held += len(part)
+            if held >= BYTES_AT_ONCE or at - first == 0xFFFF:
+                add()
+                held, first = 0, at
+    add()
+    return scores
+
+
 def in_chunks(docs: DataFrame) -> DataFrame:
     """doc_id and text of every row, with the number of a chunk of neighbouring rows of bounded size."""
 
@@ -293,9 +327,18 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQ
         """Chances of the grams that chunks ask for; in each bucket the counts come first."""
         model, current, counted, ready = _kept_model(*short.value), None, [], None
         for batch in batches:
-            chunks, grams, chances = [], [], []
+            chunks, grams, chances, asked = [], [], [], []
+
+            def reply() -> None:
+                if asked:
+                    found = ready.chances(np.concatenate(asked)).astype(np.float32)
+                    grams.extend(keys.tobytes() for keys in asked)
+                    chances.extend(part.tobytes() for part in np.split(found, np.cumsum([len(keys) for keys in asked])[:-1]))
+                    asked.clear()
+
             for bucket, chunk, keys, n in zip(*(c.to_pylist() for c in batch.columns)):
                 if bucket != current:
+                    reply()
                     current, counted, ready = bucket, [], None
                 keys = np.frombuffer(keys, np.int64)
                 if n is not None:
@@ -306,8 +349,10 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQ
                 if ready is None:
                     ready = Trie(*map(np.concatenate, zip((np.empty(0, np.int64),) * 2, *counted)), *model)
                 chunks.append(chunk)
-                grams.append(keys.tobytes())
-                chances.append(ready.chances(keys).astype(np.float32).tobytes())
+                asked.append(keys)
+                if sum(map(len, asked)) >= ASKED_AT_ONCE:
+                    reply()
+            reply()
             yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array(grams, pa.binary()), pa.array(chances, pa.binary())], ["chunk", "grams", "chances"])
 
     texts = in_chunks(docs)
@@ -316,12 +361,16 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQ
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Scores of texts; in each chunk the chances of its grams come first."""
+        _kept_model.cache_clear()  # no longer needed, and as large as all that follows
         frequent, current, parts, keys, chances = shared.value, None, [], None, None
         for batch in batches:
             out: dict[str, list] = {c: [] for c in ("doc_id", "n_tokens", "known", "logs", "score", "rare", "times")}
+            held: list[bytes] = []
             for chunk, is_text, doc_id, text, grams, n in zip(*batch.columns):
                 if chunk.as_py() != current:
-                    current, parts, keys = chunk.as_py(), [], None
+                    if held:
+                        out["score"].extend(text_scores(held, keys, chances))
+                    current, parts, keys, held = chunk.as_py(), [], None, []
                 if not is_text.as_py():
                     parts.append((np.frombuffer(grams.as_py(), np.int64), np.frombuffer(n.as_py(), np.float32)))
                     continue
@@ -330,16 +379,18 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQ
                     order = np.argsort(keys)
                     keys, chances, parts = keys[order], chances[order], []
                 text = text.as_py() or b""
+                held.append(text)
                 out["doc_id"].append(doc_id.as_py())
                 own = Counter(text.lower().split())
                 own[b""] = 1
-                rare = {w: k for w, k in own.items() if w not in frequent}
+                rare = {w: own[w] for w in set(own).difference(frequent)}
                 out["n_tokens"].append(own.total())
                 out["known"].append(own.total() - sum(rare.values()))
-                out["logs"].append(math.fsum(k * frequent[w] for w, k in own.items() if w in frequent))
+                out["logs"].append(math.fsum(map(mul, own.values(), map(frequent.get, own, repeat(0.0)))))
                 out["rare"].append(list(rare))
                 out["times"].append(list(rare.values()))
-                out["score"].append(math.fsum(float(chances[np.searchsorted(keys, part)].sum(dtype=np.float64)) for part in _grams(text)))
+            if held:
+                out["score"].extend(text_scores(held, keys, chances))
             yield pa.RecordBatch.from_arrays([
                 pa.array(out["doc_id"], pa.int64()), pa.array(out["n_tokens"], pa.int64()), pa.array(out["known"], pa.int64()), pa.array(out["logs"], pa.float64()),
                 pa.array(out["score"], pa.float64()), pa.array(out["rare"], pa.list_(pa.binary())), pa.array(out["times"], pa.list_(pa.int64()))],

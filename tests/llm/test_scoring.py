@@ -88,3 +88,24 @@ def test_grams_are_merged_and_handed_on_in_bounded_parts():
     assert max(b.num_rows for b in batches) <= scoring.BUCKETS_AT_ONCE < sum(b.num_rows for b in batches)
     rows = [r for b in batches for r in b.to_pylist()]
     assert [(r["bucket"] << scoring.GRAM_BITS) + g for r in rows for g in np.frombuffer(r["grams"], np.int64).tolist()] == sorted(want)
+
+
+def test_grams_of_many_texts_are_looked_up_together(monkeypatch):
+    rnd = np.random.default_rng(2)
+    texts = [bytes(rnd.integers(97, 101, n).tolist()) for n in (0, 5000, 3, 0, 700, *[1] * 70_000, 40)] + [b"\xff" * 9]
+    parts = [np.concatenate(list(scoring._grams(t))) for t in texts]
+    keys = np.unique(np.concatenate(parts))
+    chances = -rnd.random(len(keys)).astype(np.float32)
+    want = [chances[np.searchsorted(keys, p)].sum(dtype=float) for p in parts]
+
+    class Keys(np.ndarray):
+        asked = 0
+
+        def searchsorted(self, v, side="left", sorter=None):
+            Keys.asked += len(v)
+            return self.view(np.ndarray).searchsorted(v, side, sorter)
+
+    assert np.allclose(scoring.text_scores(texts, keys.view(Keys), chances), want)
+    assert Keys.asked < sum(map(len, parts)) / 10  # each sequence once for many texts, not once for every byte
+    monkeypatch.setattr(scoring, "BYTES_AT_ONCE", 1000)
+    assert np.allclose(scoring.text_scores(texts, keys, chances), want)
