@@ -1,7 +1,10 @@
 """Table recovery from sheet grids, checked against plain-Python statements of the rules."""
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from gridsettle.functions import text
+from gridsettle.operators import readings as R
 from gridsettle.operators import tables as T
 from gridsettle.plans import ingest
 
@@ -85,3 +88,22 @@ def test_sheets_are_dealt_to_as_many_tasks_as_their_rows_ask_for(spark, monkeypa
     monkeypatch.setattr(ingest, "TASK_ROWS", 10)
     rows = spark.range(400).selectExpr("concat('book', id % 40) as workbook_path", "0 as sheet_idx", "cast(id as int) as row_idx")
     assert ingest.spread_sheets(rows, rows).rdd.getNumPartitions() == 40
+
+
+def test_other_headers_are_worked_out_once_for_a_header(spark):
+    # Invented headers: a repeated one, a blank one, and one with its own number sign.
+    df = grid(spark, [(0, "w", 0, 0, ["Date", " Loss ", "Loss", None, "#x", "Net  MWh"]), (1, "w", 0, 1, None)])
+    found = df.orderBy("grid_row_id").select(R.other_headers(F.col("cells"), F.array(F.lit(0))).alias("o"))
+    assert [r.o and [tuple(h) for h in r.o] for r in found.collect()] == [[("Loss", 1), ("Loss#3", 2), ("Net MWh", 5)], None]
+    # Named again inside a lambda, the tidied headers would be made anew for every one of them.
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_replace") == 2
+
+
+def test_numbers_with_white_space_around(spark):
+    cells = ["12.5", " \t12.5\r\n", "-.5 ", "1 2", "", "  ", "NaN", "1e3", "7.0\n", "+7", "1d", None]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string").orderBy("i")
+    rows = df.select(text.parse_number("c"), text.parse_decimal("c").cast("string"), text.parse_int("c")).collect()
+    assert [r[0] for r in rows] == [12.5, 12.5, -0.5, None, None, None, None, 1000.0, 7.0, 7.0, None, None]
+    assert [r[1] for r in rows] == ["12.50", "12.50", "-0.50", None, None, None, None, "1000.00", "7.00", "7.00", None, None]
+    assert [r[2] for r in rows] == [None] * 8 + [7, 7, None, None]
