@@ -117,11 +117,6 @@ def frequent_buckets(texts: DataFrame, min_count: int, short: Broadcast | None =
     return texts.sparkSession.sparkContext.broadcast(bits.tobytes())
 
 
-def _numbered_pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """A number for each different pair (a, b)."""
-    return np.unique(a.astype(np.int64) * (int(b.max(initial=0)) + 1) + b, return_inverse=True)[1]
-
-
 def longest_windows(texts: DataFrame, min_count: int) -> DataFrame:
     """(lang, w1 to w4, n): how often each longest window occurs; missing words at its end are null.
 
@@ -138,25 +133,21 @@ def longest_windows(texts: DataFrame, min_count: int) -> DataFrame:
             word, pair, triple = found.buckets(3)
             known, follows = _frequent(found, short_bits, word, pair)
             goes_on = follows & np.roll(follows, -1) & _marked(triple_bits, triple)
-            padding = len(found.distinct)
-            window = [np.where(known, found.numbers, padding)]
-            for k, going in enumerate([follows, goes_on, goes_on & np.roll(goes_on, -1)], 1):
-                window.append(np.where(going, np.roll(found.numbers, -k), padding))
-            # Most windows are single words, which a plain count settles.
-            for some in (~follows, follows):
-                columns = [w[some] for w in window[:LONGEST if some is follows else 1]]
-                code = found.language[some]
-                for column in columns:
-                    code = _numbered_pairs(code, column)
-                _, first, n = np.unique(code, return_index=True, return_counts=True)
-                words = [found.distinct.take(pa.array(np.where(c[first] < padding, c[first], 0))) for c in columns]
-                words = [pc.if_else(pa.array(c[first] < padding), w, None).cast(pa.string()) for c, w in zip(columns, words)]
-                words += [pa.nulls(len(first), pa.string())] * (LONGEST - len(words))
-                language = found.languages.take(pa.array(found.language[some][first]))
-                yield pa.RecordBatch.from_arrays([language, *words, pa.array(n)], ["lang", *COLUMNS, "n"])
-
-    windows = texts.mapInArrow(count, f"lang string, {', '.join(f'{c} string' for c in COLUMNS)}, n long")
-    return windows.groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n"))
+            # The words of each window as numbers, null where it has ended.
+            going = [known, follows, goes_on, goes_on & np.roll(goes_on, -1)]
+            words = [pa.array(np.roll(found.numbers, -k), mask=~there) for k, there in enumerate(going)]
+            windows = pa.table([found.language, *words], ["lang", *COLUMNS])
+            counted = windows.group_by(windows.column_names, use_threads=False).aggregate([([], "count_all")])
+            # Windows that begin alike stand together, which makes the shuffled data smaller.
+            language, *words, n = (c.combine_chunks() for c in counted.sort_by([(c, "ascending") for c in windows.column_names]).columns)
+            first, *others = (found.distinct.take(w).cast(pa.string()) for w in words)
+            text = pc.binary_join_element_wise(pc.fill_null(first, ""), *others, " ", null_handling="skip")
+            yield pa.RecordBatch.from_arrays([found.languages.take(language), text, n], ["lang", "window", "n"])
+
+    # One column of text is less to shuffle than a column for each word; words hold no spaces.
+    windows = texts.mapInArrow(count, "lang string, window string, n long").groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    words = F.split("window", " ")
+    return windows.select("lang", *(F.nullif(F.get(words, F.lit(k)), F.lit("")).alias(c) for k, c in enumerate(COLUMNS)), "n")
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -175,7 +166,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
         is_phrase = is_phrase | ((F.col("rolled") == (1 << (LONGEST - 1 - k)) - 1) & F.col(COLUMNS[k]).isNotNull())
     is_total = F.col("rolled") == (1 << LONGEST) - 1
     words = F.when(is_total, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*COLUMNS)))
-    return rolled.filter(is_total | (is_phrase & (F.col("f") >= min_count))).select("lang", words.alias("words"), "f")
+    # The first condition holds for keys alone, so that Spark drops the other rows before it sums.
+    return rolled.filter(is_total | is_phrase).filter(F.col("f") >= F.when(is_total, 0).otherwise(min_count)).select("lang", words.alias("words"), "f")
 
 
 def _cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:

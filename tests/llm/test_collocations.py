@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from gridsettle.llm.collocations import collocation_report, collocations
+from gridsettle.llm.collocations import collocation_report, collocations, phrase_counts
 from gridsettle.llm.common import documents
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
@@ -45,7 +45,7 @@ def plain(rows, min_count=30, top=2000):
 def test_phrases_equal_a_plain_count(spark):
     """Made-up texts of few words, so that phrases overlap, repeat and tie."""
     draw = random.Random(3)
-    words = ["New", "york", "city", "é", "É", "the", "of", "a", "a", "日本", "x-1"]
+    words = ["New", "york", "city", "é", "É", "the", "of", "a", "a", "日本", "x-1", "5\u00a0%", "\\s"]
     texts = ["".join(draw.choice(words) + draw.choice([" ", " ", " ", "  ", "\t", ", ", ".", "\n", " "]) for _ in range(draw.randrange(60))) for _ in range(150)]
     rows = [(draw.choice(["en", "de", None, "und"]), t) for t in texts]
     rows += [("en", None), (None, ""), ("fr", " .,; "), ("en", "new york city " * 500)] + rows[:9]
@@ -55,6 +55,13 @@ def test_phrases_equal_a_plain_count(spark):
         assert got == plain(rows, min_count, top)
 
 
+def test_padding_is_dropped_before_the_sums(spark):
+    """A window of one word gives rows for longer prefixes too, which no result needs."""
+    docs = spark.createDataFrame([("en", "one two three. four")], "lang string, text string")
+    plan = phrase_counts(docs, 1)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate [^\n]*\n[ :]*\+- Filter [^\n]*\n[ :]*\+- Expand", plan), plan
+
+
 def test_no_phrases(spark, no_docs):
     assert collocations(no_docs).count() == 0
     assert collocations(spark.createDataFrame([("en", "one two")], "lang string, text string")).count() == 0
