@@ -2,6 +2,7 @@ import base64
 import os
 from collections import Counter
 
+import pyarrow as pa
 import tiktoken
 
 from gridsettle.llm import bpe
@@ -32,5 +33,13 @@ def test_chunked_texts_give_the_same_ids(spark, data_dir, odd_docs):
     check(odd_docs, 7)
 
 
+def test_tokens_are_joined_for_all_rows_at_once():
+    table = pa.array([b"a", b"\xe6\x97", b"\xa5", b""], pa.binary())
+    ids = pa.array([[0], [1, 2, 0], None, [], [3], [2]], pa.list_(pa.int32()))
+    assert bpe.joined_tokens(ids, table).to_pylist() == [b"a", b"\xe6\x97\xa5a", None, b"", b"", b"\xa5"]
+    assert bpe.joined_tokens(ids.slice(1, 3), table).to_pylist() == [b"\xe6\x97\xa5a", None, b""]
+    assert bpe.joined_tokens(ids.slice(0, 0), table).to_pylist() == []
+
+
 def test_empty_table(no_docs):
     assert bpe.encode_documents(no_docs).collect() == []
