@@ -43,13 +43,16 @@ RUN_WORDS = 50_000
 
 LOCAL_PART = frozenset(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+#: Starting at a digit lets the search skip everything else; it must be the first of its number.
+IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 KEY = re.compile(r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])")
+#: A digit beside a hexadecimal letter: every key has one, and most texts have none.
+KEY_HINT = re.compile(r"[0-9](?:(?=[A-Fa-f])|(?<=[A-Fa-f][0-9]))")
 LABELLED = re.compile(r"""(?<!\w)([^\W\d]\w{1,30})["']?[ \t]{0,3}[:=][ \t]{0,3}["']?([^\s"',;<>]{4,})""")
-#: A number with its groups, or a word.
-UNIT = re.compile(r"""\+?\(?[0-9][0-9().-]*+(?!\w)(?:[ ]\(?[0-9][0-9().-]*+(?!\w))*+|[^\s"',;<>()]+""")
+#: A number with its groups, or a word.  The first check spares most words the search for a number.
+UNIT = re.compile(r"""(?=[+(0-9])\+?\(?[0-9][0-9().-]*+(?!\w)(?:[ ]\(?[0-9][0-9().-]*+(?!\w))*+|[^\s"',;<>()]+""")
 #: Words before and after a value that make up a phrase.
 PHRASES = [(3, 0), (2, 0), (1, 1), (0, 2)]
 #: Signs after a word that don't belong to it.
@@ -107,7 +110,8 @@ def labelled_values(text: str, seeds: list[tuple[int, int, str, int]]) -> list[d
 
 def all_seeds(text: str) -> list[tuple[int, int, str, int]]:
     """Spans of the base kinds and of keys, in order."""
-    return sorted(base_spans(text) + [(m.start(), len(KINDS), SECRET, m.end()) for m in KEY.finditer(text)])
+    keys = KEY.finditer(text) if KEY_HINT.search(text) else ()
+    return sorted(base_spans(text) + [(m.start(), len(KINDS), SECRET, m.end()) for m in keys])
 
 
 def words_of(text: str, seeds: list[tuple[int, int, str, int]]) -> tuple[list[str], list[tuple[int, int]]]:

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -31,6 +32,27 @@ def test_base_kinds_match_the_plain_patterns(spark, data_dir):
         assert pii.base_spans(t) == plain(t)
 
 
+#: Slower forms of the patterns, which say the same without helping the search.
+PLAIN_KEY = re.compile(r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])")
+PLAIN_UNIT = re.compile(r"""\+?\(?[0-9][0-9().-]*+(?!\w)(?:[ ]\(?[0-9][0-9().-]*+(?!\w))*+|[^\s"',;<>()]+""")
+
+
+def test_keys_and_words_match_the_plain_patterns():
+    # Keys, numbers and noise made up for the test.
+    draw = random.Random(5)
+    parts = ["a" * 31, "b" * 20, "1", "0" * 31, "9" * 20, "F", "A1" * 16, "a1" * 16, "g", " ", " ", "+", "(", ")", ".", "-", ",", "é", "٣", "'", "+1 (437) 555-0142", "3.5kg"]
+    texts = TRICKY + ["", "1" + "a" * 31, "a" * 31 + "1", "x" + "a1" * 16] + ["".join(draw.choices(parts, k=draw.randrange(1, 9))) for _ in range(20_000)]
+    for t in texts:
+        assert [(a, b) for a, _, kind, b in pii.all_seeds(t) if kind == pii.SECRET] == [m.span() for m in PLAIN_KEY.finditer(t)]
+        assert pii.UNIT.findall(t) == PLAIN_UNIT.findall(t)
+        assert pii.base_spans(t) == plain(t)
+
+
+def test_texts_without_mixed_digits_are_not_searched_for_keys(monkeypatch):
+    monkeypatch.setattr(pii, "KEY", None)
+    assert pii.all_seeds("Built in 1987, abode of 12 bees.") == []
+
+
 def test_trusted_label_finds_other_values(spark):
     rows = [(i, f"hello there mail: user{i}@example.com and color: blue{i}") for i in range(30)] + [(100, "mail: user-at-home"), (101, "color: green"), (102, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
